@@ -340,3 +340,51 @@ def vendor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     checkpoint_dir(spark)
     return vendors.vendor_identity_clusters(read_table(spark, data_dir, "lfa1"))
+
+
+# ---------------------------------------------------------------- end-to-end runs
+
+def _run_root(spark: SparkSession, data_dir: str, path: str) -> str:
+    """The published-output folder of one path's runs over ``data_dir``."""
+    import hashlib
+
+    from procura.session import shared_dir
+
+    return shared_dir(spark, path, hashlib.sha1(data_dir.encode()).hexdigest()[:16])
+
+
+def flat_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage, cleanse, build and publish the flat path; return the stored fact."""
+    from procura.plans import flat
+
+    return flat.flat_etl_run(spark, data_dir, _run_root(spark, data_dir, "flat"))
+
+
+def anomaly_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the flat path, then run the detectors over the stored fact."""
+    from procura.plans import flat
+
+    root = _run_root(spark, data_dir, "flat")
+    flat.flat_etl_run(spark, data_dir, root)
+    return flat.anomaly_detection_run(spark, root)
+
+
+def kpi_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the flat path, then compute the dashboard datasets from the stored layers."""
+    from procura.plans import flat
+
+    root = _run_root(spark, data_dir, "flat")
+    flat.flat_etl_run(spark, data_dir, root)
+    return flat.kpi_dashboard_run(spark, root)
+
+
+def relational_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from procura.plans import relational
+
+    return relational.relational_load_audit(spark, data_dir, _run_root(spark, data_dir, "relational"))
+
+
+def relational_reporting_run(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    from procura.plans import relational
+
+    return relational.relational_reporting_run(spark, data_dir, _run_root(spark, data_dir, "relational"), as_of)

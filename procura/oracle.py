@@ -25,6 +25,8 @@ def oracle_queries() -> dict[str, str]:
         "po_receipt_totals": f.PO_RECEIPT_TOTALS_SQL,
         "po_invoice_totals": f.PO_INVOICE_TOTALS_SQL,
         "purchase_fact": f.PURCHASE_FACT_SQL,
+        "flat_etl_run": f.PURCHASE_FACT_SQL,
+        "kpi_dashboard_run": f.HEADLINE_KPIS_SQL,
         "vendor_scorecard": f.VENDOR_SCORECARD_SQL,
         "spend_by_material_group": f.SPEND_BY_MATERIAL_GROUP_SQL,
         "etl_run_summary": f.ETL_RUN_SUMMARY_SQL,
@@ -48,6 +50,7 @@ def oracle_queries() -> dict[str, str]:
         "first_receipt": r.FIRST_RECEIPT_SQL,
         "first_invoice": r.FIRST_INVOICE_SQL,
         "purchase_fact_view": r.PURCHASE_FACT_VIEW_SQL,
+        "relational_reporting_run": r.PURCHASE_FACT_VIEW_SQL,
         "vendor_kpis": r.VENDOR_KPIS_SQL,
         "monthly_kpis": r.MONTHLY_KPIS_SQL,
         "spend_analysis": r.SPEND_ANALYSIS_SQL,
