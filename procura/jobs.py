@@ -94,7 +94,8 @@ def purchase_fact(spark: SparkSession, data_dir: str, persist: bool = False) ->
     With ``persist`` the fact is kept (memory, spilling to disk) for jobs
     that read it several times; lost blocks are recomputed from lineage.
     """
-    out = fact.purchase_fact(cleanse.cleanse_layer(staged_all(spark, data_dir)))
+    inputs = {n: df.select(fact.FACT_INPUT_COLUMNS[n]) for n, df in staged_all(spark, data_dir).items()}
+    out = fact.purchase_fact(cleanse.cleanse_layer(inputs))
     return out.persist(StorageLevel.MEMORY_AND_DISK) if persist else out
 
 

@@ -30,6 +30,15 @@ from procura.functions import (
 FACT_PO_COLUMNS = ["ebeln", "lifnr", "vendor_name", "matnr", "txz01", "matkl", "bedat",
                    "eindt", "menge", "netpr", "netwr", "ekgrp"]
 
+# Staged columns the fact reads from each extract.  Projecting to these
+# before cleansing keeps the keep-first shuffle to the columns that matter.
+FACT_INPUT_COLUMNS = {
+    "po_extract": ["rec_no", "loekz"] + FACT_PO_COLUMNS,
+    "pr_extract": ["rec_no", "banfn", "bnfpo", "ebeln", "badat"],
+    "gr_extract": ["rec_no", "mblnr", "zeile", "ebeln", "budat", "menge", "dmbtr"],
+    "inv_extract": ["rec_no", "belnr", "lifnr", "ebeln", "bldat", "dmbtr", "is_blocked", "menge"],
+}
+
 FACT_COLUMNS = FACT_PO_COLUMNS + [
     "pr_date", "pr_to_po_days", "gr_date", "gr_qty", "gr_amount", "delivery_delay_days",
     "on_time_delivery", "gr_coverage_pct", "gr_posted", "inv_date", "inv_amount", "inv_count",

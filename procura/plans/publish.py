@@ -59,6 +59,20 @@ def latest_run(spark: SparkSession, root: str, layer: str) -> tuple[str, list[st
     return row[0]["run_id"], list(row[0]["tables"])
 
 
+def read_layer(spark: SparkSession, root: str, run_id: str, name: str, schema: T.StructType,
+               fmt: str = "parquet") -> DataFrame:
+    """A table of one given run, read with its declared schema."""
+    return _read(spark, os.path.join(root, "runs", run_id, name), schema, fmt)
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
+    if fmt == "csv":
+        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return raw.select([typed_field(F.col(f.name).cast("string"), f.dataType.simpleString())
+                           .cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_published(spark: SparkSession, root: str, layer: str, name: str, schema: T.StructType,
                    fmt: str = "parquet") -> DataFrame | None:
     """A table of the newest committed run, read with its declared schema.
@@ -70,9 +84,4 @@ def read_published(spark: SparkSession, root: str, layer: str, name: str, schema
     latest = latest_run(spark, root, layer)
     if latest is None or name not in latest[1]:
         return None
-    path = os.path.join(root, "runs", latest[0], name)
-    if fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-        return raw.select([typed_field(F.col(f.name).cast("string"), f.dataType.simpleString())
-                           .cast(f.dataType).alias(f.name) for f in schema.fields])
-    return spark.read.schema(schema).parquet(path)
+    return read_layer(spark, root, latest[0], name, schema, fmt)
