@@ -389,3 +389,52 @@ def relational_reporting_run(spark: SparkSession, data_dir: str, as_of=REPORT_DA
     from procura.plans import relational
 
     return relational.relational_reporting_run(spark, data_dir, _run_root(spark, data_dir, "relational"), as_of)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    return _run_root(spark, data_dir, f"stream/{name}")
+
+
+def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the four extracts as record streams; returns the staged PO extract."""
+    from procura.streaming import aggregates
+
+    return aggregates.stream_extract_ingest(spark, data_dir, _stream_root(spark, data_dir, "ingest"))["po_extract"]
+
+
+def stream_receipt_delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from procura.streaming import aggregates
+
+    return aggregates.stream_receipt_delivery_stats(spark, data_dir, _stream_root(spark, data_dir, "receipts"))
+
+
+def stream_invoice_block_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    from procura.streaming import aggregates
+
+    return aggregates.stream_invoice_block_monitor(spark, data_dir, _stream_root(spark, data_dir, "invoices"))
+
+
+def stream_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from procura.streaming import aggregates
+
+    return aggregates.stream_monthly_spend(spark, data_dir, _stream_root(spark, data_dir, "monthly"))
+
+
+def stream_duplicate_invoice_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from procura.streaming import ledger
+
+    return ledger.stream_duplicate_invoice_alerts(spark, data_dir, _stream_root(spark, data_dir, "alerts"))
+
+
+def stream_cleanse_po(spark: SparkSession, data_dir: str) -> DataFrame:
+    from procura.streaming import ledger
+
+    return ledger.stream_cleanse_po(spark, data_dir, _stream_root(spark, data_dir, "cleanse_po"))
+
+
+def stream_purchase_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    from procura.streaming import ledger
+
+    return ledger.stream_purchase_fact(spark, data_dir, _stream_root(spark, data_dir, "fact"))

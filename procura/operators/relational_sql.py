@@ -266,3 +266,22 @@ ORPHAN_ROWS_SQL = "\nUNION ALL\n".join(
 FROM {c} x WHERE {' AND '.join(f'x.{k} IS NOT NULL' for k in cc)}
   AND NOT EXISTS (SELECT 1 FROM {p} y WHERE {' AND '.join(f'y.{pk} = x.{k}' for k, pk in zip(cc, pc))})"""
     for c, cc, p, pc in _FK)
+
+RECEIPT_DELIVERY_STATS_SQL = """
+WITH due AS (SELECT ebeln, ebelp, min(eindt) AS due FROM ekpo GROUP BY ebeln, ebelp HAVING min(eindt) IS NOT NULL)
+SELECT m.lifnr, strftime(m.budat, '%Y-%m') AS year_month, count(*) AS receipt_lines,
+       count(*) FILTER (WHERE m.budat <= d.due) AS on_time_lines, count(*) FILTER (WHERE m.budat > d.due) AS late_lines,
+       coalesce(sum(datediff('day', d.due, m.budat)) FILTER (WHERE m.budat > d.due), 0) AS late_days
+FROM mseg m JOIN due d ON d.ebeln = m.ebeln AND d.ebelp = m.ebelp
+WHERE m.bwart = '101' AND m.lifnr IS NOT NULL AND m.budat IS NOT NULL GROUP BY 1, 2"""
+
+INVOICE_BLOCK_MONITOR_SQL = """
+SELECT lifnr, budat, count(*) AS invoice_count, sum(dmbtr) AS invoice_amount,
+       count(*) FILTER (WHERE rbstat = 'B') AS blocked_count,
+       coalesce(sum(dmbtr) FILTER (WHERE rbstat = 'B'), 0) AS blocked_amount
+FROM rbkp WHERE budat IS NOT NULL GROUP BY lifnr, budat"""
+
+STREAM_MONTHLY_SPEND_SQL = """
+SELECT strftime(h.bedat, '%Y-%m') AS year_month, count(DISTINCT h.ebeln) AS po_count, sum(i.netwr) AS total_spend,
+       count(DISTINCT h.lifnr) AS unique_vendors
+FROM ekpo i JOIN ekko h ON h.ebeln = i.ebeln WHERE h.loekz IS NOT NULL AND h.loekz <> 'X' GROUP BY 1"""

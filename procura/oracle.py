@@ -12,6 +12,13 @@ from procura.operators import relational_sql as r
 def oracle_queries() -> dict[str, str]:
     return {
         "stage_po_extract": f.STAGE_PO_EXTRACT_SQL,
+        "stream_extract_ingest": f.STAGE_PO_EXTRACT_SQL,
+        "stream_cleanse_po": f.CLEANSE_PO_SQL,
+        "stream_purchase_fact": f.PURCHASE_FACT_SQL,
+        "stream_duplicate_invoice_alerts": r.DUPLICATE_INVOICE_HEADERS_SQL,
+        "stream_receipt_delivery_stats": r.RECEIPT_DELIVERY_STATS_SQL,
+        "stream_invoice_block_monitor": r.INVOICE_BLOCK_MONITOR_SQL,
+        "stream_monthly_spend": r.STREAM_MONTHLY_SPEND_SQL,
         "stage_pr_extract": f.STAGE_PR_EXTRACT_SQL,
         "stage_gr_extract": f.STAGE_GR_EXTRACT_SQL,
         "stage_inv_extract": f.STAGE_INV_EXTRACT_SQL,
