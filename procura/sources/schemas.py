@@ -127,6 +127,37 @@ EXTRACTS: dict[str, list[tuple[str, str]]] = {
 }
 
 
+_SIMPLE = {
+    "string": T.StringType(), "date": T.DateType(), "boolean": T.BooleanType(), "double": T.DoubleType(),
+    "smallint": T.ShortType(), "int": T.IntegerType(), "bigint": T.LongType(),
+    "timestamp": T.TimestampType(), "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
+def data_type(kind: str) -> T.DataType:
+    """The Spark type of a flat type name such as ``decimal(13,2)`` or ``date``."""
+    kind = kind.strip().lower()
+    if kind.startswith("decimal"):
+        p, s = kind[kind.index("(") + 1:kind.index(")")].split(",")
+        return T.DecimalType(int(p), int(s))
+    return _SIMPLE[kind]
+
+
+def struct_of(ddl: str) -> T.StructType:
+    """A StructType from ``"name type, name type"`` text, built without a Spark session."""
+    fields, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            name, kind = ddl[start:i].strip().split(None, 1)
+            fields.append(T.StructField(name, data_type(kind), True))
+            start = i + 1
+    return T.StructType(fields)
+
+
 def extract_text_schema(name: str) -> T.StructType:
     """Schema of an extract as delivered: REC_NO plus every field as text."""
     fields = [T.StructField("REC_NO", T.LongType(), True)]
@@ -136,9 +167,8 @@ def extract_text_schema(name: str) -> T.StructType:
 
 def staged_schema(name: str) -> T.StructType:
     """Schema of a staged extract: lower-case names and typed fields."""
-    ddl = ", ".join(["rec_no bigint"] + [f"{c.lower()} {t}" for c, t in EXTRACTS[name]])
-    return T.StructType.fromDDL(ddl)
+    return struct_of(", ".join(["rec_no bigint"] + [f"{c.lower()} {t}" for c, t in EXTRACTS[name]]))
 
 
 def table_schema(name: str) -> T.StructType:
-    return T.StructType.fromDDL(", ".join(f"{c} {t}" for c, t, _ in TABLES[name]))
+    return struct_of(", ".join(f"{c} {t}" for c, t, _ in TABLES[name]))
