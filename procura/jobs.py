@@ -438,3 +438,36 @@ def stream_purchase_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     from procura.streaming import ledger
 
     return ledger.stream_purchase_fact(spark, data_dir, _stream_root(spark, data_dir, "fact"))
+
+
+# ---------------------------------------------------------------- models
+
+def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from procura.operators import models
+
+    return models.late_delivery_model(*tables(spark, data_dir, "ekko", "ekpo", "mseg", "lfa1", "mara"))
+
+
+def invoice_block_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from procura.operators import models
+
+    return models.invoice_block_model(*tables(spark, data_dir, "rbkp", "rseg", "ekpo", "mseg"))
+
+
+def vendor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from procura.operators import models
+
+    f = purchase_fact(spark, data_dir, persist=True)
+    return models.vendor_segments(fact.vendor_scorecard(f), anomalies.anomaly_report(f))
+
+
+def monthly_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from procura.operators import models
+
+    return models.monthly_spend_forecast(*tables(spark, data_dir, "ekko", "ekpo"))
+
+
+def receipt_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from procura.operators import models
+
+    return models.receipt_anomaly_scores(*tables(spark, data_dir, "mseg", "ekpo"))
