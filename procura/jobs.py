@@ -361,22 +361,29 @@ def flat_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.flat_etl_run(spark, data_dir, _run_root(spark, data_dir, "flat"))
 
 
-def anomaly_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the flat path, then run the detectors over the stored fact."""
+def _published_flat_root(spark: SparkSession, data_dir: str) -> str:
+    """The flat path's published layers over ``data_dir``, running it first if none is committed."""
     from procura.plans import flat
+    from procura.plans.publish import latest_run
 
     root = _run_root(spark, data_dir, "flat")
-    flat.flat_etl_run(spark, data_dir, root)
-    return flat.anomaly_detection_run(spark, root)
+    if latest_run(spark, root, "analytics") is None:
+        flat.flat_etl_run(spark, data_dir, root)
+    return root
+
+
+def anomaly_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detectors over the purchase fact that the flat run stored (run ``flat_etl_run`` to refresh)."""
+    from procura.plans import flat
+
+    return flat.anomaly_detection_run(spark, _published_flat_root(spark, data_dir))
 
 
 def kpi_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the flat path, then compute the dashboard datasets from the stored layers."""
+    """The dashboard datasets from the stored fact and marts (run ``flat_etl_run`` to refresh)."""
     from procura.plans import flat
 
-    root = _run_root(spark, data_dir, "flat")
-    flat.flat_etl_run(spark, data_dir, root)
-    return flat.kpi_dashboard_run(spark, root)
+    return flat.kpi_dashboard_run(spark, _published_flat_root(spark, data_dir))
 
 
 def relational_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

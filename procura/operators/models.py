@@ -161,7 +161,7 @@ def vendor_segments(scorecard: DataFrame, report: DataFrame, k: int = 4, seed: i
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=numeric, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        KMeans(featuresCol="features", k=k, seed=seed, predictionCol="segment", maxIter=50),
+        KMeans(featuresCol="features", k=k, seed=seed, predictionCol="segment", maxIter=20),
     ])
     model = pipeline.fit(v)
     return (model.transform(v)

@@ -11,6 +11,7 @@ anything an earlier run wrote.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,13 @@ def publish(spark: SparkSession, root: str, layer: str, tables: dict[str, DataFr
             fmt: str = "parquet", run_id: str | None = None) -> str:
     """Write ``tables`` as one committed run of ``layer``; returns the run id."""
     run_id = run_id or new_run_id()
-    for name, df in tables.items():
-        write_table(df, os.path.join(root, "runs", run_id, name), fmt)
+    # The tables of a layer are independent: submit their write jobs
+    # concurrently so that small outputs do not leave executors idle.
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
+        done = [pool.submit(write_table, df, os.path.join(root, "runs", run_id, name), fmt)
+                for name, df in tables.items()]
+        for d in done:
+            d.result()
     record = spark.createDataFrame([(run_id, layer, list(tables), None)], COMMIT_SCHEMA)
     record.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").json(
         os.path.join(root, "_commits"))
