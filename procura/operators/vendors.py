@@ -14,9 +14,10 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """Unicode case folding, trimmed, with white-space runs collapsed to one space."""
     return names.map(lambda v: None if v is None else " ".join(v.casefold().split()))
