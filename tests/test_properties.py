@@ -134,8 +134,8 @@ def test_vendor_identity_clusters_match_union_find(spark):
 def test_flat_run_rerun_replaces_outputs_and_missing_extracts_act_empty(spark, data_root):
     src = os.path.join(data_root, "sf0.001")
     root = tempfile.mkdtemp(prefix="run-")
-    first = sorted(map(tuple, flat.flat_etl_run(spark, src, root).collect()))
-    second = sorted(map(tuple, flat.flat_etl_run(spark, src, root).collect()))
+    first = sorted(map(repr, flat.flat_etl_run(spark, src, root).collect()))
+    second = sorted(map(repr, flat.flat_etl_run(spark, src, root).collect()))
     assert first == second and len(first) == jobs.purchase_fact(spark, src).count()
     only_po = tempfile.mkdtemp(prefix="run-")
     spark.read.parquet(os.path.join(src, "po_extract.parquet")).write.parquet(os.path.join(only_po, "po_extract.parquet"))
