@@ -196,52 +196,121 @@ STATUS_DISTRIBUTION_SQL = _with(_FACT_CHAIN, """
 SELECT p2p_status, count(*) AS row_count, 100.0 * count(*) / sum(count(*)) OVER () AS share_pct
 FROM fact GROUP BY p2p_status""")
 
-DUPLICATE_INVOICES_SQL = _with(_FACT_CHAIN, """,
-ordered AS (
-  SELECT *, lag(inv_date) OVER (PARTITION BY lifnr, inv_amount
-                                ORDER BY inv_date NULLS LAST, ebeln, matnr NULLS FIRST) AS prev_date
-  FROM fact WHERE lifnr IS NOT NULL AND inv_amount IS NOT NULL)
-SELECT ebeln, lifnr, vendor_name, inv_date, inv_amount, datediff('day', prev_date, inv_date) AS days_since_last,
+# The seven detectors as self-contained SELECTs over the ``fact`` CTE, with
+# the columns each one fills in the combined report.
+DUPLICATE_BODY = """SELECT ebeln, lifnr, vendor_name, inv_date, inv_amount,
+       datediff('day', prev_date, inv_date) AS days_since_last,
        'Potential Duplicate Invoice' AS anomaly_type, 'HIGH' AS risk_level
-FROM ordered WHERE inv_date IS NOT NULL AND prev_date IS NOT NULL
-  AND datediff('day', prev_date, inv_date) BETWEEN 0 AND 30""")
-
-PRICE_DEVIATIONS_SQL = _with(_FACT_CHAIN, f""",
-dev AS (
-  SELECT ebeln, lifnr, vendor_name, netwr, inv_amount,
-         {_rq("100 * (inv_amount - netwr)", "netwr", 2, 2)} AS d
-  FROM fact WHERE inv_amount IS NOT NULL AND netwr IS NOT NULL AND abs(inv_amount - netwr) * 100 > 5 * netwr)
-SELECT ebeln, lifnr, vendor_name, netwr, inv_amount, CAST(d AS DOUBLE) AS price_dev_pct,
+FROM (SELECT *, lag(inv_date) OVER (PARTITION BY lifnr, inv_amount
+                                    ORDER BY inv_date NULLS LAST, ebeln, matnr NULLS FIRST) AS prev_date
+      FROM fact WHERE lifnr IS NOT NULL AND inv_amount IS NOT NULL) o
+WHERE inv_date IS NOT NULL AND prev_date IS NOT NULL AND datediff('day', prev_date, inv_date) BETWEEN 0 AND 30"""
+
+PRICE_BODY = f"""SELECT ebeln, lifnr, vendor_name, netwr, inv_amount, CAST(d AS DOUBLE) AS price_dev_pct,
        'Invoice Price Deviation > 5%' AS anomaly_type,
        CASE WHEN d IS NULL OR abs(d) > 10 THEN 'HIGH' ELSE 'MEDIUM' END AS risk_level
-FROM dev""")
-
-QUANTITY_MISMATCHES_SQL = _with(_FACT_CHAIN, f""",
-dev AS (
-  SELECT ebeln, lifnr, vendor_name, matnr, menge, gr_qty,
-         {_rq("100 * abs(gr_qty - menge)", "menge", 2, 3)} AS d
-  FROM fact WHERE gr_qty IS NOT NULL AND menge > 0 AND abs(gr_qty - menge) * 10 > menge)
-SELECT ebeln, lifnr, vendor_name, matnr, menge, gr_qty, CAST(d AS DOUBLE) AS gr_qty_diff_pct,
+FROM (SELECT *, {_rq("100 * (inv_amount - netwr)", "netwr", 2, 2)} AS d FROM fact
+      WHERE inv_amount IS NOT NULL AND netwr IS NOT NULL AND abs(inv_amount - netwr) * 100 > 5 * netwr) x"""
+
+QUANTITY_BODY = f"""SELECT ebeln, lifnr, vendor_name, matnr, menge, gr_qty, CAST(d AS DOUBLE) AS gr_qty_diff_pct,
        'GR/IR Quantity Mismatch > 10%' AS anomaly_type, CASE WHEN d > 25 THEN 'HIGH' ELSE 'MEDIUM' END AS risk_level
-FROM dev""")
+FROM (SELECT *, {_rq("100 * abs(gr_qty - menge)", "menge", 2, 3)} AS d FROM fact
+      WHERE gr_qty IS NOT NULL AND menge > 0 AND abs(gr_qty - menge) * 10 > menge) x"""
 
-MAVERICK_BUYING_SQL = _with(_FACT_CHAIN, """
-SELECT ebeln, lifnr, vendor_name, bedat, netwr, matkl, 'Maverick Buying — No PR Found' AS anomaly_type,
-       'MEDIUM' AS risk_level FROM fact WHERE pr_date IS NULL""")
+MAVERICK_BODY = """SELECT ebeln, lifnr, vendor_name, bedat, netwr, matkl, 'Maverick Buying — No PR Found' AS anomaly_type,
+       'MEDIUM' AS risk_level FROM fact WHERE pr_date IS NULL"""
 
-INVOICE_BEFORE_RECEIPT_SQL = _with(_FACT_CHAIN, """
-SELECT ebeln, lifnr, vendor_name, gr_date, inv_date, inv_amount, datediff('day', inv_date, gr_date) AS days_early,
-       'Invoice Posted Before GR' AS anomaly_type, 'HIGH' AS risk_level
-FROM fact WHERE gr_date IS NOT NULL AND inv_date IS NOT NULL AND inv_date < gr_date""")
+CONCENTRATION_BODY = """SELECT lifnr, vendor_name, netwr, CAST(netwr AS DOUBLE) * 100 / CAST(t AS DOUBLE) AS spend_pct,
+       'Vendor Concentration Risk' AS anomaly_type, 'HIGH' AS risk_level
+FROM (SELECT lifnr, vendor_name, sum(netwr) AS netwr FROM fact
+      WHERE lifnr IS NOT NULL AND vendor_name IS NOT NULL GROUP BY lifnr, vendor_name) v,
+     (SELECT sum(netwr) AS t FROM fact) tot
+WHERE t > 0 AND netwr * 100 > 40 * t"""
 
-VALUE_OUTLIERS_SQL = _with(_FACT_CHAIN, """,
-s AS (SELECT avg(CAST(netwr AS DOUBLE)) AS m, stddev_pop(CAST(netwr AS DOUBLE)) AS sd FROM fact)
-SELECT ebeln, lifnr, vendor_name, netwr, matkl, abs(CAST(netwr AS DOUBLE) - m) / sd AS z_score,
+EARLY_INVOICE_BODY = """SELECT ebeln, lifnr, vendor_name, gr_date, inv_date, inv_amount,
+       datediff('day', inv_date, gr_date) AS days_early, 'Invoice Posted Before GR' AS anomaly_type, 'HIGH' AS risk_level
+FROM fact WHERE gr_date IS NOT NULL AND inv_date IS NOT NULL AND inv_date < gr_date"""
+
+Z_OUTLIER_BODY = """SELECT ebeln, lifnr, vendor_name, netwr, matkl, abs(CAST(netwr AS DOUBLE) - m) / sd AS z_score,
        'Statistical Outlier PO Value (Z-score > 3)' AS anomaly_type, 'MEDIUM' AS risk_level
-FROM fact, s WHERE netwr IS NOT NULL AND sd > 0 AND abs(CAST(netwr AS DOUBLE) - m) / sd > 3""")
+FROM fact, (SELECT avg(CAST(netwr AS DOUBLE)) AS m, stddev_pop(CAST(netwr AS DOUBLE)) AS sd FROM fact) s
+WHERE netwr IS NOT NULL AND sd > 0 AND abs(CAST(netwr AS DOUBLE) - m) / sd > 3"""
+
+_DETECTORS = [
+    (DUPLICATE_BODY, ["ebeln", "lifnr", "vendor_name", "inv_date", "inv_amount", "days_since_last"]),
+    (PRICE_BODY, ["ebeln", "lifnr", "vendor_name", "netwr", "inv_amount", "price_dev_pct"]),
+    (QUANTITY_BODY, ["ebeln", "lifnr", "vendor_name", "matnr", "menge", "gr_qty", "gr_qty_diff_pct"]),
+    (MAVERICK_BODY, ["ebeln", "lifnr", "vendor_name", "bedat", "netwr", "matkl"]),
+    (CONCENTRATION_BODY, ["lifnr", "vendor_name", "netwr", "spend_pct"]),
+    (EARLY_INVOICE_BODY, ["ebeln", "lifnr", "vendor_name", "gr_date", "inv_date", "inv_amount", "days_early"]),
+    (Z_OUTLIER_BODY, ["ebeln", "lifnr", "vendor_name", "netwr", "matkl", "z_score"]),
+]
+
+DUPLICATE_INVOICES_SQL = _with(_FACT_CHAIN, DUPLICATE_BODY)
+PRICE_DEVIATIONS_SQL = _with(_FACT_CHAIN, PRICE_BODY)
+QUANTITY_MISMATCHES_SQL = _with(_FACT_CHAIN, QUANTITY_BODY)
+MAVERICK_BUYING_SQL = _with(_FACT_CHAIN, MAVERICK_BODY)
+VENDOR_CONCENTRATION_SQL = _with(_FACT_CHAIN, CONCENTRATION_BODY)
+INVOICE_BEFORE_RECEIPT_SQL = _with(_FACT_CHAIN, EARLY_INVOICE_BODY)
+VALUE_OUTLIERS_SQL = _with(_FACT_CHAIN, Z_OUTLIER_BODY)
 
 IQR_OUTLIERS_SQL = _with(_FACT_CHAIN, """,
 q AS (SELECT quantile_cont(CAST(netwr AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(netwr AS DOUBLE), 0.75) AS q3 FROM fact)
 SELECT ebeln, lifnr, vendor_name, netwr, matkl, CAST(q1 AS DOUBLE) AS q1, CAST(q3 AS DOUBLE) AS q3,
        'Statistical Outlier PO Value (IQR)' AS anomaly_type, 'MEDIUM' AS risk_level
 FROM fact, q WHERE netwr < q1 - 1.5 * (q3 - q1) OR netwr > q3 + 1.5 * (q3 - q1)""")
+
+_REPORT_COLUMNS = [
+    ("anomaly_type", "VARCHAR"), ("risk_level", "VARCHAR"), ("ebeln", "VARCHAR"), ("lifnr", "VARCHAR"),
+    ("vendor_name", "VARCHAR"), ("inv_date", "DATE"), ("inv_amount", "DECIMAL(23,2)"), ("days_since_last", "INTEGER"),
+    ("netwr", "DECIMAL(23,2)"), ("price_dev_pct", "DOUBLE"), ("matnr", "VARCHAR"), ("menge", "DECIMAL(13,3)"),
+    ("gr_qty", "DECIMAL(23,3)"), ("gr_qty_diff_pct", "DOUBLE"), ("bedat", "DATE"), ("matkl", "VARCHAR"),
+    ("spend_pct", "DOUBLE"), ("gr_date", "DATE"), ("days_early", "INTEGER"), ("z_score", "DOUBLE"),
+]
+
+
+def _widened(body: str, filled: list[str]) -> str:
+    have = set(filled) | {"anomaly_type", "risk_level"}
+    cols = ", ".join(f"CAST({'d.' + c if c in have else 'NULL'} AS {t}) AS {c}" for c, t in _REPORT_COLUMNS)
+    return f"SELECT {cols} FROM ({body}) d"
+
+
+REPORT_CTE = "report AS (\n" + "\nUNION ALL\n".join(_widened(b, c) for b, c in _DETECTORS) + ")"
+
+ANOMALY_REPORT_SQL = _with(_FACT_CHAIN + [REPORT_CTE], "SELECT * FROM report")
+
+ANOMALY_SUMMARY_SQL = _with(_FACT_CHAIN + [REPORT_CTE], """
+SELECT 'total' AS scope, 'ALL' AS label, count(*) AS anomaly_count FROM report
+UNION ALL SELECT 'risk_level', risk_level, count(*) FROM report GROUP BY risk_level
+UNION ALL SELECT 'anomaly_type', anomaly_type, count(*) FROM report GROUP BY anomaly_type""")
+
+KPI_GRADES_SQL = HEADLINE_KPIS_SQL.replace("\nSELECT count(*) AS total_pos", "\n, k AS (SELECT count(*) AS total_pos", 1) + """)
+SELECT 'on_time_delivery_rate' AS kpi, on_time_delivery_rate AS value,
+       CASE WHEN on_time_delivery_rate >= 90 THEN 'green' WHEN on_time_delivery_rate >= 75 THEN 'amber' ELSE 'red' END AS grade FROM k
+UNION ALL SELECT 'invoice_match_rate', invoice_match_rate,
+       CASE WHEN invoice_match_rate >= 95 THEN 'green' WHEN invoice_match_rate >= 85 THEN 'amber' ELSE 'red' END FROM k
+UNION ALL SELECT 'blocked_invoice_rate', blocked_invoice_rate,
+       CASE WHEN blocked_invoice_rate <= 5 THEN 'green' WHEN blocked_invoice_rate <= 10 THEN 'amber' ELSE 'red' END FROM k"""
+
+CYCLE_TIME_GRADES_SQL = KPI_GRADES_SQL + """
+UNION ALL SELECT 'avg_pr_to_po_days', avg_pr_to_po_days, CASE WHEN avg_pr_to_po_days <= 3 THEN 'green' ELSE 'red' END FROM k
+UNION ALL SELECT 'avg_gr_to_inv_days', avg_gr_to_inv_days, CASE WHEN avg_gr_to_inv_days <= 7 THEN 'green' ELSE 'red' END FROM k"""
+
+TOP_MATERIAL_GROUPS_SQL = _with(_FACT_CHAIN, """
+SELECT matkl, CAST(sum(netwr) AS DOUBLE) / 1000000 AS total_spend_mn FROM fact GROUP BY matkl
+ORDER BY sum(netwr) DESC NULLS LAST, matkl LIMIT 6""")
+
+VENDOR_DELIVERY_BANDS_SQL = _with(_FACT_CHAIN + [SCORECARD_CTE], """
+SELECT lifnr, vendor_name, coalesce(on_time_delivery_rate, 0) AS on_time_rate,
+       CASE WHEN coalesce(on_time_delivery_rate, 0) >= 90 THEN 'green'
+            WHEN coalesce(on_time_delivery_rate, 0) >= 75 THEN 'amber' ELSE 'red' END AS band
+FROM scorecard""")
+
+VENDOR_RISK_PROFILE_SQL = _with(_FACT_CHAIN + [REPORT_CTE, SCORECARD_CTE], """,
+c AS (SELECT lifnr, vendor_name, count(*) AS anomaly_count, count(*) FILTER (WHERE risk_level = 'HIGH') AS high_count,
+             count(*) FILTER (WHERE risk_level = 'MEDIUM') AS medium_count
+      FROM report WHERE lifnr IS NOT NULL AND vendor_name IS NOT NULL GROUP BY lifnr, vendor_name)
+SELECT s.lifnr, s.vendor_name, s.total_spend_inr, s.on_time_delivery_rate, s.invoice_match_rate,
+       coalesce(c.anomaly_count, 0) AS anomaly_count, coalesce(c.high_count, 0) AS high_count,
+       coalesce(c.medium_count, 0) AS medium_count
+FROM scorecard s LEFT JOIN c ON c.lifnr = s.lifnr AND c.vendor_name = s.vendor_name""")

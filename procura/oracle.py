@@ -46,6 +46,15 @@ def oracle_queries() -> dict[str, str]:
         "maverick_buying": f.MAVERICK_BUYING_SQL,
         "invoice_before_receipt": f.INVOICE_BEFORE_RECEIPT_SQL,
         "value_outliers": f.VALUE_OUTLIERS_SQL,
+        "vendor_concentration": f.VENDOR_CONCENTRATION_SQL,
+        "anomaly_report": f.ANOMALY_REPORT_SQL,
+        "anomaly_detection_run": f.ANOMALY_REPORT_SQL,
+        "anomaly_summary": f.ANOMALY_SUMMARY_SQL,
+        "kpi_grades": f.KPI_GRADES_SQL,
+        "cycle_time_grades": f.CYCLE_TIME_GRADES_SQL,
+        "top_material_groups": f.TOP_MATERIAL_GROUPS_SQL,
+        "vendor_delivery_bands": f.VENDOR_DELIVERY_BANDS_SQL,
+        "vendor_risk_profile": f.VENDOR_RISK_PROFILE_SQL,
         "iqr_outliers": f.IQR_OUTLIERS_SQL,
         "top_vendor_spend": r.TOP_VENDOR_SPEND_SQL,
         "cycle_times": r.CYCLE_TIMES_SQL,
