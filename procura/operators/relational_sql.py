@@ -285,3 +285,27 @@ STREAM_MONTHLY_SPEND_SQL = """
 SELECT strftime(h.bedat, '%Y-%m') AS year_month, count(DISTINCT h.ebeln) AS po_count, sum(i.netwr) AS total_spend,
        count(DISTINCT h.lifnr) AS unique_vendors
 FROM ekpo i JOIN ekko h ON h.ebeln = i.ebeln WHERE h.loekz IS NOT NULL AND h.loekz <> 'X' GROUP BY 1"""
+
+HEAVY_HITTER_MATERIALS_SQL = """
+WITH c AS (SELECT matnr, count(*) AS n FROM ekpo WHERE matnr IS NOT NULL GROUP BY matnr),
+t AS (SELECT sum(n) AS total FROM c)
+SELECT matnr, n AS item_count_est, n / total AS share_est FROM c, t WHERE n >= 0.01 * total"""
+
+
+def _load_audit_part(t: str) -> str:
+    keys = _PK[t]
+    complete = " AND ".join(f"x.{k} IS NOT NULL" for k in keys)
+    any_null = " OR ".join(f"x.{k} IS NULL" for k in keys)
+    same_key = " AND ".join(f"y.{k} = x.{k}" for k in keys)
+    broken = [f"({' AND '.join(f'x.{c} IS NOT NULL' for c in cc)} AND NOT EXISTS (SELECT 1 FROM {p} z WHERE "
+              f"{' AND '.join(f'z.{pk} = x.{c}' for c, pk in zip(cc, pc))}))"
+              for child, cc, p, pc in _FK if child == t]
+    orphan = " OR ".join(broken) if broken else "false"
+    return f"""SELECT '{t}' AS table_name, count(*) AS row_count,
+       count(*) FILTER (WHERE {complete} AND (SELECT count(*) FROM {t} y WHERE {same_key}) > 1) AS repeated_key_rows,
+       count(*) FILTER (WHERE {any_null}) AS null_key_rows,
+       count(*) FILTER (WHERE {orphan}) AS orphan_rows
+FROM {t} x"""
+
+
+RELATIONAL_LOAD_AUDIT_SQL = "\nUNION ALL\n".join(_load_audit_part(t) for t in _PK)

@@ -79,4 +79,6 @@ def oracle_queries() -> dict[str, str]:
         "spend_rollup": r.SPEND_ROLLUP_SQL,
         "key_violations": r.KEY_VIOLATIONS_SQL,
         "orphan_rows": r.ORPHAN_ROWS_SQL,
+        "relational_load_audit": r.RELATIONAL_LOAD_AUDIT_SQL,
+        "heavy_hitter_materials": r.HEAVY_HITTER_MATERIALS_SQL,
     }
