@@ -32,19 +32,24 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Repeated or incomplete primary-key values, with whether their rows are identical.
 
-    Identity is tested by comparing the smallest and largest whole row of the
-    key, so no group is ever collected.
+    Keys are counted first (a cheap, partially aggregated pass over the key
+    columns only); whole rows are compared only for the flagged keys, by
+    their smallest and largest whole row, so no group is ever collected.
     """
     parts = []
     for name, keys in PRIMARY_KEYS.items():
         if name not in tables:
             continue
         df = tables[name]
+        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+        flagged = counts.filter(_any_null(keys) | (F.col("row_count") > 1))
+        k = flagged.select([F.col(c).alias(f"_key_{c}") for c in keys])
+        on = reduce(lambda a, b: a & b, [df[c].eqNullSafe(k[f"_key_{c}"]) for c in keys])
+        rows = df.join(k, on, "left_semi")
         whole = F.struct(*[F.col(c) for c in df.columns])
-        per_key = (df.groupBy(*keys)
+        per_key = (rows.groupBy(*keys)
                    .agg(F.count(F.lit(1)).alias("row_count"), F.min(whole).alias("_lo"), F.max(whole).alias("_hi")))
-        flagged = per_key.filter(_any_null(keys) | (F.col("row_count") > 1))
-        parts.append(flagged.select(
+        parts.append(per_key.select(
             F.lit(name).alias("table_name"), key_text(keys).alias("key_value"),
             F.when(_any_null(keys), "null key").otherwise("repeated").alias("issue"),
             "row_count", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
