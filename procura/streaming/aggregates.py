@@ -121,7 +121,11 @@ def stream_monthly_spend(spark: SparkSession, source_dir: str, out_root: str,
     total = _latest(spark, out_root, "monthly_spend_total", "year_month string, total_spend decimal(23,2)")
     orders = _latest(spark, out_root, "monthly_spend_orders", "year_month string, po_count bigint")
     vendors = _latest(spark, out_root, "monthly_spend_vendors", "year_month string, unique_vendors bigint")
-    return (orders.join(total, "year_month", "left").join(vendors, "year_month", "left")
+    # A null month (orders without a date) is a group of its own: join null-safely.
+    t = total.withColumnRenamed("year_month", "_t_month")
+    v = vendors.withColumnRenamed("year_month", "_v_month")
+    return (orders.join(t, orders["year_month"].eqNullSafe(t["_t_month"]), "left")
+            .join(v, orders["year_month"].eqNullSafe(v["_v_month"]), "left")
             .select("year_month", "po_count", "total_spend",
                     F.coalesce(F.col("unique_vendors"), F.lit(0)).cast("bigint").alias("unique_vendors"))
             .orderBy(F.col("year_month").asc_nulls_first()))
