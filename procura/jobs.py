@@ -157,7 +157,8 @@ def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomalies.anomaly_summary(anomaly_report(spark, data_dir))
+    return anomalies.anomaly_summary(anomalies.anomaly_report(purchase_fact(spark, data_dir, persist=True),
+                                                              ordered=False))
 
 
 def split_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,7 +315,7 @@ def vendor_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from procura.operators import rollups
 
     f = purchase_fact(spark, data_dir, persist=True)
-    return rollups.vendor_risk_profile(fact.vendor_scorecard(f), anomalies.anomaly_report(f))
+    return rollups.vendor_risk_profile(fact.vendor_scorecard(f), anomalies.anomaly_report(f, ordered=False))
 
 
 def approx_cycle_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,7 +466,7 @@ def vendor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     from procura.operators import models
 
     f = purchase_fact(spark, data_dir, persist=True)
-    return models.vendor_segments(fact.vendor_scorecard(f), anomalies.anomaly_report(f))
+    return models.vendor_segments(fact.vendor_scorecard(f), anomalies.anomaly_report(f, ordered=False))
 
 
 def monthly_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

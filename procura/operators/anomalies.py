@@ -199,13 +199,17 @@ def to_report_schema(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def anomaly_report(fact: DataFrame, **params) -> DataFrame:
-    """All detector rows in one fixed twenty-column report, HIGH risk first."""
+def anomaly_report(fact: DataFrame, ordered: bool = True, **params) -> DataFrame:
+    """All detector rows in one fixed twenty-column report, HIGH risk first.
+
+    ``ordered=False`` skips the final sort for consumers that aggregate the
+    report anyway (summaries, vendor profiles).
+    """
     parts = [to_report_schema(d) for d in detectors(fact, **params).values()]
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    return report.orderBy(risk_order("risk_level"))
+    return report.orderBy(risk_order("risk_level")) if ordered else report
 
 
 def anomaly_summary(report: DataFrame) -> DataFrame:
