@@ -74,11 +74,18 @@ def read_layer(spark: SparkSession, root: str, run_id: str, name: str, schema: T
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
     if fmt == "csv":
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-        return raw.select([typed_field(F.col(f.name).cast("string"), f.dataType.simpleString())
+        return raw.select([_layer_field(F.col(f.name).cast("string"), f.dataType.simpleString())
                            .cast(f.dataType).alias(f.name) for f in schema.fields])
     return spark.read.schema(schema).parquet(path)
 
 
+def _layer_field(text, kind: str):
+    # Layers are written by Spark, whose CSV booleans are 'true' / 'false'.
+    if kind == "boolean":
+        return text.try_cast("boolean")
+    return typed_field(text, kind)
+
+
 def read_published(spark: SparkSession, root: str, layer: str, name: str, schema: T.StructType,
                    fmt: str = "parquet") -> DataFrame | None:
     """A table of the newest committed run, read with its declared schema.

@@ -34,6 +34,8 @@ def typed_field(text: Column, kind: str) -> Column:
         return F.when(text.rlike(PLAIN_INTEGER), text.try_cast(kind))
     if kind.startswith("decimal"):
         return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(kind))
+    if kind in ("double", "float"):
+        return text.try_cast(kind)
     raise ValueError(f"unknown field type {kind}")
 
 
