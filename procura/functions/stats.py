@@ -27,22 +27,32 @@ def _scale_of(dtype: T.DataType) -> int:
     raise TypeError(f"exact quantiles need an integral or decimal column, not {dtype}")
 
 
-def exact_ranks(df: DataFrame, column: str, ranks: list[int], buckets: int = 1024
-                ) -> tuple[int, dict[int, Decimal]]:
-    """Values at 0-based ``ranks`` of the non-null ``column`` in ascending order.
-
-    Returns ``(n, {rank: value})``; ranks outside ``[0, n)`` are left out.
-    """
+def _keys(df: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """The non-null values as order-preserving integers (decimals scaled by 10^scale)."""
     scale = _scale_of(df.schema[column].dataType)
     unit = 10 ** scale
     key = (F.col(column) * F.lit(unit)).cast("bigint") if scale else F.col(column).cast("bigint")
-    vals = df.select(key.alias("k")).filter(F.col("k").isNotNull())
+    return df.select(key.alias("k")).filter(F.col("k").isNotNull()), unit
+
+
+def _bounds(vals: DataFrame) -> tuple[int, int | None, int | None]:
     row = vals.agg(F.count(F.lit(1)).alias("n"), F.min("k").alias("lo"), F.max("k").alias("hi")).first()
-    n = int(row["n"])
+    return int(row["n"]), row["lo"], row["hi"]
+
+
+def exact_ranks(df: DataFrame, column: str, ranks: list[int], buckets: int = 1024,
+                bounds: tuple[int, int | None, int | None] | None = None) -> tuple[int, dict[int, Decimal]]:
+    """Values at 0-based ``ranks`` of the non-null ``column`` in ascending order.
+
+    Returns ``(n, {rank: value})``; ranks outside ``[0, n)`` are left out.
+    ``bounds`` (count, min and max key) may be passed when already known.
+    """
+    vals, unit = _keys(df, column)
+    n, lo0, hi0 = bounds or _bounds(vals)
     if n == 0:
         return 0, {}
     # search state per rank: [lo, hi, rows below lo]
-    state = {r: [int(row["lo"]), int(row["hi"]), 0] for r in set(ranks) if 0 <= r < n}
+    state = {r: [int(lo0), int(hi0), 0] for r in set(ranks) if 0 <= r < n}
     found: dict[int, int] = {}
     while len(found) < len(state):
         open_ranks = [r for r in state if r not in found]
@@ -81,9 +91,8 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> dict[floa
     ``percentile_cont``).  Returns None for every p when the column is empty.
     """
     positions = {p: Decimal(str(p)) for p in probs}
-    # n is needed to place the ranks; the first refinement pass computes it.
-    n_row = df.select(F.count(F.col(column)).alias("n")).first()
-    n = int(n_row["n"])
+    bounds = _bounds(_keys(df, column)[0])
+    n = bounds[0]
     if n == 0:
         return {p: None for p in probs}
     wanted = set()
@@ -91,7 +100,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> dict[floa
         pos = positions[p] * (n - 1)
         wanted.add(int(math.floor(pos)))
         wanted.add(int(math.ceil(pos)))
-    _, values = exact_ranks(df, column, sorted(wanted))
+    _, values = exact_ranks(df, column, sorted(wanted), bounds=bounds)
     out: dict[float, Decimal | None] = {}
     for p in probs:
         pos = positions[p] * (n - 1)
