@@ -89,12 +89,14 @@ def purchase_fact_view(ekko: DataFrame, ekpo: DataFrame, lfa1: DataFrame, mara:
                                            F.col("dmbtr").alias("invoice_amount"),
                                            F.col("rbstat").alias("invoice_status"),
                                            F.col("budat").alias("_inv_posting"))
+    # All order-keyed sides first, so they share one partitioning on ebeln;
+    # the vendor and material masters are looked up last.
     joined = (h.join(i, "ebeln")
-              .join(v, "vendor_number", "left")
-              .join(m, "material_number", "left")
               .join(gr, "ebeln", "left")
               .join(inv, "ebeln", "left")
-              .join(pr, "ebeln", "left"))
+              .join(pr, "ebeln", "left")
+              .join(v, "vendor_number", "left")
+              .join(m, "material_number", "left"))
     tol = F.lit(str(price_tolerance)).cast("decimal(20,10)")
     status = (F.when(F.col("gr_document").isNull(), STATUS_OPEN)
               .when(F.col("invoice_number").isNull(), STATUS_AWAITING_INVOICE)
