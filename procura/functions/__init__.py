@@ -5,6 +5,7 @@ from procura.functions.exprs import (
     STATUS_BLOCKED,
     STATUS_COMPLETE,
     STATUS_OPEN,
+    as_of_date,
     count_true,
     days,
     dec,
@@ -28,6 +29,7 @@ __all__ = [
     "STATUS_BLOCKED",
     "STATUS_COMPLETE",
     "STATUS_OPEN",
+    "as_of_date",
     "count_true",
     "days",
     "dec",

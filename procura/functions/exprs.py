@@ -6,6 +6,8 @@ inside whole-stage code generation: no Python UDFs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -107,6 +109,13 @@ def within(actual: Column, expected: Column, tolerance: float) -> Column:
     return F.abs(actual - expected) <= tol * expected
 
 
+def as_of_date(as_of: dt.date | str | None) -> Column:
+    """The reporting date as a literal; None means today."""
+    if as_of is None:
+        return F.current_date()
+    return F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of)))
+
+
 def year_month(c: str | Column) -> Column:
     return F.date_format(col(c), "yyyy-MM")
 

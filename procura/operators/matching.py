@@ -10,10 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from procura.functions import days, is_flag, is_live
-from procura.operators.reports import _as_of
-
-RECEIPT_SIGNS = {"101": 1, "102": -1, "122": -1}
+from procura.functions import as_of_date, days, is_flag, is_live
 
 
 def _receipt_sign() -> F.Column:
@@ -108,7 +105,7 @@ def open_requisitions(eban: DataFrame, as_of=None) -> DataFrame:
     unconverted = F.col("ebeln").isNull() | (F.col("ebeln") == "")
     return (eban.filter(is_live("loekz") & unconverted)
             .select("banfn", "bnfpo", "matnr", "menge", "badat", "lfdat", "werks", "ekgrp", "afnam",
-                    days(_as_of(as_of), "badat").alias("days_open"))
+                    days(as_of_date(as_of), "badat").alias("days_open"))
             .orderBy(F.col("days_open").desc_nulls_last(), "banfn", "bnfpo"))
 
 

@@ -9,22 +9,14 @@ so joins carry one row per order instead of one per item.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from procura.functions import count_true, days, exact_mean, is_live, round_to, year_month
+from procura.functions import as_of_date, count_true, days, exact_mean, is_live, round_to, year_month
 
 RECEIPT = "101"
 
 
-def _as_of(as_of: dt.date | str | None) -> Column:
-    if as_of is None:
-        return F.current_date()
-    return F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of)))
-
-
 def first_receipt_dates(mseg: DataFrame) -> DataFrame:
     """Earliest type-101 posting date per PO."""
     return (mseg.filter((F.col("bwart") == RECEIPT) & F.col("ebeln").isNotNull())
@@ -109,7 +101,7 @@ def open_po_aging(ekko: DataFrame, ekpo: DataFrame, lfa1: DataFrame, mseg: DataF
     received = mseg.filter(F.col("bwart") == RECEIPT).select("ebeln")
     items = ekpo.filter(is_live("loekz") & is_live("elikz"))
     headers = ekko.filter(is_live("loekz")).select("ebeln", "lifnr")
-    overdue = days(_as_of(as_of), "eindt")
+    overdue = days(as_of_date(as_of), "eindt")
     return (items.join(headers, "ebeln")
             .join(lfa1.select("lifnr", "name1"), "lifnr")
             .join(received, "ebeln", "left_anti")
@@ -142,14 +134,14 @@ def blocked_invoices(rbkp: DataFrame, lfa1: DataFrame, rseg: DataFrame, ekpo: Da
     return (joined.select(F.col("belnr").alias("invoice_number"), F.col("lifnr").alias("vendor_number"),
                           F.col("name1").alias("vendor_name"), F.col("bldat").alias("invoice_date"),
                           "invoice_amount", "po_value", variance.alias("price_variance_pct"),
-                          days(_as_of(as_of), "budat").alias("days_blocked"),
+                          days(as_of_date(as_of), "budat").alias("days_blocked"),
                           block_reason(amount, value).alias("block_reason"))
             .orderBy(F.col("days_blocked").desc_nulls_first(), "invoice_number"))
 
 
 def monthly_spend(ekko: DataFrame, ekpo: DataFrame, as_of=None, months: int = 12) -> DataFrame:
     """Order count, spend, mean item value and vendors per month for the last ``months`` months."""
-    since = F.add_months(_as_of(as_of), -months)
+    since = F.add_months(as_of_date(as_of), -months)
     headers = ekko.filter(is_live("loekz") & (F.col("bedat") >= since)).select("ebeln", "lifnr", "bedat")
     per_po = ekpo.groupBy("ebeln").agg(F.sum("netwr").alias("s"), F.count("netwr").alias("c"))
     return (headers.join(per_po, "ebeln")
@@ -165,7 +157,7 @@ def monthly_spend(ekko: DataFrame, ekpo: DataFrame, as_of=None, months: int = 12
 def clearing_backlog(mseg: DataFrame, ekko: DataFrame, lfa1: DataFrame, rseg: DataFrame,
                      rbkp: DataFrame, as_of=None, min_age_days: int = 30) -> DataFrame:
     """Receipts older than ``min_age_days`` whose order has no posted ('A') invoice."""
-    today = _as_of(as_of)
+    today = as_of_date(as_of)
     receipts = mseg.filter((F.col("bwart") == RECEIPT) & (days(today, "budat") > min_age_days))
     posted = (rseg.select("belnr", "gjahr", "ebeln")
               .join(rbkp.filter(F.col("rbstat") == "A").select("belnr", "gjahr"), ["belnr", "gjahr"], "left_semi")
