@@ -2,7 +2,7 @@
 
 A run writes every table of a layer into its own folder
 ``<root>/runs/<run_id>/<table>`` and, only when all of them are written,
-appends one commit record to ``<root>/_commits``.  Readers take the newest
+writes one commit record under ``<root>/_commits/<layer>/<run_id>``.  Readers take the newest
 committed run.  A run that stops midway leaves an uncommitted folder that no
 reader sees, and a rerun replaces the visible outputs without deleting
 anything an earlier run wrote.
@@ -42,16 +42,23 @@ def publish(spark: SparkSession, root: str, layer: str, tables: dict[str, DataFr
                 for name, df in tables.items()]
         for d in done:
             d.result()
+    # Each commit record is its own small dataset, so publishers running
+    # at the same time never share an output folder.
     record = spark.createDataFrame([(run_id, layer, list(tables), None)], COMMIT_SCHEMA)
-    record.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").json(
-        os.path.join(root, "_commits"))
+    record.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("errorifexists").json(
+        os.path.join(_commit_dir(root, layer), run_id))
     return run_id
 
 
+def _commit_dir(root: str, layer: str) -> str:
+    return os.path.join(root, "_commits", layer.replace(":", "__"))
+
+
 def committed_runs(spark: SparkSession, root: str, layer: str) -> DataFrame:
-    path = os.path.join(root, "_commits")
+    """Commit records of ``layer``; unfinished writes (hidden ``_temporary`` folders) are not read."""
     try:
-        commits = spark.read.schema(COMMIT_SCHEMA).json(path)
+        commits = (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True)
+                   .json(_commit_dir(root, layer)))
     except Exception:
         return spark.createDataFrame([], COMMIT_SCHEMA)
     return commits.filter(F.col("layer") == layer)

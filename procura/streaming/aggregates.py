@@ -35,21 +35,26 @@ def stream_extract_ingest(spark: SparkSession, source_dir: str, out_root: str,
     log, and the checkpoint records which source files were consumed, so a
     restart resumes without losing or repeating records.
     """
-    out = {}
+    started = {}
     for name in names:
         staged = extract_stream(spark, source_dir, name, max_files_per_trigger=max_files_per_trigger)
         target = os.path.join(out_root, "staged", name)
-        q = (staged.writeStream.format("parquet").option("checkpointLocation", _checkpoint(out_root, name))
-             .trigger(availableNow=True).start(target))
+        started[name] = (staged.writeStream.format("parquet")
+                         .option("checkpointLocation", _checkpoint(out_root, name))
+                         .trigger(availableNow=True).start(target), target)
+    # The extracts stream independently: all queries run at once.
+    for q, _ in started.values():
         run_to_end(q)
-        out[name] = spark.read.schema(staged_schema(name)).parquet(target)
-    return out
+    return {name: spark.read.schema(staged_schema(name)).parquet(target) for name, (_, target) in started.items()}
+
+
+def _start_complete(df: DataFrame, out_root: str, name: str):
+    return (df.writeStream.outputMode("complete").option("checkpointLocation", _checkpoint(out_root, name))
+            .foreachBatch(publish_batch(out_root, name, name)).trigger(availableNow=True).start())
 
 
 def _complete(df: DataFrame, out_root: str, name: str) -> None:
-    q = (df.writeStream.outputMode("complete").option("checkpointLocation", _checkpoint(out_root, name))
-         .foreachBatch(publish_batch(out_root, name, name)).trigger(availableNow=True).start())
-    run_to_end(q)
+    run_to_end(_start_complete(df, out_root, name))
 
 
 def _latest(spark: SparkSession, out_root: str, name: str, schema) -> DataFrame:
@@ -111,13 +116,17 @@ def stream_monthly_spend(spark: SparkSession, source_dir: str, out_root: str,
     def items() -> DataFrame:
         return table_stream(spark, source_dir, "ekpo").select("ebeln", "netwr").join(headers, "ebeln")
 
-    _complete(items().groupBy("year_month").agg(F.sum("netwr").cast("decimal(23,2)").alias("total_spend")),
-              out_root, "monthly_spend_total")
-    _complete(items().dropDuplicates(["year_month", "ebeln"]).groupBy("year_month")
-              .agg(F.count(F.lit(1)).alias("po_count")), out_root, "monthly_spend_orders")
-    _complete(items().filter(F.col("lifnr").isNotNull()).dropDuplicates(["year_month", "lifnr"])
-              .groupBy("year_month").agg(F.count(F.lit(1)).alias("unique_vendors")),
-              out_root, "monthly_spend_vendors")
+    queries = [
+        _start_complete(items().groupBy("year_month").agg(F.sum("netwr").cast("decimal(23,2)").alias("total_spend")),
+                        out_root, "monthly_spend_total"),
+        _start_complete(items().dropDuplicates(["year_month", "ebeln"]).groupBy("year_month")
+                        .agg(F.count(F.lit(1)).alias("po_count")), out_root, "monthly_spend_orders"),
+        _start_complete(items().filter(F.col("lifnr").isNotNull()).dropDuplicates(["year_month", "lifnr"])
+                        .groupBy("year_month").agg(F.count(F.lit(1)).alias("unique_vendors")),
+                        out_root, "monthly_spend_vendors"),
+    ]
+    for q in queries:
+        run_to_end(q)
     total = _latest(spark, out_root, "monthly_spend_total", "year_month string, total_spend decimal(23,2)")
     orders = _latest(spark, out_root, "monthly_spend_orders", "year_month string, po_count bigint")
     vendors = _latest(spark, out_root, "monthly_spend_vendors", "year_month string, unique_vendors bigint")
