@@ -49,3 +49,22 @@ def test_tables_and_views_are_available_to_sql(spark, data_root):
     via_sql = spark.sql("SELECT count(*) AS n FROM vw_p2p_fact").first()["n"]
     assert via_sql == jobs.purchase_fact_view(spark, src).count()
     assert spark.sql("SELECT count(*) AS n FROM vw_vendor_kpi").first()["n"] == jobs.vendor_kpis(spark, src).count()
+
+
+def test_concurrent_publishers_to_one_folder_all_commit(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from procura.plans.publish import latest_run, publish
+
+    root = tempfile.mkdtemp(prefix="run-")
+    layers = [f"layer{i}" for i in range(6)]
+
+    def one(layer):
+        df = spark.range(100).withColumnRenamed("id", "n")
+        return publish(spark, root, layer, {"t": df})
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        runs = list(pool.map(one, layers))
+    for layer, run in zip(layers, runs):
+        assert latest_run(spark, root, layer) == (run, ["t"])
+        assert read_published(spark, root, layer, "t", "n bigint").count() == 100
