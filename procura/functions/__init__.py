@@ -9,18 +9,15 @@ from procura.functions.exprs import (
     count_true,
     days,
     dec,
-    deviates,
     exact_mean,
     false_if_null,
     is_flag,
     is_live,
     not_deleted,
     pct,
-    pct_rounded,
     risk_order,
     round_to,
     share_pct,
-    within,
     year_month,
 )
 
@@ -33,17 +30,14 @@ __all__ = [
     "count_true",
     "days",
     "dec",
-    "deviates",
     "exact_mean",
     "false_if_null",
     "is_flag",
     "is_live",
     "not_deleted",
     "pct",
-    "pct_rounded",
     "risk_order",
     "round_to",
     "share_pct",
-    "within",
     "year_month",
 ]

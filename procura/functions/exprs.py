@@ -78,11 +78,6 @@ def pct(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(dec(numerator, 20, 0) * F.lit(100), dec(denominator, 20, 0))
 
 
-def pct_rounded(numerator: Column, denominator: Column, places: int) -> Column:
-    """Percentage rounded half up on exact decimals, returned as a double."""
-    return F.round(pct(numerator, denominator), places).cast("double")
-
-
 def share_pct(numerator: Column, denominator: Column) -> Column:
     """Unrounded percentage as a double; null over zero."""
     return pct(numerator, denominator).cast("double")
@@ -93,22 +88,6 @@ def count_true(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def deviates(actual: Column, expected: Column, tolerance: float) -> Column:
-    """``|actual - expected| > tolerance * expected`` evaluated on decimals.
-
-    Multiplying instead of dividing keeps exact thresholds exact: a 5.00%
-    deviation against a 5% tolerance is not a deviation.
-    """
-    tol = F.lit(str(tolerance)).cast("decimal(20,10)")
-    return F.abs(actual - expected) > tol * expected
-
-
-def within(actual: Column, expected: Column, tolerance: float) -> Column:
-    """``|actual - expected| <= tolerance * expected`` evaluated on decimals."""
-    tol = F.lit(str(tolerance)).cast("decimal(20,10)")
-    return F.abs(actual - expected) <= tol * expected
-
-
 def as_of_date(as_of: dt.date | str | None) -> Column:
     """The reporting date as a literal; None means today."""
     if as_of is None:
