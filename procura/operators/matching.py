@@ -7,7 +7,7 @@ document tables to each other; the item table is joined once at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procura.functions import as_of_date, days, is_flag, is_live
@@ -70,30 +70,66 @@ def grir_balance(mseg: DataFrame, rseg: DataFrame, rbkp: DataFrame) -> DataFrame
                          (F.col("gr_value") - F.col("ir_value")).cast("decimal(24,2)").alias("balance"))
 
 
+def range_piece(rows: DataFrame, cols: list[str], pieces: int, seed: int = 7) -> Column:
+    """A piece number 0..pieces-1 that is non-decreasing in the (cols) order.
+
+    Split points come from a seeded sample of at most about 20 rows per piece
+    (a bounded amount reaches the driver); each row's number is how many split
+    points its key reaches.  The number depends only on the row's values, so
+    it is the same however often the rows are recomputed, and rows with equal
+    keys share a piece.  A key holding many rows is split wherever the
+    sample places split points inside it.
+    """
+    n = rows.count()
+    if n == 0 or pieces <= 1:
+        return F.lit(0)
+    sample = sorted(tuple(r) for r in rows.select(*cols).sample(False, min(1.0, 20.0 * pieces / n), seed).collect())
+    splits = sorted({sample[(i * len(sample)) // pieces] for i in range(1, pieces)}) if sample else []
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    key = F.struct(*[F.col(c).alias(c) for c in cols])
+    piece = F.lit(0)
+    for point in splits:
+        lit = F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(cols, point)])
+        piece = piece + F.when(key >= lit, 1).otherwise(0)
+    return piece
+
+
+def previous_in_order(rows: DataFrame, group: list[str], order: list[str], pieces: int | None = None
+                      ) -> DataFrame:
+    """``rows`` plus ``_prev``: the ``order`` columns of the previous row of its group, or null.
+
+    Rows are cut into ordered pieces (``range_piece``), so a group holding a
+    large share of the rows is spread over many pieces.  Inside a piece the
+    predecessor comes from a window per (piece, group); the first row of a
+    group in a piece takes the largest row of that group in the nearest
+    earlier piece, from a small table with at most one row per piece and
+    group.  ``group`` and ``order`` columns must be non-null.
+    """
+    pieces = pieces or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = rows.withColumn("_piece", range_piece(rows, group + order, pieces))
+    key = F.struct(*[F.col(c).alias(c) for c in order])
+    local = keyed.withColumn("_prev_here", F.lag(key).over(Window.partitionBy("_piece", *group).orderBy(*order)))
+    last = keyed.groupBy("_piece", *group).agg(F.max(key).alias("_last"))
+    earlier = last.select("_piece", *group,
+                          F.last("_last", ignorenulls=True).over(
+                              Window.partitionBy(*group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1))
+                          .alias("_prev_piece"))
+    return (local.join(earlier, ["_piece", *group])
+            .withColumn("_prev", F.coalesce(F.col("_prev_here"), F.col("_prev_piece")))
+            .drop("_piece", "_prev_here", "_prev_piece"))
+
+
 def duplicate_invoice_headers(rbkp: DataFrame, window_days: int = 30) -> DataFrame:
     """Invoice headers repeating a vendor's gross amount within ``window_days`` of the
     previous header in (document date, number, year) order.
 
-    The predecessor of a header is the previous header of the same day, or
-    else the last header of the latest earlier day.  Ordering runs per
-    (vendor, amount, day) and per (vendor, amount) over one row per day, so
-    even a vendor-amount pair holding a large share of all headers is spread
-    over its days.
+    The predecessor is found with ``previous_in_order``, which never needs a
+    whole (vendor, amount) group in one task.
     """
     rows = rbkp.filter(F.col("lifnr").isNotNull() & F.col("dmbtr").isNotNull() & F.col("bldat").isNotNull())
-    group = ["lifnr", "dmbtr"]
-    doc = F.struct(F.col("belnr").alias("belnr"), F.col("gjahr").alias("gjahr"))
-    per_day = rows.groupBy(*group, "bldat").agg(F.max(doc).alias("_last"))
-    wg = Window.partitionBy(*group).orderBy("bldat")
-    per_day = per_day.select(*group, "bldat", F.lag("_last").over(wg).alias("_prev_last"),
-                             F.lag("bldat").over(wg).alias("_prev_day"))
-    wd = Window.partitionBy(*group, "bldat").orderBy("belnr", "gjahr")
-    within_day = rows.withColumn("_prev_same", F.lag(doc).over(wd))
-    joined = within_day.join(per_day, group + ["bldat"])
-    same = F.col("_prev_same").isNotNull()
-    prev = F.when(same, F.col("_prev_same")).otherwise(F.col("_prev_last"))
-    gap = F.when(same, F.lit(0)).otherwise(days("bldat", "_prev_day"))
-    return (joined.withColumn("_prev", prev).withColumn("days_since_last", gap)
+    with_prev = previous_in_order(rows, ["lifnr", "dmbtr"], ["bldat", "belnr", "gjahr"])
+    gap = days("bldat", F.col("_prev.bldat"))
+    return (with_prev.withColumn("days_since_last", gap)
             .filter(F.col("days_since_last").between(0, window_days))
             .select("belnr", "gjahr", "lifnr", "bldat", "dmbtr", "rbstat",
                     F.col("_prev.belnr").alias("prev_belnr"), F.col("_prev.gjahr").alias("prev_gjahr"),

@@ -151,3 +151,32 @@ def test_plans_stay_inside_the_jvm(spark, data_root):
     for name in ("purchase_fact", "purchase_fact_view", "cycle_times", "three_way_match"):
         plan = getattr(jobs, name)(spark, src)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_duplicate_headers_split_a_hot_group_exactly(spark):
+    import datetime as dt
+
+    from procura.operators.matching import duplicate_invoice_headers
+
+    rnd = random.Random(4)
+    rows = []
+    for i in range(600):  # one vendor and amount carry most headers, many on the same days
+        hot = i % 5 != 0
+        rows.append((f"{rnd.randrange(10**9):010d}", 2024 + i % 2, "HOT" if hot else f"V{i % 7}",
+                     dt.date(2024, 1, 1) + dt.timedelta(days=rnd.randrange(40)),
+                     Decimal("99.00") if hot else Decimal(rnd.randrange(3)), "A"))
+    rbkp = conform_table(spark.createDataFrame(rows, "belnr string, gjahr smallint, lifnr string, bldat date, "
+                                                     "dmbtr decimal(13,2), rbstat string"), "rbkp")
+    got = {(r["belnr"], r["gjahr"]): (r["prev_belnr"], r["prev_gjahr"], r["days_since_last"])
+           for r in duplicate_invoice_headers(rbkp.repartition(16)).collect()}
+    want = {}
+    groups = {}
+    for belnr, gjahr, lifnr, bldat, dmbtr, _ in rows:
+        groups.setdefault((lifnr, dmbtr), []).append((bldat, belnr, gjahr))
+    for members in groups.values():
+        members.sort()
+        for prev, cur in zip(members, members[1:]):
+            gap = (cur[0] - prev[0]).days
+            if 0 <= gap <= 30:
+                want[(cur[1], cur[2])] = (prev[1], prev[2], gap)
+    assert got == want
