@@ -22,8 +22,10 @@ from procura.session import local_session
 def job_names() -> list[str]:
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        params = list(inspect.signature(fn).parameters)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
+        params = list(inspect.signature(fn).parameters.values())
+        runnable = ([p.name for p in params[:2]] == ["spark", "data_dir"]
+                    and all(p.default is not p.empty for p in params[2:]))
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and runnable:
             names.append(name)
     return sorted(names)
 
