@@ -73,14 +73,14 @@ def cleanse_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanse.cleanse_pr(stage_pr_extract(spark, data_dir))
 
 
-def staged_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _staged_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four extracts under ``data_dir``, staged."""
     return {n: staged(spark, data_dir, n) for n in ("po_extract", "pr_extract", "gr_extract", "inv_extract")}
 
 
 def cleanse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows before and after cleansing for each extract."""
-    st = staged_all(spark, data_dir)
+    st = _staged_all(spark, data_dir)
     return cleanse.cleanse_row_counts(st, cleanse.cleanse_layer(st))
 
 
@@ -105,7 +105,7 @@ def purchase_fact(spark: SparkSession, data_dir: str, persist: bool = False) ->
     With ``persist`` the fact is kept (memory, spilling to disk) for jobs
     that read it several times; lost blocks are recomputed from lineage.
     """
-    inputs = {n: df.select(fact.FACT_INPUT_COLUMNS[n]) for n, df in staged_all(spark, data_dir).items()}
+    inputs = {n: df.select(fact.FACT_INPUT_COLUMNS[n]) for n, df in _staged_all(spark, data_dir).items()}
     out = fact.purchase_fact(cleanse.cleanse_layer(inputs))
     return out.persist(StorageLevel.MEMORY_AND_DISK) if persist else out
 
@@ -130,7 +130,7 @@ def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record counts and headline shares of each delivered extract."""
     from procura.operators.quality import extract_profile as profile
 
-    return profile(staged_all(spark, data_dir))
+    return profile(_staged_all(spark, data_dir))
 
 
 # ---------------------------------------------------------------- anomalies
