@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.llm import toxicity
+from procura.llm import quality, token_counts, toxicity
 
 #: A document is toxic from this probability of any severity above 0.
 TOXIC_FROM = 0.3
 
+#: Documents of more tokens exceed a training context.
+TOKEN_LIMIT = 512
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -21,3 +31,27 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.learn_severity(documents, table(spark, data_dir, "labels"))
     return toxicity.score_severity(documents.select("doc_id", "text"), model).select(
         "doc_id", "severity", "toxic_probability", (F.col("toxic_probability") >= TOXIC_FROM).alias("toxic"))
+
+
+def held_out(divisor: int) -> Column:
+    """Whether a document is kept out of training: crc32 of its id as text leaves 2."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor == 2, F.lit(False))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from ``labels.quality`` of three quarters of the ids.
+
+    ``predicted`` is 1 (good) from a score of 0.7.
+    """
+    documents = table(spark, data_dir, "documents")
+    model = quality.learn_quality(documents, table(spark, data_dir, "labels"), ~held_out(4))
+    return quality.score_quality(documents.select("doc_id", "text"), model).select(
+        "doc_id", held_out(4).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the training context."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(documents, tokenizer_file("byte_bpe_50k.json")).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
