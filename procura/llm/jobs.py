@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.llm import quality, token_counts, toxicity
+from procura.llm import quality, simhash, token_counts, toxicity
 
 #: A document is toxic from this probability of any severity above 0.
 TOXIC_FROM = 0.3
@@ -55,3 +55,8 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(documents, tokenizer_file("byte_bpe_50k.json")).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint over four-word shingles and its group at 4 or fewer differing bits."""
+    return simhash.near_duplicates(table(spark, data_dir, "documents"), shingle=4, distance=4)
