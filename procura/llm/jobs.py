@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.llm import quality, simhash, token_counts, toxicity
+from procura.llm import decontamination, quality, simhash, token_counts, toxicity
 
 #: A document is toxic from this probability of any severity above 0.
 TOXIC_FROM = 0.3
@@ -60,3 +60,8 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint over four-word shingles and its group at 4 or fewer differing bits."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"), shingle=4, distance=4)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains, by 80 % or more of its five-word shingles."""
+    return decontamination.contained_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
