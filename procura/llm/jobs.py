@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.llm import decontamination, quality, simhash, token_counts, toxicity
+from procura.llm import decontamination, quality, simhash, token_counts, token_files, toxicity
+from procura.session import new_run_id, shared_dir
 
 #: A document is toxic from this probability of any severity above 0.
 TOXIC_FROM = 0.3
@@ -65,3 +66,10 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document contains, by 80 % or more of its five-word shingles."""
     return decontamination.contained_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token ids to the shared folder, and report each as read back."""
+    path = shared_dir(spark, "tokens", new_run_id())
+    token_files.write_tokens(table(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return token_files.read_tokens(spark, path)
