@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.llm import decontamination, quality, simhash, token_counts, token_files, toxicity
+from procura.llm import decontamination, pieces, quality, simhash, token_counts, token_files, toxicity
 from procura.session import new_run_id, shared_dir
 
 #: A document is toxic from this probability of any severity above 0.
@@ -73,3 +73,17 @@ def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = shared_dir(spark, "tokens", new_run_id())
     token_files.write_tokens(table(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return token_files.read_tokens(spark, path)
+
+
+def with_pieces(documents: DataFrame) -> DataFrame:
+    """Add each document's SentencePiece ids, their number, and whether decoding them gives the text again."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = pieces.decode_pieces(pieces.encode_pieces(documents, model), model)
+    return decoded.withColumns({
+        "n_pieces": F.size(F.coalesce("ids", F.array())).cast("long"),
+        "lossless": F.col("decoded") == F.coalesce("text", F.lit(""))}).drop("decoded")
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece encoding of every document, checked by decoding it."""
+    return with_pieces(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")

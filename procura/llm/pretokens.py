@@ -49,77 +49,100 @@ def part_of(key: str) -> str:
     return key[1:] if key[:1] == " " else key if key[:1] == "\n" else " " + key
 
 
-def slices(text: str | None, size: int = 1 << 20) -> Iterator[str]:
-    """The text in slices of about ``size`` characters that start where a part starts."""
-    text, begin = text or "", 0
-    while len(text) - begin > size and (cut := START.search(text, begin + size)):
-        yield text[begin:cut.start()]
-        begin = cut.start()
-    yield text[begin:]
-
-
-def groups(texts: Iterable[str | None], size: int = 1 << 20) -> Iterator[list[list[str]]]:
-    """Texts as lists of slices, gathered in groups of about ``size`` characters."""
-    group, held = [], 0
-    for text in texts:
-        group.append(list(slices(text, size)))
-        held += len(text or "")
-        if held >= size:
-            yield group
-            group, held = [], 0
-    if group:
-        yield group
+class WordTable:
+    """A bounded table of the words met so far and the value of each, which subclasses define.
 
+    ``frequent`` entries always stay; beyond ``limit`` others, the table starts anew.
+    """
 
-class Encoder:
-    """Encodes keys with the tokenizer and keeps ``value(ids)`` of each, up to ``limit`` keys beside ``frequent``."""
+    #: Where a long text may be cut without changing its words.
+    boundary = START
 
-    def __init__(self, definition: str, value: Callable[[np.ndarray], Any], frequent: dict[str, Any] | None = None,
-                 limit: int = 400_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.blank = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.blank[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.value, self.frequent, self.limit = value, frequent or {}, limit
+    def __init__(self, frequent: dict[str, Any] | None = None, limit: int = 400_000):
+        self.frequent, self.limit = frequent or {}, limit
         self.known = dict(self.frequent)
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def keys(self, text: str) -> list[str]:
+        raise NotImplementedError
+
+    def values(self, keys: set[str]) -> Iterable[tuple[str, Any]]:
+        raise NotImplementedError
 
     def learn(self, keys: Iterable[str]) -> dict[str, Any]:
-        """Encode the keys not met before; returns the table, which holds them all."""
+        """Add the keys not met before; returns the table, which holds all of ``keys``."""
         new = set(keys)
         if len(self.known) > self.limit + len(self.frequent):
             self.known = dict(self.frequent)
         new.difference_update(self.known)
-        plain = [k for k in new if k and k[0] not in " \n" and len(k.split()) == 1 and k.strip() == k]
-        # Plain words are encoded as one text; the ids that open with a blank tell where each begins.
-        for at in range(0, len(plain), 1000):
-            words = plain[at:at + 1000]
-            ids, = self._ids([" " + " ".join(words)])
-            ends = np.flatnonzero(self.blank[ids])[1:]
-            self.known.update(zip(words, map(self.value, np.split(ids, ends))))
-        rest = list(new.difference(plain))
-        self.known.update(zip(rest, map(self.value, self._ids([part_of(k) for k in rest]))))
+        self.known.update(self.values(new))
         return self.known
 
+    def slices(self, text: str | None, size: int = 1 << 20) -> Iterator[str]:
+        """The text in slices of about ``size`` characters that start where a word starts."""
+        text, begin = text or "", 0
+        while len(text) - begin > size and (cut := self.boundary.search(text, begin + size)):
+            yield text[begin:cut.start()]
+            begin = cut.start()
+        yield text[begin:]
+
+    def groups(self, texts: Iterable[str | None], size: int = 1 << 20) -> Iterator[list[list[str]]]:
+        """Texts as lists of slices, gathered in groups of about ``size`` characters."""
+        group, held = [], 0
+        for text in texts:
+            group.append(list(self.slices(text)))
+            held += len(text or "")
+            if held >= size:
+                yield group
+                group, held = [], 0
+        if group:
+            yield group
+
     def encode(self, texts: Iterable[str | None], join: Callable[[Iterator[Any]], Any]) -> Iterator[Any]:
-        """``join`` of the values of every text's parts, text by text; a null text is empty."""
-        for group in groups(texts):
+        """``join`` of the values of every text's words, text by text; a null text is empty."""
+        for group in self.groups(texts):
             if sum(map(len, chain.from_iterable(group))) <= 4 << 20:
-                keyed = [[keys_of(s) for s in text] for text in group]
+                keyed = [[self.keys(s) for s in text] for text in group]
                 known = self.learn(chain.from_iterable(chain.from_iterable(keyed)))
                 for text in keyed:
                     yield join(map(known.__getitem__, chain.from_iterable(text)))
             else:
                 for text in group:
-                    yield join(self._values(text))
+                    yield join(self._one_by_one(text))
 
-    def _values(self, text: list[str]) -> Iterator[Any]:
+    def _one_by_one(self, text: list[str]) -> Iterator[Any]:
         """The values of one very long text, a slice at a time."""
         for part in text:
-            keys = keys_of(part)
+            keys = self.keys(part)
             yield from map(self.learn(keys).__getitem__, keys)
+
+
+class Encoder(WordTable):
+    """The tokenizer's ids of each part, as ``value`` makes them of an array of ids."""
+
+    def __init__(self, definition: str, value: Callable[[np.ndarray], Any], frequent: dict[str, Any] | None = None,
+                 limit: int = 400_000):
+        super().__init__(frequent, limit)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.blank = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.blank[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self.value = value
+
+    def keys(self, text: str) -> list[str]:
+        return keys_of(text)
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def values(self, keys: set[str]) -> Iterator[tuple[str, Any]]:
+        plain = [k for k in keys if k and k[0] not in " \n" and len(k.split()) == 1 and k.strip() == k]
+        # Plain words are encoded as one text; the ids that open with a blank tell where each begins.
+        for at in range(0, len(plain), 1000):
+            words = plain[at:at + 1000]
+            ids, = self._ids([" " + " ".join(words)])
+            yield from zip(words, map(self.value, np.split(ids, np.flatnonzero(self.blank[ids])[1:])))
+        rest = list(keys.difference(plain))
+        yield from zip(rest, map(self.value, self._ids([part_of(k) for k in rest])))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procura.llm.pretokens import Encoder, groups, keys_of, splits_at_spaces
+from procura.llm.pretokens import Encoder, WordTable, keys_of, splits_at_spaces
 
 #: Longest pre-token, in characters, that the shared table takes.
 LONGEST = 64
@@ -32,7 +32,7 @@ def frequent_keys(documents: DataFrame, size: int = 50_000, per_task: int = 20_0
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         for batch in batches:
-            for group in groups(batch.column(0).to_pylist()):
+            for group in WordTable().groups(batch.column(0).to_pylist()):
                 for part in chain.from_iterable(group):
                     counts.update(keys_of(part))
                 if len(counts) > 20 * per_task:
