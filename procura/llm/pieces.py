@@ -20,7 +20,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from procura.llm.pretokens import WordTable
@@ -167,7 +167,7 @@ def encode_pieces(documents: DataFrame, model_path: str, column: str = "ids") ->
             ids = np.frombuffer(b"".join(coded), "<i4")
             yield _with_column(batch, column, pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)))
 
-    schema = documents.schema.add(column, ArrayType(IntegerType()))
+    schema = StructType([*documents.schema.fields, StructField(column, ArrayType(IntegerType()))])
     return documents.mapInArrow(encode, schema)
 
 
@@ -194,4 +194,4 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "ids", column:
                 texts.append(b"".join(map(spelled.__getitem__, numbers))[1:].decode("utf-8", "replace"))
             yield _with_column(batch, column, pa.array(texts, pa.string()))
 
-    return encoded.mapInArrow(decode, encoded.schema.add(column, "string"))
+    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField(column, StringType())]))
