@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.llm import decontamination, pieces, quality, simhash, token_counts, token_files, toxicity
+from procura.llm import decontamination, pieces, quality, repeats, simhash, token_counts, token_files, toxicity
 from procura.session import new_run_id, shared_dir
 
 #: A document is toxic from this probability of any severity above 0.
@@ -87,3 +87,9 @@ def with_pieces(documents: DataFrame) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece encoding of every document, checked by decoding it."""
     return with_pieces(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occur earlier in the corpus."""
+    return repeats.remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
