@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.llm import decontamination, pieces, quality, repeats, simhash, token_counts, token_files, toxicity
+from procura.llm import context_tree, decontamination, pieces, quality, repeats, simhash, token_counts, token_files, toxicity
 from procura.session import new_run_id, shared_dir
 
 #: A document is toxic from this probability of any severity above 0.
@@ -93,3 +93,11 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that occur earlier in the corpus."""
     return repeats.remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under a context-tree model and under word frequencies.
+
+    Both learn from the documents of six in seven ids.
+    """
+    return context_tree.score_texts(table(spark, data_dir, "documents"), held_out(7))
