@@ -53,7 +53,7 @@ def features_of(words: Iterable[str], lengths: Iterable[int] = STEMS) -> set[str
     return words.union(*({w[:n] + "*" for w in words if len(w) >= n} for n in lengths))
 
 
-def _descend(x: np.ndarray, y: np.ndarray, grades: int, l1: float, l2: float, steps: int = 400,
+def _descend(x: np.ndarray, y: np.ndarray, grades: int, l1: np.ndarray | float, l2: float, steps: int = 400,
              ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that minimise the penalised negative log likelihood.
 
@@ -91,14 +91,14 @@ def _document_counts(texts: list[str], marked: list[bool]) -> tuple[Counter, Cou
     return inside, outside
 
 
-def fit_severity(texts: list[str], grades: list[int], min_documents: int = 10, max_features: int = 1000,
-                 l1: float = 0.004, l2: float = 1e-5) -> SeverityModel:
+def fit_severity(texts: list[str], grades: list[int], min_documents: int = 5, max_features: int = 1000,
+                 l2: float = 1e-5) -> SeverityModel:
     """Fit on graded texts (grades 0, 1, ...).
 
     Features in fewer than ``min_documents`` texts are noise and left out; of the rest, the
-    ``max_features`` whose presence goes furthest with a grade above 0 are candidates.  The L1
-    penalty selects among them; the selected ones are then fitted again without it.  Without
-    texts, or with one grade only, every text scores 0.
+    ``max_features`` whose presence goes furthest with a grade above 0 are candidates.  An L1
+    penalty, as high as chance alone would reach over all features, selects among them; the selected
+    ones are then fitted again without it.  Without texts, or with one grade only, every text scores 0.
     """
     y = np.asarray(grades, dtype=np.int64)
     if not len(y) or y.max() == y.min():
@@ -113,12 +113,14 @@ def fit_severity(texts: list[str], grades: list[int], min_documents: int = 10, m
     for row, text in enumerate(texts):
         x[row, [index[f] for f in features_of(words_of(text)) & index.keys()]] = 1
     n_grades = int(y.max()) + 1
-    chosen = np.flatnonzero(_descend(x, y, n_grades, l1, 0.0, steps=150)[0])
+    often = x.mean(axis=0)
+    chance = np.sqrt(2 * np.log(len(lift) + 1) * share * (1 - share) * often * (1 - often) / len(y))
+    chosen = np.flatnonzero(_descend(x, y, n_grades, chance, 0.0, steps=200)[0])
     w, cuts = _descend(x[:, chosen], y, n_grades, 0.0, l2)
     return SeverityModel({names[i]: float(v) for i, v in zip(chosen, w)}, cuts)
 
 
-def severity_grades(texts: list[str], toxic: list[int], min_documents: int = 10) -> list[int]:
+def severity_grades(texts: list[str], toxic: list[int], min_documents: int = 5) -> list[int]:
     """Grades 0 to 3 from yes/no labels: 0 for clean; toxic texts by how many telling words they use.
 
     Telling features are at least twenty times as frequent among toxic documents as among the others.
