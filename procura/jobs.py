@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from procura.operators import anomalies, cleanse, fact, kpis, reports, views
+from procura.session import stored
 from procura.sources.extracts import extract_path, stage_extract
-from procura.sources.tables import read_table
+from procura.sources.tables import read_table, table_path
 
 REPORT_DATE = dt.date(2026, 1, 1)
 
@@ -99,15 +99,10 @@ def po_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.po_invoice_totals(cleanse_invoices(spark, data_dir))
 
 
-def purchase_fact(spark: SparkSession, data_dir: str, persist: bool = False) -> DataFrame:
-    """The flat purchase fact built from the four extracts.
-
-    With ``persist`` the fact is kept (memory, spilling to disk) for jobs
-    that read it several times; lost blocks are recomputed from lineage.
-    """
+def purchase_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat purchase fact built from the four extracts."""
     inputs = {n: df.select(fact.FACT_INPUT_COLUMNS[n]) for n, df in _staged_all(spark, data_dir).items()}
-    out = fact.purchase_fact(cleanse.cleanse_layer(inputs))
-    return out.persist(StorageLevel.MEMORY_AND_DISK) if persist else out
+    return fact.purchase_fact(cleanse.cleanse_layer(inputs))
 
 
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +117,7 @@ def spend_by_material_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of the flat fact with its top vendor."""
-    f = purchase_fact(spark, data_dir, persist=True)
+    f = stored(purchase_fact(spark, data_dir))
     return fact.etl_run_summary(f, fact.vendor_scorecard(f))
 
 
@@ -157,7 +152,7 @@ def maverick_buying(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors holding more than 40% of all spend."""
-    return anomalies.vendor_concentration(purchase_fact(spark, data_dir, persist=True))
+    return anomalies.vendor_concentration(stored(purchase_fact(spark, data_dir)))
 
 
 def invoice_before_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,22 +162,22 @@ def invoice_before_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose value is more than three standard deviations from the mean."""
-    return anomalies.value_outliers(purchase_fact(spark, data_dir, persist=True))
+    return anomalies.value_outliers(stored(purchase_fact(spark, data_dir)))
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose value lies more than 1.5 IQR outside the quartiles."""
-    return anomalies.iqr_outliers(purchase_fact(spark, data_dir, persist=True))
+    return anomalies.iqr_outliers(stored(purchase_fact(spark, data_dir)))
 
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven detectors in one twenty-column report, highest risk first."""
-    return anomalies.anomaly_report(purchase_fact(spark, data_dir, persist=True))
+    return anomalies.anomaly_report(stored(purchase_fact(spark, data_dir)))
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly counts in total, per risk level and per type."""
-    return anomalies.anomaly_summary(anomalies.anomaly_report(purchase_fact(spark, data_dir, persist=True),
+    return anomalies.anomaly_summary(anomalies.anomaly_report(stored(purchase_fact(spark, data_dir)),
                                                               ordered=False))
 
 
@@ -370,7 +365,7 @@ def vendor_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's scorecard with its anomaly counts by risk level."""
     from procura.operators import rollups
 
-    f = purchase_fact(spark, data_dir, persist=True)
+    f = stored(purchase_fact(spark, data_dir))
     return rollups.vendor_risk_profile(fact.vendor_scorecard(f), anomalies.anomaly_report(f, ordered=False))
 
 
@@ -404,6 +399,44 @@ def vendor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendors.vendor_identity_clusters(read_table(spark, data_dir, "lfa1"))
 
 
+# ---------------------------------------------------------------- planning and controls
+
+def supplier_lead_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-to-receipt days per vendor and material."""
+    from procura.operators import planning
+
+    return planning.supplier_lead_time_profile(*tables(spark, data_dir, "ekko", "ekpo", "mseg"))
+
+
+def vendor_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit prices per material, vendor and month, and how far they crept."""
+    from procura.operators import planning
+
+    return planning.vendor_price_trend(*tables(spark, data_dir, "ekko", "ekpo"))
+
+
+def material_abc_xyz(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stocking class of each material by spend and steadiness of demand."""
+    from procura.operators import planning
+
+    return planning.material_abc_xyz(*tables(spark, data_dir, "ekko", "ekpo"))
+
+
+def payment_term_compliance(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Payment of each posted invoice against its terms."""
+    from procura.operators import controls
+
+    payment, terms = (spark.read.parquet(table_path(data_dir, n)) for n in ("payment", "payment_term"))
+    return controls.payment_term_compliance(read_table(spark, data_dir, "rbkp"), payment, terms, as_of)
+
+
+def receipt_document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contradictions between goods-movement headers and lines."""
+    from procura.operators import controls
+
+    return controls.receipt_document_audit(spark.read.parquet(table_path(data_dir, "mkpf")), read_table(spark, data_dir, "mseg"))
+
+
 # ---------------------------------------------------------------- end-to-end runs
 
 def _run_root(spark: SparkSession, data_dir: str, path: str) -> str:
@@ -536,7 +569,7 @@ def vendor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour segments of vendors by k-means."""
     from procura.operators import models
 
-    f = purchase_fact(spark, data_dir, persist=True)
+    f = stored(purchase_fact(spark, data_dir))
     return models.vendor_segments(fact.vendor_scorecard(f), anomalies.anomaly_report(f, ordered=False))
 
 

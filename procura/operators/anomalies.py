@@ -209,7 +209,12 @@ def anomaly_report(fact: DataFrame, ordered: bool = True, **params) -> DataFrame
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    return report.orderBy(risk_order("risk_level")) if ordered else report
+    return report.orderBy(*report_order()) if ordered else report
+
+
+def report_order() -> list[F.Column]:
+    """Highest risk first; order and material spread the few risk levels over many tasks."""
+    return [risk_order("risk_level"), F.col("ebeln"), F.col("matnr"), F.col("anomaly_type")]
 
 
 def anomaly_summary(report: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def cleanse_po(staged: DataFrame) -> DataFrame:
     recalc = F.col("menge") * F.col("netpr")
     return valid.withColumns({
         "netwr_recalc": recalc,
-        "variance_from_original": F.try_divide(F.abs(F.col("netwr") - recalc), recalc).cast("double"),
+        "variance_from_original": F.try_divide(F.abs(F.col("netwr") - recalc).cast("double"), recalc.cast("double")),
     })
 
 

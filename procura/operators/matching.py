@@ -7,10 +7,14 @@ document tables to each other; the item table is joined once at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from decimal import Decimal
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procura.functions import as_of_date, days, is_flag, is_live
+from procura.session import stored
 
 
 def _receipt_sign() -> F.Column:
@@ -53,14 +57,15 @@ def three_way_match(ekpo: DataFrame, mseg: DataFrame, rseg: DataFrame, rbkp: Dat
                         F.col("netpr").alias("po_price")).distinct()
     totals = item_document_totals(mseg, rseg, rbkp)
     qt = F.lit(str(quantity_tolerance)).cast("decimal(20,10)")
-    pt = F.lit(str(price_tolerance)).cast("decimal(20,10)")
+    pt = Fraction(str(price_tolerance))  # whole numbers on both sides keep the comparison exact
     rq, oq, iq = F.col("received_qty"), F.col("ordered_qty"), F.col("invoiced_qty")
     expected = iq * F.col("po_price")
     return (items.join(totals, ["ebeln", "ebelp"], "left")
             .select("ebeln", "ebelp", "ordered_qty", "po_price", "received_qty", "invoiced_qty", "invoiced_amount",
                     (F.abs(rq - oq) <= qt * oq).alias("receipt_ok"),
                     (F.abs(iq - rq) <= qt * rq).alias("invoice_qty_ok"),
-                    (F.abs(F.col("invoiced_amount") - expected) <= pt * expected).alias("price_ok")))
+                    (F.abs(F.col("invoiced_amount") - expected) * F.lit(Decimal(pt.denominator))
+                     <= expected * F.lit(Decimal(pt.numerator))).alias("price_ok")))
 
 
 def grir_balance(mseg: DataFrame, rseg: DataFrame, rbkp: DataFrame) -> DataFrame:
@@ -70,43 +75,18 @@ def grir_balance(mseg: DataFrame, rseg: DataFrame, rbkp: DataFrame) -> DataFrame
                          (F.col("gr_value") - F.col("ir_value")).cast("decimal(24,2)").alias("balance"))
 
 
-def range_piece(rows: DataFrame, cols: list[str], pieces: int, seed: int = 7) -> Column:
-    """A piece number 0..pieces-1 that is non-decreasing in the (cols) order.
-
-    Split points come from a seeded sample of at most about 20 rows per piece
-    (a bounded amount reaches the driver); each row's number is how many split
-    points its key reaches.  The number depends only on the row's values, so
-    it is the same however often the rows are recomputed, and rows with equal
-    keys share a piece.  A key holding many rows is split wherever the
-    sample places split points inside it.
-    """
-    n = rows.count()
-    if n == 0 or pieces <= 1:
-        return F.lit(0)
-    sample = sorted(tuple(r) for r in rows.select(*cols).sample(False, min(1.0, 20.0 * pieces / n), seed).collect())
-    splits = sorted({sample[(i * len(sample)) // pieces] for i in range(1, pieces)}) if sample else []
-    types = {f.name: f.dataType for f in rows.schema.fields}
-    key = F.struct(*[F.col(c).alias(c) for c in cols])
-    piece = F.lit(0)
-    for point in splits:
-        lit = F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(cols, point)])
-        piece = piece + F.when(key >= lit, 1).otherwise(0)
-    return piece
-
-
-def previous_in_order(rows: DataFrame, group: list[str], order: list[str], pieces: int | None = None
-                      ) -> DataFrame:
+def previous_in_order(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     """``rows`` plus ``_prev``: the ``order`` columns of the previous row of its group, or null.
 
-    Rows are cut into ordered pieces (``range_piece``), so a group holding a
-    large share of the rows is spread over many pieces.  Inside a piece the
-    predecessor comes from a window per (piece, group); the first row of a
-    group in a piece takes the largest row of that group in the nearest
-    earlier piece, from a small table with at most one row per piece and
-    group.  ``group`` and ``order`` columns must be non-null.
+    Rows are range-partitioned in (group, order) order and written once, so a
+    group or day holding a large share of the rows is spread over many
+    pieces.  Inside a piece the predecessor comes from a window per (piece,
+    group); the first row of a group in a piece takes the largest row of that
+    group in the nearest earlier piece, from a small table with at most one
+    row per piece and group.  ``group`` and ``order`` columns must be non-null.
     """
-    pieces = pieces or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = rows.withColumn("_piece", range_piece(rows, group + order, pieces))
+    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = stored(rows.repartitionByRange(pieces, *group, *order).withColumn("_piece", F.spark_partition_id()))
     key = F.struct(*[F.col(c).alias(c) for c in order])
     local = keyed.withColumn("_prev_here", F.lag(key).over(Window.partitionBy("_piece", *group).orderBy(*order)))
     last = keyed.groupBy("_piece", *group).agg(F.max(key).alias("_last"))
@@ -148,9 +128,9 @@ def open_requisitions(eban: DataFrame, as_of=None) -> DataFrame:
 def blocked_vendor_orders(ekko: DataFrame, ekpo: DataFrame, lfa1: DataFrame) -> DataFrame:
     """Live orders placed with vendors carrying a posting block or deletion flag."""
     flagged = lfa1.filter(is_flag("sperr") | is_flag("loevm")).select("lifnr", "name1", "sperr", "loevm")
-    values = ekpo.groupBy("ebeln").agg(F.sum("netwr").alias("po_value"))
-    return (ekko.filter(is_live("loekz")).select("ebeln", "lifnr", "bedat")
-            .join(flagged, "lifnr")
+    orders = ekko.filter(is_live("loekz")).select("ebeln", "lifnr", "bedat").join(flagged, "lifnr")
+    values = ekpo.join(orders.select("ebeln"), "ebeln", "left_semi").groupBy("ebeln").agg(F.sum("netwr").alias("po_value"))
+    return (orders
             .join(values, "ebeln", "left")
             .select("ebeln", "lifnr", "name1", "sperr", "loevm", "bedat",
                     F.coalesce(F.col("po_value"), F.lit(0)).cast("decimal(23,2)").alias("po_value"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procura.functions import days, is_flag, is_live
+from procura.session import stored
 
 
 def _log1p(c: str) -> F.Column:
@@ -58,6 +59,7 @@ def item_delivery_features(ekko: DataFrame, ekpo: DataFrame, mseg: DataFrame, lf
              .join(vendors, "lifnr", "left").join(materials, "matnr", "left"))
     return items.withColumns({
         "lead_days": days("eindt", "bedat").cast("double"),
+        "no_lead": (F.col("eindt").isNull() | F.col("bedat").isNull()).cast("double"),
         "log_qty": _log1p("menge"),
         "log_value": _log1p("netwr"),
         "order_month": F.month("bedat").cast("double"),
@@ -65,25 +67,33 @@ def item_delivery_features(ekko: DataFrame, ekpo: DataFrame, mseg: DataFrame, lf
 
 
 LATE_CATEGORICAL = ["lifnr", "matkl", "werks", "vendor_country", "mtart"]
-LATE_NUMERIC = ["lead_days", "log_qty", "log_value", "order_month"]
+LATE_NUMERIC = ["known_lead", "no_lead", "log_qty", "log_value", "known_month"]
+
+
+def with_usual_dates(features: DataFrame) -> DataFrame:
+    """Add lead time and order month with the average in place of unknown ones."""
+    usual = features.agg(F.avg("lead_days"), F.avg("order_month")).first()
+    return features.withColumns({"known_lead": F.coalesce("lead_days", F.lit(usual[0] or 0.0)),
+                                 "known_month": F.coalesce("order_month", F.lit(usual[1] or 0.0))})
 
 
 def late_delivery_training(features: DataFrame) -> DataFrame:
     """Received items with a due date, labelled 1 when first received after it."""
-    rows = features.filter(F.col("first_gr_date").isNotNull() & F.col("eindt").isNotNull()
-                           & F.col("lead_days").isNotNull())
+    rows = features.filter(F.col("first_gr_date").isNotNull() & F.col("eindt").isNotNull())
     return rows.withColumn("label", (F.col("first_gr_date") > F.col("eindt")).cast("double"))
 
 
 def late_delivery_model(ekko: DataFrame, ekpo: DataFrame, mseg: DataFrame, lfa1: DataFrame, mara: DataFrame,
                         seed: int = 7) -> DataFrame:
-    """Probability that each open item (live, not delivered, no receipt yet) arrives late."""
-    # Every optimiser pass reads the training rows: keep them instead of
+    """Probability that each open item (live, not delivered, no receipt yet) arrives late.
+
+    An item whose due or order date is unknown counts with the average lead time or month.
+    """
+    # Every optimiser pass reads the training rows: store them instead of
     # recomputing the joins each time.
-    features = item_delivery_features(ekko, ekpo, mseg, lfa1, mara).persist()
+    features = with_usual_dates(stored(item_delivery_features(ekko, ekpo, mseg, lfa1, mara)))
     model = _classifier(LATE_CATEGORICAL, LATE_NUMERIC, seed=seed).fit(late_delivery_training(features))
-    open_items = features.filter(F.col("first_gr_date").isNull() & ~is_flag("elikz")
-                                 & F.col("lead_days").isNotNull())
+    open_items = features.filter(F.col("first_gr_date").isNull() & ~is_flag("elikz"))
     return (model.transform(open_items)
             .select("ebeln", "ebelp", "lifnr", "matnr", "eindt", "lead_days",
                     _probability().alias("late_probability"))
@@ -95,11 +105,15 @@ def late_delivery_model(ekko: DataFrame, ekpo: DataFrame, mseg: DataFrame, lfa1:
 def invoice_features(rbkp: DataFrame, rseg: DataFrame, ekpo: DataFrame, mseg: DataFrame) -> DataFrame:
     """One row per invoice header with price, quantity and timing deviations of its lines."""
     price = ekpo.groupBy("ebeln", "ebelp").agg(F.min("netpr").alias("netpr"))
-    received = (mseg.filter(F.col("bwart").isin("101", "102", "122"))
-                .groupBy("ebeln", "ebelp")
-                .agg(F.sum(F.when(F.col("bwart") == "101", F.col("menge")).otherwise(-F.col("menge")))
-                     .alias("received_qty"), F.max("budat").alias("last_gr_date")))
-    lines = (rseg.join(price, ["ebeln", "ebelp"], "left").join(received, ["ebeln", "ebelp"], "left")
+    # Only what was received up to the invoice's posting is known when it comes in.
+    dated = rseg.join(rbkp.select("belnr", "gjahr", "budat"), ["belnr", "gjahr"])
+    movements = (mseg.filter(F.col("bwart").isin("101", "102", "122"))
+                 .groupBy("ebeln", "ebelp", F.col("budat").alias("moved"))
+                 .agg(F.sum(F.when(F.col("bwart") == "101", F.col("menge")).otherwise(-F.col("menge"))).alias("qty")))
+    received = (dated.select("ebeln", "ebelp", "budat").distinct().join(movements, ["ebeln", "ebelp"])
+                .filter(F.col("moved") <= F.col("budat")).groupBy("ebeln", "ebelp", "budat")
+                .agg(F.sum("qty").alias("received_qty"), F.max("moved").alias("last_gr_date")))
+    lines = (dated.join(price, ["ebeln", "ebelp"], "left").join(received, ["ebeln", "ebelp", "budat"], "left")
              .groupBy("belnr", "gjahr")
              .agg(F.count(F.lit(1)).alias("lines"),
                   F.sum("dmbtr").alias("line_amount"),
@@ -132,14 +146,19 @@ BLOCK_NUMERIC = ["price_dev", "abs_price_dev", "qty_dev", "abs_qty_dev", "days_a
 
 def invoice_block_model(rbkp: DataFrame, rseg: DataFrame, ekpo: DataFrame, mseg: DataFrame,
                         seed: int = 7) -> DataFrame:
-    """Block probability of every invoice, learned from headers posted ('A') or blocked ('B')."""
-    features = invoice_features(rbkp, rseg, ekpo, mseg).persist()
-    training = (features.filter(F.col("rbstat").isin("A", "B"))
+    """Block probability of every invoice, learned from headers posted ('A') or blocked ('B').
+
+    Invoices are split in two halves by a hash of their key; each half is scored by the model of the other one.
+    """
+    features = stored(invoice_features(rbkp, rseg, ekpo, mseg).withColumn(
+        "half", F.pmod(F.xxhash64("belnr", "gjahr"), F.lit(2))))
+    labelled = (features.filter(F.col("rbstat").isin("A", "B"))
                 .withColumn("label", (F.col("rbstat") == "B").cast("double")))
-    model = _classifier(["lifnr"], BLOCK_NUMERIC, seed=seed).fit(training)
-    return (model.transform(features)
-            .select("belnr", "gjahr", "lifnr", "bldat", "dmbtr", "rbstat", "price_dev", "qty_dev",
-                    _probability().alias("block_probability"))
+    scored = [_classifier(["lifnr"], BLOCK_NUMERIC, seed=seed).fit(labelled.filter(F.col("half") != half))
+              .transform(features.filter(F.col("half") == half)) for half in (0, 1)]
+    columns = ["belnr", "gjahr", "lifnr", "bldat", "dmbtr", "rbstat", "price_dev", "qty_dev",
+               _probability().alias("block_probability")]
+    return (scored[0].select(*columns).unionByName(scored[1].select(*columns))
             .orderBy(F.col("block_probability").desc(), "belnr", "gjahr"))
 
 
@@ -156,7 +175,8 @@ def vendor_segments(scorecard: DataFrame, report: DataFrame, k: int = 4, seed: i
                  F.coalesce(F.col("invoice_match_rate").cast("double"), F.lit(0.0)).alias("match_rate"),
                  F.coalesce(F.col("blocked_invoice_rate"), F.lit(0.0)).alias("blocked_rate"),
                  F.coalesce(F.try_divide(F.coalesce(F.col("anomalies"), F.lit(0)), F.col("total_pos")).cast("double"),
-                            F.lit(0.0)).alias("anomaly_rate"))).persist()
+                            F.lit(0.0)).alias("anomaly_rate")))
+    v = stored(v)
     numeric = ["log_spend", "on_time_rate", "match_rate", "blocked_rate", "anomaly_rate"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=numeric, outputCol="raw_features"),
@@ -172,28 +192,30 @@ def vendor_segments(scorecard: DataFrame, report: DataFrame, k: int = 4, seed: i
 
 # ---------------------------------------------------------------- spend forecast
 
-def monthly_spend_forecast(ekko: DataFrame, ekpo: DataFrame, horizon: int = 3, min_months: int = 3) -> DataFrame:
-    """Next ``horizon`` months of spend per material group from a least-squares linear trend.
+def monthly_spend_forecast(ekko: DataFrame, ekpo: DataFrame, horizon: int = 3) -> DataFrame:
+    """Spend per material group in the ``horizon`` months after the last month of any order.
 
-    Monthly spend per group is one aggregation; the trend's slope and
-    intercept per group come from a second aggregation of sums (closed-form
-    least squares), so the history never has to sit in one task.  Groups with
-    fewer than ``min_months`` months of history are not forecast.
+    The forecast follows a least-squares line through the group's monthly spend, from its first month to that
+    last one; months without spend count as zero.  Sums of the months with spend and the closed form for
+    the months themselves give the line, so a history never has to sit in one task.  A
+    group with one month of history is forecast at that month's spend.
     """
     headers = ekko.filter(is_live("loekz") & F.col("bedat").isNotNull()).select("ebeln", "bedat")
     items = ekpo.filter(is_live("loekz")).select("ebeln", "matkl", "netwr")
     month_index = (F.year("bedat") * 12 + F.month("bedat") - 1).alias("m")
     monthly = (items.join(headers, "ebeln").groupBy("matkl", month_index)
-               .agg(F.sum("netwr").cast("double").alias("spend")))
-    fit = (monthly.groupBy("matkl")
-           .agg(F.count(F.lit(1)).alias("n"), F.sum("m").alias("sx"), F.sum(F.col("m") * F.col("m")).alias("sxx"),
-                F.sum("spend").alias("sy"), F.sum(F.col("m") * F.col("spend")).alias("sxy"),
-                F.max("m").alias("last_m"))
-           .filter(F.col("n") >= min_months))
-    n, sx, sxx, sy, sxy = (F.col(c).cast("double") for c in ("n", "sx", "sxx", "sy", "sxy"))
+               .agg(F.coalesce(F.sum("netwr").cast("double"), F.lit(0.0)).alias("spend")))
+    groups = monthly.groupBy("matkl").agg(F.min("m").alias("first_m"), F.max("m").alias("own_last"),
+                                          F.sum("spend").alias("sy"), F.sum(F.col("m") * F.col("spend")).alias("smy"))
+    last = groups.agg(F.max("own_last").alias("last_m"))  # one row
+    # Months are numbered 0 to n - 1 from the group's first.
+    n = F.col("n").cast("double")
+    fit = groups.crossJoin(last).withColumn("n", F.col("last_m") - F.col("first_m") + 1)
+    sx, sxx = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
+    sxy = F.col("smy") - F.col("first_m") * F.col("sy")
     den = n * sxx - sx * sx
-    slope = F.when(den != 0, (n * sxy - sx * sy) / den).otherwise(F.lit(0.0))
-    fit = fit.withColumn("slope", slope).withColumn("intercept", (sy - F.col("slope") * sx) / n)
+    fit = fit.withColumn("slope", F.when(den != 0, (n * sxy - sx * F.col("sy")) / den).otherwise(F.lit(0.0)))
+    fit = fit.withColumn("intercept", (F.col("sy") - F.col("slope") * sx) / n - F.col("slope") * F.col("first_m"))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
     future = fit.select("matkl", "slope", "intercept", "last_m", "n", steps)
     target = F.col("last_m") + F.col("step")
@@ -208,14 +230,36 @@ def monthly_spend_forecast(ekko: DataFrame, ekpo: DataFrame, horizon: int = 3, m
 
 # ---------------------------------------------------------------- receipt anomaly scores
 
+MEASURES = ["qty", "unit_value", "delay"]
+
+
+def _spread(rows: DataFrame, group: list[str], min_history: int, level: str) -> DataFrame:
+    """``rows`` plus ``level``: median and spread of each measure over the row's group, or null if too few are known."""
+    keys = [F.coalesce(F.col(c), F.lit("")).alias(f"_{c}") for c in group] or [F.lit("").alias("_all")]
+    names = [f"_{c}" for c in group] or ["_all"]
+    keyed = rows.select("*", *keys)
+    middle = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"),
+                                       *[F.percentile_approx(m, 0.5, 1000).alias(f"_{m}") for m in MEASURES])
+    away = keyed.join(middle, names).groupBy(*names).agg(*[
+        part for m in MEASURES for part in (
+            F.percentile_approx(F.abs(F.col(m) - F.col(f"_{m}")), 0.5, 1000).alias(f"_{m}_mad"),
+            F.avg(F.abs(F.col(m) - F.col(f"_{m}"))).alias(f"_{m}_mean"))])
+    # Consistent with a normal deviation; when more than half the group
+    # is identical the MAD is 0 and the mean absolute deviation is used.
+    scale = {m: F.when(F.col(f"_{m}_mad") > 0, F.col(f"_{m}_mad") * 1.4826).otherwise(F.col(f"_{m}_mean") * 1.2533)
+             for m in MEASURES}
+    known = middle.join(away, names).filter(F.col("_n") >= min_history).select(*names, F.struct(*[
+        F.struct(F.col(f"_{m}").alias("middle"), scale[m].alias("scale")).alias(m) for m in MEASURES]).alias(level))
+    return keyed.join(known, names, "left").drop(*names)
+
+
 def receipt_anomaly_scores(mseg: DataFrame, ekpo: DataFrame, min_history: int = 3) -> DataFrame:
-    """Unusualness of each receipt's quantity, unit value and timing against its vendor-material history.
+    """Unusualness of each receipt's quantity, unit value and timing against comparable receipts.
 
-    The model is per (vendor, material): the median and the median absolute
-    deviation of each measure, from bounded ``percentile_approx`` summaries.
-    A receipt's score is the root mean square of its three robust z-scores
-    (deviation / (1.4826 * MAD), or / (1.2533 * mean absolute deviation) when
-    the MAD is 0); groups with fewer than ``min_history`` receipts score 0.
+    Comparable are those of the same vendor and material if there are at least ``min_history``, else those
+    of the material, else all.  The model is the median and the median absolute deviation of each
+    measure there, from bounded ``percentile_approx`` summaries.  A receipt's score is the root mean
+    square of its three robust z-scores; a measure that is missing, or the same for all, adds nothing.
     """
     due = ekpo.groupBy("ebeln", "ebelp").agg(F.min("eindt").alias("due"))
     rows = (mseg.filter(F.col("bwart") == "101")
@@ -225,26 +269,14 @@ def receipt_anomaly_scores(mseg: DataFrame, ekpo: DataFrame, min_history: int =
                 "unit_value": F.try_divide(F.col("dmbtr"), F.col("menge")).cast("double"),
                 "delay": days("budat", "due").cast("double"),
             }))
-    group = ["lifnr", "matnr"]
-    measures = ["qty", "unit_value", "delay"]
-    med = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("history"),
-                                   *[F.percentile_approx(m, 0.5, 1000).alias(f"{m}_med") for m in measures])
-    with_med = rows.join(med, group, "left")
-    dev_aggs = []
-    for m in measures:
-        dev = F.abs(F.col(m) - F.col(f"{m}_med"))
-        dev_aggs += [F.percentile_approx(dev, 0.5, 1000).alias(f"{m}_mad"), F.avg(dev).alias(f"{m}_meanad")]
-    mad = with_med.groupBy(*group).agg(*dev_aggs)
-    scored = with_med.join(mad, group, "left")
-    zs = {}
-    for m in measures:
-        # Consistent with a normal deviation; when more than half the group
-        # is identical the MAD is 0 and the mean absolute deviation is used.
-        scale = F.when(F.col(f"{m}_mad") > 0, F.col(f"{m}_mad") * 1.4826).otherwise(F.col(f"{m}_meanad") * 1.2533)
-        z = F.when((F.col("history") >= min_history) & (scale > 0),
-                   F.abs(F.col(m) - F.col(f"{m}_med")) / scale).otherwise(F.lit(0.0))
-        zs[f"{m}_z"] = F.coalesce(z, F.lit(0.0))
-    scored = scored.withColumns(zs)
+    levels = {"by_pair": ["lifnr", "matnr"], "by_material": ["matnr"], "by_all": []}
+    scored = stored(rows)
+    for level, group in levels.items():
+        scored = _spread(scored, group, min_history if group else 1, level)
+    scored = scored.withColumn("usual", F.coalesce(*levels))
+    scored = scored.withColumns({f"{m}_z": F.coalesce(F.when(
+        F.col(f"usual.{m}.scale") > 0, F.abs(F.col(m) - F.col(f"usual.{m}.middle")) / F.col(f"usual.{m}.scale")), F.lit(0.0))
+        for m in MEASURES})
     score = F.sqrt((F.col("qty_z") ** 2 + F.col("unit_value_z") ** 2 + F.col("delay_z") ** 2) / 3)
     return (scored.select("mblnr", "mjahr", "zeile", "ebeln", "ebelp", "lifnr", "matnr", "budat", "qty",
                           "unit_value", "delay", "qty_z", "unit_value_z", "delay_z", score.alias("anomaly_score"))

@@ -2,11 +2,9 @@
 
 Two vendor records are linked when their normalised names or normalised
 phone numbers are equal; clusters are the connected components of those
-links.  Components are found by min-label propagation over the bipartite
-graph of vendors and link keys (a name or a phone), so no pair of vendors
-sharing a key is ever materialised: a key shared by many vendors costs one
-row per vendor.  Each round is two partially aggregated joins; the labels
-are checkpointed every round to keep the plan short.
+links.  They are found in the bipartite graph of vendors and link keys (a name
+or a phone), so no pair of vendors sharing a key is ever materialised: a key
+shared by many vendors costs one row per vendor.
 """
 
 from __future__ import annotations
@@ -16,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from procura.functions.components import connected_components
+
 
 @F.pandas_udf(T.StringType())
 def fold_name(names: pd.Series) -> pd.Series:
@@ -37,23 +37,12 @@ def vendor_links(lfa1: DataFrame, min_phone_digits: int = 7) -> DataFrame:
     return names.unionByName(phones).distinct()
 
 
-def connected_labels(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(links: DataFrame) -> DataFrame:
     """(lifnr, label): the smallest lifnr reachable through shared keys."""
-    links = links.persist()
-    labels = links.select("lifnr").distinct().withColumn("label", F.col("lifnr")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = links.join(labels, "lifnr").groupBy("key").agg(F.min("label").alias("label"))
-        new = (links.join(key_label, "key").groupBy("lifnr").agg(F.min("label").alias("label"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "lifnr")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"vendor clusters did not converge in {max_rounds} rounds")
-    links.unpersist()
-    return labels
+    # Vendor nodes sort before key nodes, so that a component is named after a vendor.
+    edges = links.select(F.concat(F.lit("0"), "lifnr").alias("a"), F.concat(F.lit("1"), "key").alias("b"))
+    members = connected_components(edges).filter(F.col("node").startswith("0"))
+    return members.select(F.substring("node", 2, 1000).alias("lifnr"), F.substring("component", 2, 1000).alias("label"))
 
 
 def vendor_identity_clusters(lfa1: DataFrame, min_phone_digits: int = 7) -> DataFrame:

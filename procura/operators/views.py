@@ -164,7 +164,8 @@ def spend_analysis(view: DataFrame, approximate: bool = False, lg_config_k: int
     """
     if approximate:
         def distinct(c: str) -> F.Column:
-            return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)), F.lit(0)).cast("bigint")
+            estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)), F.lit(0))
+            return F.least(estimate, F.count(c)).cast("bigint")
     else:
         def distinct(c: str) -> F.Column:
             return F.count_distinct(c)

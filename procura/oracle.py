@@ -59,17 +59,9 @@ def oracle_queries() -> dict[str, str]:
         "top_vendor_spend": r.TOP_VENDOR_SPEND_SQL,
         "cycle_times": r.CYCLE_TIMES_SQL,
         "vendor_on_time": r.VENDOR_ON_TIME_SQL,
-        "open_po_aging": r.OPEN_PO_AGING_SQL,
-        "blocked_invoices": r.BLOCKED_INVOICES_SQL,
         "monthly_spend": r.MONTHLY_SPEND_SQL,
-        "clearing_backlog": r.CLEARING_BACKLOG_SQL,
         "first_receipt": r.FIRST_RECEIPT_SQL,
         "first_invoice": r.FIRST_INVOICE_SQL,
-        "purchase_fact_view": r.PURCHASE_FACT_VIEW_SQL,
-        "relational_reporting_run": r.PURCHASE_FACT_VIEW_SQL,
-        "vendor_kpis": r.VENDOR_KPIS_SQL,
-        "monthly_kpis": r.MONTHLY_KPIS_SQL,
-        "spend_analysis": r.SPEND_ANALYSIS_SQL,
         "three_way_match": r.THREE_WAY_MATCH_SQL,
         "grir_balance": r.GRIR_BALANCE_SQL,
         "duplicate_invoice_headers": r.DUPLICATE_INVOICE_HEADERS_SQL,

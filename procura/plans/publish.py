@@ -2,8 +2,8 @@
 
 A run writes every table of a layer into its own folder
 ``<root>/runs/<run_id>/<table>`` and, only when all of them are written,
-writes one commit record under ``<root>/_commits/<layer>/<run_id>``.  Readers take the newest
-committed run.  A run that stops midway leaves an uncommitted folder that no
+writes one commit record under ``<root>/_commits``.  A record can cover several layers, which
+then change together.  Readers take the newest committed run.  A run that stops midway leaves an uncommitted folder that no
 reader sees, and a rerun replaces the visible outputs without deleting
 anything an earlier run wrote.
 """
@@ -11,6 +11,7 @@ anything an earlier run wrote.
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 from procura.session import new_run_id
 from procura.sources.extracts import typed_field
+from procura.sources.storage import path_exists
 
 COMMIT_SCHEMA = "run_id string, layer string, tables array<string>, committed_at timestamp"
 
@@ -31,36 +33,44 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         writer.parquet(path)
 
 
-def publish(spark: SparkSession, root: str, layer: str, tables: dict[str, DataFrame],
-            fmt: str = "parquet", run_id: str | None = None) -> str:
-    """Write ``tables`` as one committed run of ``layer``; returns the run id."""
-    run_id = run_id or new_run_id()
-    # The tables of a layer are independent: submit their write jobs
-    # concurrently so that small outputs do not leave executors idle.
+def write_tables(root: str, run_id: str, tables: dict[str, DataFrame], fmt: str = "parquet") -> None:
+    """Write ``tables`` into the folder of one run, which readers see once ``commit`` names it."""
+    # The tables are independent: submit their write jobs concurrently so
+    # that small outputs do not leave executors idle.
     with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
         done = [pool.submit(write_table, df, os.path.join(root, "runs", run_id, name), fmt)
                 for name, df in tables.items()]
         for d in done:
             d.result()
+
+
+def commit(spark: SparkSession, root: str, run_id: str, layers: dict[str, list[str]]) -> None:
+    """Make the written tables of all ``layers`` visible at once, by one record."""
     # Each commit record is its own small dataset, so publishers running
     # at the same time never share an output folder.
-    record = spark.createDataFrame([(run_id, layer, list(tables), None)], COMMIT_SCHEMA)
+    record = spark.createDataFrame([(run_id, layer, names, None) for layer, names in layers.items()], COMMIT_SCHEMA)
     record.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("errorifexists").json(
-        os.path.join(_commit_dir(root, layer), run_id))
-    return run_id
+        os.path.join(root, "_commits", uuid.uuid4().hex))
 
 
-def _commit_dir(root: str, layer: str) -> str:
-    return os.path.join(root, "_commits", layer.replace(":", "__"))
+def publish(spark: SparkSession, root: str, layer: str, tables: dict[str, DataFrame],
+            fmt: str = "parquet", run_id: str | None = None) -> str:
+    """Write ``tables`` as one committed run of ``layer``; returns the run id."""
+    run_id = run_id or new_run_id()
+    write_tables(root, run_id, tables, fmt)
+    commit(spark, root, run_id, {layer: list(tables)})
+    return run_id
 
 
 def committed_runs(spark: SparkSession, root: str, layer: str) -> DataFrame:
-    """Commit records of ``layer``; unfinished writes (hidden ``_temporary`` folders) are not read."""
-    try:
-        commits = (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True)
-                   .json(_commit_dir(root, layer)))
-    except Exception:
+    """Commit records of ``layer``; unfinished writes (hidden ``_temporary`` folders) are not read.
+
+    No record folder means that nothing was committed; any other failure to list it is an error.
+    """
+    records = os.path.join(root, "_commits")
+    if not path_exists(spark, records):
         return spark.createDataFrame([], COMMIT_SCHEMA)
+    commits = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).json(records)
     return commits.filter(F.col("layer") == layer)
 
 

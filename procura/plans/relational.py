@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from procura.operators import quality, reports, views
-from procura.plans.publish import publish, read_published
+from procura.plans.publish import commit, publish, read_published, write_tables
+from procura.session import new_run_id
 from procura.sources.schemas import TABLES, table_schema
 from procura.sources.tables import conform_table, table_path
 
@@ -50,7 +51,8 @@ def relational_reporting_run(spark: SparkSession, tables_dir: str, out_root: str
     t = load_conformed(spark, tables_dir)
     fact_view = views.purchase_fact_view(t["ekko"], t["ekpo"], t["lfa1"], t["mara"], t["eban"], t["mseg"],
                                          t["rbkp"], t["rseg"])
-    run = publish(spark, out_root, "fact_view", {"purchase_fact_view": fact_view})
+    run = new_run_id()
+    write_tables(out_root, run, {"purchase_fact_view": fact_view})
     stored = spark.read.parquet(f"{out_root}/runs/{run}/purchase_fact_view")
     outputs = {
         "vendor_kpis": views.vendor_kpis(stored),
@@ -65,5 +67,6 @@ def relational_reporting_run(spark: SparkSession, tables_dir: str, out_root: str
         "clearing_backlog": reports.clearing_backlog(t["mseg"], t["ekko"], t["lfa1"], t["rseg"], t["rbkp"],
                                                      as_of=as_of),
     }
-    publish(spark, out_root, "reports", outputs, run_id=run)
+    write_tables(out_root, run, outputs)
+    commit(spark, out_root, run, {"fact_view": ["purchase_fact_view"], "reports": list(outputs)})
     return stored

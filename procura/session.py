@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -57,6 +57,17 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_dir(spark), "procura", *parts)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, for results that several steps read.
+
+    Unlike a cached table it holds no memory, survives lost executors, and is never mistaken for the
+    result of a later call on changed inputs.
+    """
+    path = shared_dir(df.sparkSession, "steps", new_run_id())
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_run_id() -> str:
     """A sortable, unique identifier for one run of a job."""
     import time

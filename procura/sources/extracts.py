@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procura.sources.schemas import EXTRACTS, extract_text_schema
+from procura.sources.storage import path_exists
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
@@ -80,13 +81,6 @@ def extract_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def extract_exists(path: str) -> bool:
-    """Whether a local or mounted extract path exists (remote URIs are assumed present)."""
-    if "://" in path and not path.startswith("file://"):
-        return True
-    return os.path.exists(path.removeprefix("file://"))
-
-
 def load_staging(spark: SparkSession, data_dir: str, required: tuple[str, ...] = ("po_extract",)
                  ) -> dict[str, DataFrame | None]:
     """Stage every extract present under ``data_dir``.
@@ -97,7 +91,7 @@ def load_staging(spark: SparkSession, data_dir: str, required: tuple[str, ...] =
     staged: dict[str, DataFrame | None] = {}
     for name in EXTRACTS:
         path = extract_path(data_dir, name)
-        if extract_exists(path):
+        if path_exists(spark, path):
             staged[name] = stage_extract(spark, path, name)
         elif name in required:
             raise FileNotFoundError(f"required extract {name} not found at {path}")

@@ -42,7 +42,8 @@ def _tables(spark, n=400, seed=3):
 
 def test_late_delivery_model_learns_vendor_lateness_on_held_out_items(spark):
     t = _tables(spark)
-    features = models.item_delivery_features(t["ekko"], t["ekpo"], t["mseg"], t["lfa1"], t["mara"])
+    features = models.with_usual_dates(
+        models.item_delivery_features(t["ekko"], t["ekpo"], t["mseg"], t["lfa1"], t["mara"]))
     train, test = models.late_delivery_training(features).randomSplit([0.7, 0.3], seed=11)
     model = models._classifier(models.LATE_CATEGORICAL, models.LATE_NUMERIC).fit(train)
     scored = model.transform(test).select("label", models._probability().alias("p")).collect()
@@ -86,3 +87,50 @@ def test_receipt_anomaly_scores_single_out_the_odd_receipt(spark):
                                                "ebeln string, ebelp string, eindt date"), "ekpo")
     out = models.receipt_anomaly_scores(mseg, ekpo).collect()
     assert out[0]["mblnr"] == "GX" and out[0]["anomaly_score"] > out[1]["anomaly_score"]
+
+
+def test_forecast_covers_groups_that_stopped_buying(spark):
+    ekko = conform_table(spark.createDataFrame(
+        [("1", "V", dt.date(2024, 1, 5), ""), ("2", "V", dt.date(2024, 4, 5), "")],
+        "ebeln string, lifnr string, bedat date, loekz string"), "ekko")
+    ekpo = conform_table(spark.createDataFrame(
+        [("1", "00010", "OLD", Decimal(300), ""), ("2", "00010", "NEW", Decimal(50), "")],
+        "ebeln string, ebelp string, matkl string, netwr decimal(13,2), loekz string"), "ekpo")
+    out = {r["matkl"]: (r["year_month"], round(r["forecast_spend"], 6)) for r in
+           models.monthly_spend_forecast(ekko, ekpo, horizon=1).collect()}
+    # 300, 0, 0, 0 has the line 210 - 90 m, which is below zero in month 4.
+    assert out == {"OLD": ("2024-05", 0.0), "NEW": ("2024-05", 50.0)}
+
+
+def test_every_receipt_is_scored_against_the_closest_history(spark):
+    row = lambda n, vendor, material, qty: (f"G{n}", 2024, "0001", "101", "E", "00010", vendor, material, Decimal(qty),
+                                            Decimal(qty) * 10, dt.date(2024, 1, 10))
+    rows = [row(i, "V", "M", 10 + i % 2) for i in range(10)] + [row(50, "NEW", "M", 90), row(51, None, None, 500)]
+    mseg = conform_table(spark.createDataFrame(rows, "mblnr string, mjahr smallint, zeile string, bwart string, ebeln string, "
+                                               "ebelp string, lifnr string, matnr string, menge decimal(13,3), "
+                                               "dmbtr decimal(13,2), budat date"), "mseg")
+    ekpo = conform_table(spark.createDataFrame([("E", "00010", dt.date(2024, 1, 12))],
+                                               "ebeln string, ebelp string, eindt date"), "ekpo")
+    out = models.receipt_anomaly_scores(mseg, ekpo).collect()
+    assert len(out) == 12 and {out[0]["mblnr"], out[1]["mblnr"]} == {"G50", "G51"} and out[1]["anomaly_score"] > 3
+
+
+def test_block_model_learns_price_deviations_without_later_receipts(spark):
+    headers, lines = [], []
+    for i in range(300):
+        blocked = i % 4 == 0
+        headers.append((f"{i}", 2024, "V", dt.date(2024, 1, 5), dt.date(2024, 1, 6), Decimal(150 if blocked else 100), "B" if blocked else "A"))
+        lines.append((f"{i}", 2024, "001", f"E{i}", "00010", Decimal(10), Decimal(150 if blocked else 100)))
+    rbkp = conform_table(spark.createDataFrame(headers, "belnr string, gjahr smallint, lifnr string, bldat date, budat date, "
+                                               "dmbtr decimal(13,2), rbstat string"), "rbkp")
+    rseg = conform_table(spark.createDataFrame(lines, "belnr string, gjahr smallint, buzei string, ebeln string, ebelp string, "
+                                               "menge decimal(13,3), dmbtr decimal(13,2)"), "rseg")
+    ekpo = conform_table(spark.createDataFrame([(f"E{i}", "00010", Decimal(10)) for i in range(300)],
+                                               "ebeln string, ebelp string, netpr decimal(11,2)"), "ekpo")
+    receipts = lambda day: conform_table(spark.createDataFrame(
+        [(f"{i}", 2024, "0001", "101", f"E{i}", "00010", Decimal(10), day) for i in range(300)],
+        "mblnr string, mjahr smallint, zeile string, bwart string, ebeln string, ebelp string, menge decimal(13,3), budat date"), "mseg")
+    out = models.invoice_block_model(rbkp, rseg, ekpo, receipts(dt.date(2024, 1, 4))).collect()
+    assert len(out) == 300 and {r["rbstat"] for r in out[:75]} == {"B"}
+    late = models.invoice_features(rbkp, rseg, ekpo, receipts(dt.date(2024, 2, 1)))
+    assert late.filter("received_qty is not null").count() == 0

@@ -180,3 +180,24 @@ def test_duplicate_headers_split_a_hot_group_exactly(spark):
             if 0 <= gap <= 30:
                 want[(cur[1], cur[2])] = (prev[1], prev[2], gap)
     assert got == want
+
+
+def test_a_long_chain_of_vendors_is_one_cluster(spark):
+    rows = [(f"{i:04d}", f"company {i // 2}", f"555000{(i + 1) // 2:04d}") for i in range(300)]
+    out = vendors.vendor_identity_clusters(spark.createDataFrame(rows, "lifnr string, name1 string, telf1 string")).collect()
+    assert len(out) == 300 and {r["cluster_id"] for r in out} == {"0000"}
+
+
+def test_predecessors_do_not_depend_on_the_number_of_partitions(spark):
+    from procura.operators.matching import previous_in_order
+
+    rnd = random.Random(8)
+    rows = spark.createDataFrame([(rnd.choice("aab"), rnd.randrange(20), i) for i in range(400)], "g string, day int, n int")
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("3", "150"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(sorted((r.g, r.day, r.n, r._prev) for r in previous_in_order(rows, ["g"], ["day", "n"]).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and sum(r[3] is None for r in found[0]) == 2

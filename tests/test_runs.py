@@ -3,9 +3,11 @@
 import os
 import tempfile
 
+import pytest
+
 from procura import jobs
 from procura.plans import flat, relational
-from procura.plans.publish import read_published
+from procura.plans.publish import latest_run, read_published
 from procura.testing import diff, rows_of_spark
 
 
@@ -68,3 +70,29 @@ def test_concurrent_publishers_to_one_folder_all_commit(spark):
     for layer, run in zip(layers, runs):
         assert latest_run(spark, root, layer) == (run, ["t"])
         assert read_published(spark, root, layer, "t", "n bigint").count() == 100
+
+
+def test_a_stopped_run_changes_nothing_for_readers(spark, data_root, monkeypatch):
+    src, root = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="run-")
+    flat.flat_etl_run(spark, src, root)
+    latest = {layer: latest_run(spark, root, layer) for layer in ("cleansed", "fact", "analytics", "run_record")}
+    assert len({run for run, _ in latest.values()}) == 1
+    write = flat.write_tables
+
+    def stop_at_marts(out_root, run, tables, fmt="parquet"):
+        if "vendor_scorecard" in tables:
+            raise OSError("storage is full")
+        write(out_root, run, tables, fmt)
+
+    monkeypatch.setattr(flat, "write_tables", stop_at_marts)
+    with pytest.raises(OSError):
+        flat.flat_etl_run(spark, src, root)
+    assert latest == {layer: latest_run(spark, root, layer) for layer in latest}
+
+
+def test_a_failed_listing_of_commits_is_an_error(spark, tmp_path):
+    (tmp_path / "_commits").mkdir()
+    (tmp_path / "_commits" / "record.json.gz").write_bytes(b"not gzip: made up to fail")
+    with pytest.raises(Exception):
+        latest_run(spark, str(tmp_path), "fact")
+    assert latest_run(spark, str(tmp_path / "new"), "fact") is None

@@ -9,6 +9,7 @@ import tempfile
 
 import pytest
 
+from procura import jobs
 from procura.operators import cleanse, fact, matching
 from procura.sources.extracts import stage
 from procura.sources.schemas import EXTRACTS, extract_text_schema
@@ -105,3 +106,9 @@ def test_extract_ingest_keeps_every_record_once_across_restarts(spark, landing):
         _land(spark, source, "po_extract", rows[2 * i:2 * i + 2], i)
         staged = aggregates.stream_extract_ingest(spark, source, out, names=("po_extract",))["po_extract"]
     assert sorted(r["rec_no"] for r in staged.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_streams_read_a_folder_given_as_uri(spark, data_root):
+    folder = os.path.join(os.path.abspath(data_root), "sf0.001")
+    plain, uri = jobs.stream_invoice_block_monitor(spark, folder), jobs.stream_invoice_block_monitor(spark, "file://" + folder)
+    assert _sorted(plain) == _sorted(uri) and plain.count() > 0
