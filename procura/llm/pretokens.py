@@ -117,9 +117,9 @@ class WordTable:
 
 
 class Encoder(WordTable):
-    """The tokenizer's ids of each part, as ``value`` makes them of an array of ids."""
+    """The ids of each part, or what ``value`` makes of them; they come as unsigned 32-bit little-endian numbers."""
 
-    def __init__(self, definition: str, value: Callable[[np.ndarray], Any], frequent: dict[str, Any] | None = None,
+    def __init__(self, definition: str, value: Callable[[bytes], Any] = bytes, frequent: dict[str, Any] | None = None,
                  limit: int = 400_000):
         super().__init__(frequent, limit)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -138,11 +138,12 @@ class Encoder(WordTable):
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def values(self, keys: set[str]) -> Iterator[tuple[str, Any]]:
-        plain = [k for k in keys if k and k[0] not in " \n" and len(k.split()) == 1 and k.strip() == k]
+        plain = [k for k in keys if k[:1] not in ("", " ", "\n") and k.split() == [k]]
         # Plain words are encoded as one text; the ids that open with a blank tell where each begins.
         for at in range(0, len(plain), 1000):
             words = plain[at:at + 1000]
             ids, = self._ids([" " + " ".join(words)])
-            yield from zip(words, map(self.value, np.split(ids, np.flatnonzero(self.blank[ids])[1:])))
+            data, starts = ids.tobytes(), (4 * np.flatnonzero(self.blank[ids])).tolist()
+            yield from zip(words, map(self.value, map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)]))))
         rest = list(keys.difference(plain))
-        yield from zip(rest, map(self.value, self._ids([part_of(k) for k in rest])))
+        yield from zip(rest, (self.value(ids.tobytes()) for ids in self._ids([part_of(k) for k in rest])))

@@ -46,6 +46,10 @@ def frequent_keys(documents: DataFrame, size: int = 50_000, per_task: int = 20_0
     return [r.key for r in best.collect()]
 
 
+def n_ids(ids: bytes) -> int:
+    return len(ids) // 4
+
+
 def _whole_text_counter(path: str) -> Callable[[Iterable[str | None]], Iterator[int]]:
     """Counts by the library alone, for tokenizers whose words do not encode independently."""
     if path.endswith(".model"):
@@ -71,7 +75,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, column: str = "n_tok
     by_word = definition is not None and splits_at_spaces(definition)
     lengths = {}
     if by_word:
-        first = Encoder(definition, len)
+        first = Encoder(definition, n_ids)
         keys = frequent_keys(documents)
         table = first.learn(keys)
         lengths = {k: table[k] for k in keys}
@@ -80,7 +84,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, column: str = "n_tok
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         if by_word:
-            encoder = Encoder(definition, len, shared.value)
+            encoder = Encoder(definition, n_ids, shared.value)
             count = lambda texts: encoder.encode(texts, sum)
         else:
             count = _whole_text_counter(tokenizer_path)

@@ -41,6 +41,10 @@ SHARD_SQL = ("part int, shard int, n_tokens long, doc_ids array<long>, ends arra
              "rules binary, lengths binary, symbols binary, width int")
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).view(np.int64)
+
+
 def compress(ids: np.ndarray, base: int, rounds: int = 4, per_round: int = 1000, min_count: int = 8,
              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rules (pairs), their expansion lengths and the remaining symbols; ``base`` exceeds every id.
@@ -59,8 +63,10 @@ def compress(ids: np.ndarray, base: int, rounds: int = 4, per_round: int = 1000,
         if not len(often):
             break
         best = np.sort(ordered[first[often[np.argsort(-counts[often], kind="stable")[:per_round]]]])
-        rule = np.searchsorted(best, pairs)
-        at = np.flatnonzero(best[np.minimum(rule, len(best) - 1)] == pairs)
+        slots = np.zeros(1 << 16, dtype=np.int64)  # of pairs that share a slot, all but one wait for the next round
+        slots[_slot(best)] = np.arange(len(best))
+        rule = slots[_slot(pairs)]
+        at = np.flatnonzero(best[rule] == pairs)
         fresh = np.r_[True, np.diff(at) != 1]
         run = np.arange(len(at)) - np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
         at = at[run % 2 == 0]
@@ -121,7 +127,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition, np.ndarray.tobytes)
+        encoder = Encoder(definition)
         base = max(len(encoder.blank), end_id + 1)
         part, made = TaskContext.get().partitionId(), 0
         docs: list[int | None] = []
