@@ -25,9 +25,9 @@ from sentencepiece import SentencePieceProcessor
 
 from procura.llm.pretokens import WordTable
 
-#: Stands for a blank in pieces.
+#: Stands for a blank in the model's pieces, and means one in texts.
 MARK = "▁"
-PART = re.compile(f"{MARK}+[^{MARK}]*")
+PART = re.compile(" +[^ ]*")
 
 
 class Vocabulary:
@@ -40,12 +40,12 @@ class Vocabulary:
         self.bytes = {int(self.pieces[i][1:-1], 16): i for i in every if library.is_byte(i)}
         normal = [i for i in every if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i)
                                            or library.is_unused(i))]
-        self.ids = {self.pieces[i]: i for i in normal}
-        self.scores = {self.pieces[i]: library.get_score(i) for i in normal}
+        self.ids = {self.pieces[i].replace(MARK, " "): i for i in normal}
+        self.scores = {self.pieces[i].replace(MARK, " "): library.get_score(i) for i in normal}
         self.unknown = library.unk_id()
         if library.normalize(" a  b ") != f"{MARK * 2}a{MARK * 2}b{MARK}":
             raise ValueError("the model must keep white space as it is and put a blank before the text")
-        if any(MARK in p.lstrip(MARK) for p in self.ids):
+        if any(" " in p.lstrip(" ") for p in self.ids):
             raise ValueError("the model must not have pieces across words")
 
     def merge(self, text: str) -> list[str]:
@@ -82,14 +82,17 @@ class PieceTable(WordTable):
 
     def keys(self, text: str) -> list[str]:
         """Words without the blank before them; those after several blanks keep them all."""
-        text = text.replace(" ", MARK)
-        if MARK * 2 not in text:
-            return text.split(MARK)[1:]
-        return [p if p[:2] == MARK * 2 else p[1:] for p in PART.findall(text)]
+        text = text.replace(MARK, " ")
+        if "  " not in text:
+            return text.split(" ")[1:]
+        return [p if p[:2] == "  " else p[1:] for p in PART.findall(text)]
 
     def slices(self, text: str | None, size: int = 1 << 20) -> Iterator[str]:
         return super().slices(" " + text if text else text, size)
 
+    def groups(self, texts: Iterable[str | None], size: int = 3 << 20) -> Iterator[list[list[str]]]:
+        return super().groups(texts, size)  # larger, since every batch is searched for the whole vocabulary
+
     def occurrences(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and piece of every occurrence of a piece, by end."""
         padded = np.frombuffer(text + bytes(self.width), np.uint8)
@@ -108,7 +111,7 @@ class PieceTable(WordTable):
 
     def values(self, keys: set[str]) -> Iterator[tuple[str, bytes]]:
         ordered = list(keys)
-        words = [k if k[:2] == MARK * 2 else MARK + k for k in ordered]
+        words = [k if k[:2] == "  " else " " + k for k in ordered]
         coded = [w.encode("utf-8", "surrogatepass") for w in words]
         text = b"\0".join(coded)
         ends = np.cumsum([len(c) + 1 for c in coded]) - 1
@@ -184,7 +187,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "ids", column:
         vocabulary = Vocabulary(model)
         spelled = [b""] * len(vocabulary.pieces)
         for piece, i in vocabulary.ids.items():
-            spelled[i] = piece.replace(MARK, " ").encode()
+            spelled[i] = piece.encode()
         for value, i in vocabulary.bytes.items():
             spelled[i] = bytes([value])
         for batch in batches:
