@@ -1,9 +1,10 @@
 """Run one job from the command line and write or show its result.
 
-    python -m procura JOB DATA_DIR [--out PATH] [--format parquet|csv] [--local N] [--show N]
+    python -m procura JOB DATA_DIR [--out PATH] [--format parquet|csv] [--local N] [--show N] [--as-of DATE]
 
 ``JOB`` is any function of ``procura.jobs`` taking ``(spark, data_dir)``, such as
 ``purchase_fact`` or ``anomaly_report``.  Without ``--out`` the first rows are shown.
+Reports that age documents do so as of today, or of the date given with ``--as-of``.
 ``--local N`` starts a local session with N cores; otherwise the session comes from
 ``spark-submit`` and its configuration.
 """
@@ -11,6 +12,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
@@ -38,10 +40,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--local", type=int, metavar="N", help="run on a local session with N cores")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to show without --out")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), metavar="YYYY-MM-DD",
+                        help="date of reports that age documents (default: today)")
     args = parser.parse_args(argv)
 
     spark = local_session(cores=args.local) if args.local else SparkSession.builder.getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    job = getattr(jobs, args.job)
+    dated = {"as_of": args.as_of} if "as_of" in inspect.signature(job).parameters else {}
+    result = job(spark, args.data_dir, **dated)
     if args.out:
         writer = result.write.mode("errorifexists")
         (writer.option("header", True).csv(args.out) if args.format == "csv" else writer.parquet(args.out))
