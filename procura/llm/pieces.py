@@ -94,7 +94,7 @@ class PieceTable(WordTable):
         return super().groups(texts, size)  # larger, since every batch is searched for the whole vocabulary
 
     def occurrences(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and piece of every occurrence of a piece, by end."""
+        """Start, end and piece of every occurrence of a piece, by end and with the longest first, which fits most often."""
         padded = np.frombuffer(text + bytes(self.width), np.uint8)
         starts = np.flatnonzero((padded[:len(text)] & 0xC0) != 0x80)  # whole characters only
         windows = np.lib.stride_tricks.sliding_window_view(padded, self.width)[starts]
@@ -106,7 +106,7 @@ class PieceTable(WordTable):
         at = np.arange(len(piece)) - np.repeat(np.cumsum(last - first) - (last - first), last - first) + first[piece]
         start = starts[order[at]]
         end = start + self.sizes[piece]
-        by_end = np.argsort(end, kind="stable")
+        by_end = np.argsort(end * (self.width + 1) - self.sizes[piece])
         return start[by_end], end[by_end], piece[by_end]
 
     def values(self, keys: set[str]) -> Iterator[tuple[str, bytes]]:
@@ -149,6 +149,12 @@ class PieceTable(WordTable):
         return np.array(path, dtype="<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def worker_table(model: bytes) -> PieceTable:
+    """The table that all tasks of a Python worker share, so that each word is encoded once there."""
+    return PieceTable(model)
+
+
 def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, name])
 
@@ -163,7 +169,7 @@ def encode_pieces(documents: DataFrame, model_path: str, column: str = "ids") ->
     at = documents.columns.index("text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(model)
+        table = worker_table(model)
         for batch in batches:
             coded = list(table.encode(batch.column(at).to_pylist(), b"".join))
             ends = np.cumsum([0, *(len(c) // 4 for c in coded)], dtype=np.int32)

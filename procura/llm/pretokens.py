@@ -14,6 +14,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 from typing import Any
 
@@ -147,3 +148,9 @@ class Encoder(WordTable):
             yield from zip(words, map(self.value, map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)]))))
         rest = list(keys.difference(plain))
         yield from zip(rest, (self.value(ids.tobytes()) for ids in self._ids([part_of(k) for k in rest])))
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> Encoder:
+    """The encoder to ids that all tasks of a Python worker share, so that each word is encoded once there."""
+    return Encoder(definition)

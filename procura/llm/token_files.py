@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from procura.llm.pretokens import Encoder, splits_at_spaces
+from procura.llm.pretokens import splits_at_spaces, worker_encoder
 
 SHARD = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64()),
                    ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("base", pa.int64()),
@@ -127,7 +127,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
+        encoder = worker_encoder(definition)
         base = max(len(encoder.blank), end_id + 1)
         part, made = TaskContext.get().partitionId(), 0
         docs: list[int | None] = []
