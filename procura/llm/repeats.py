@@ -14,6 +14,8 @@ Sorting all suffixes would multiply the corpus; sorting a sample chosen by conte
 
 Copies within a task's batch are collapsed before anything is sent.  An anchor around which
 very many contexts meet (a boilerplate line) is resolved window by window, so that its work spreads over all tasks.
+
+A document is known by its id and a hash of its text (``doc`` and ``body``), as ids may be missing or shared.
 """
 
 from __future__ import annotations
@@ -41,9 +43,9 @@ WORDS = [*range(0, GRAM - 8, 8), GRAM - 8]
 MIX = [np.uint64(0x9E3779B97F4A7C15 * (2 * i + 1) % 2**64 | 1) for i in range(len(WORDS) + 3)]
 PLACE = np.uint64(2**30 - 1)
 
-CONTEXTS = "gram long, context long, doc long, first long, last long, anchor long, settled boolean"
-RUNS = ("part int, shared binary, sizes binary, tails binary, before binary, heads binary, docs binary, places binary")
-SPANS = "doc long, begin long, stop long"
+CONTEXTS = "gram long, context long, doc long, body long, first long, last long, anchor long, settled boolean"
+RUNS = ("part int, shared binary, sizes binary, tails binary, before binary, heads binary, docs binary, bodies binary, places binary")
+SPANS = "doc long, body long, begin long, stop long"
 
 
 def _scramble(x: np.ndarray) -> np.ndarray:
@@ -79,33 +81,35 @@ def contexts(text: bytes) -> tuple[np.ndarray, ...] | None:
 
 
 def corpus_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The contexts of (doc, text) rows; those that repeat an earlier one of the batch come as settled stretches."""
+    """The contexts of (doc, body, text) rows; those that repeat an earlier one of the batch come as settled stretches."""
     for batch in batches:
         found, docs = [], []
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for doc, body, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
             data = text.as_buffer().to_pybytes() if text.is_valid else b""
             for at in range(0, max(1, len(data) - WINDOW + 1), 1 << 24):  # texts beyond 16 MB by pieces
                 rows = contexts(data[at:at + (1 << 24) + WINDOW - 1])
                 if rows:
                     found.append((*rows[:2], *(r + at for r in rows[2:])))
-                    docs.append(np.full(len(rows[0]), doc))
+                    docs.append(np.full((len(rows[0]), 2), (doc, body)))
         if not found:
             continue
         gram, context, first, last, anchor = map(np.concatenate, zip(*found))
-        doc = np.concatenate(docs)
-        order = np.lexsort((first, doc, context, gram))
+        doc, body = np.concatenate(docs).T
+        order = np.lexsort((first, body, doc, context, gram))
         g, c = gram[order], context[order]
         settled = np.zeros(len(g), dtype=bool)
         settled[order[1:]] = (g[1:] == g[:-1]) & (c[1:] == c[:-1])
         # Neighbouring settled contexts of a document become one stretch.
-        goes_on = np.r_[False, settled[1:] & settled[:-1] & (doc[1:] == doc[:-1]) & (first[1:] == last[:-1] + 1)]
+        goes_on = np.r_[False, settled[1:] & settled[:-1] & (doc[1:] == doc[:-1]) & (body[1:] == body[:-1])
+                        & (first[1:] == last[:-1] + 1)]
         start = np.flatnonzero(~goes_on)
         last = last[np.append(start[1:], len(last)) - 1]
-        gram, context, doc, first, anchor, settled = (x[start] for x in (gram, context, doc, first, anchor, settled))
+        gram, context, doc, body, first, anchor, settled = (
+            x[start] for x in (gram, context, doc, body, first, anchor, settled))
         gram = np.where(settled, _scramble(context + first.astype(np.uint64)), gram)  # settled ones need not meet
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (gram.view(np.int64), context.view(np.int64), doc, first, last, anchor, settled)],
-            ["gram", "context", "doc", "first", "last", "anchor", "settled"])
+            [pa.array(x) for x in (gram.view(np.int64), context.view(np.int64), doc, body, first, last, anchor, settled)],
+            ["gram", "context", "doc", "body", "first", "last", "anchor", "settled"])
 
 
 def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -156,29 +160,29 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes, tuple]]]) -> Iterator[tuple
             node //= 2
 
 
-def _pack(part: int, run: list[tuple[bytes, bytes, int, int]]) -> dict:
-    """A sorted run as one row: (suffix, text before it, document, place of that text) each."""
+def _pack(part: int, run: list[tuple[bytes, bytes, int, int, int]]) -> dict:
+    """A sorted run as one row: (suffix, text before it, doc, body, place of that text) each."""
     shared = [0, *(shared_prefix(a[0], b[0]) for a, b in zip(run, run[1:]))]
     tails = [r[0][s:] for r, s in zip(run, shared)]
     numbers = lambda values, kind: np.array(values, dtype=kind).tobytes()
     return {"part": part, "shared": numbers(shared, "<u2"), "sizes": numbers([len(t) for t in tails], "<u2"),
             "tails": b"".join(tails), "before": numbers([len(r[1]) for r in run], "<u2"),
             "heads": b"".join(r[1] for r in run), "docs": numbers([r[2] for r in run], "<i8"),
-            "places": numbers([r[3] for r in run], "<i8")}
+            "bodies": numbers([r[3] for r in run], "<i8"), "places": numbers([r[4] for r in run], "<i8")}
 
 
 def _unpack(row: dict) -> Iterator[tuple[int, bytes, tuple]]:
     numbers = lambda name, kind: np.frombuffer(row[name], kind).tolist()
     suffix, tail, head = b"", 0, 0
-    for shared, size, before, doc, place in zip(numbers("shared", "<u2"), numbers("sizes", "<u2"), numbers("before", "<u2"),
-                                                numbers("docs", "<i8"), numbers("places", "<i8")):
+    for shared, size, before, *place in zip(numbers("shared", "<u2"), numbers("sizes", "<u2"), numbers("before", "<u2"),
+                                            numbers("docs", "<i8"), numbers("bodies", "<i8"), numbers("places", "<i8")):
         suffix = suffix[:shared] + row["tails"][tail:tail + size]
-        yield shared, suffix, (row["heads"][head:head + before], doc, place)
+        yield shared, suffix, (row["heads"][head:head + before], *place)
         tail, head = tail + size, head + before
 
 
 def suffix_runs(parts: int):
-    """Sorted runs of the suffixes at the open anchors of (text, open) rows, one for each part that they go to."""
+    """Sorted runs of the suffixes at the open anchors of (doc, body, text, open) rows, one for each part that they go to."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("part", pa.int32()), *((n.split()[0], pa.binary()) for n in RUNS.split(", ")[1:])])
@@ -189,16 +193,16 @@ def suffix_runs(parts: int):
             return pa.RecordBatch.from_pylist([_pack(p, sorted(r)) for p, r in held.items()], schema)
 
         for batch in batches:
-            for doc, text, open_ in zip(*(c for c in batch.columns)):
+            for doc, body, text, open_ in zip(*batch.columns):
                 if not open_.is_valid or not text.is_valid:
                     continue
-                doc, data = doc.as_py(), text.as_buffer().to_pybytes()
+                doc, body, data = doc.as_py(), body.as_py(), text.as_buffer().to_pybytes()
                 for c in open_.as_py():
                     first, last, anchor = c["first"], c["last"], c["anchor"]
                     if c["crowded"]:  # the windows themselves, each a suffix of its own
-                        items = [(b"\1" + data[p:p + WINDOW], b"", doc, p) for p in range(first, last + 1)]
+                        items = [(b"\1" + data[p:p + WINDOW], b"", doc, body, p) for p in range(first, last + 1)]
                     else:
-                        items = [(b"\0" + data[anchor:last + WINDOW], data[first:anchor], doc, first)]
+                        items = [(b"\0" + data[anchor:last + WINDOW], data[first:anchor], doc, body, first)]
                     for item in items:
                         key = item[0] if c["crowded"] else item[0][:GRAM + 1]
                         held.setdefault(xxh3_64_intdigest(key) % parts, []).append(item)
@@ -212,10 +216,10 @@ def suffix_runs(parts: int):
     return send
 
 
-def _repeated(members: list[tuple[bytes, tuple]]) -> Iterator[tuple[int, int, int]]:
-    """(doc, begin, stop) of the windows that an earlier one equals, among contexts around one anchor."""
+def _repeated(members: list[tuple[bytes, tuple]]) -> Iterator[tuple[int, int, int, int]]:
+    """(doc, body, begin, stop) of the windows that an earlier one equals, among contexts around one anchor."""
     seen: set[bytes] = set()
-    for doc, place, text in sorted((doc, place, before + suffix[1:]) for suffix, (before, doc, place) in members):
+    for doc, body, place, text in sorted((*place, before + suffix[1:]) for suffix, (before, *place) in members):
         again = []
         for at in range(len(text) - WINDOW + 1):
             window = text[at:at + WINDOW]
@@ -224,10 +228,10 @@ def _repeated(members: list[tuple[bytes, tuple]]) -> Iterator[tuple[int, int, in
             seen.add(window)
         for _, stretch in groupby(enumerate(again), lambda x: x[1] - x[0]):
             ats = [at for _, at in stretch]
-            yield doc, place + ats[0], place + ats[-1] + WINDOW
+            yield doc, body, place + ats[0], place + ats[-1] + WINDOW
 
 
-def merged_repeats(rows: Iterable[dict]) -> Iterator[tuple[int, int, int]]:
+def merged_repeats(rows: Iterable[dict]) -> Iterator[tuple[int, int, int, int]]:
     """The repeated windows among the runs of one part."""
     group: list[tuple[bytes, tuple]] = []
     earliest = None  # of equal crowded windows
@@ -237,7 +241,7 @@ def merged_repeats(rows: Iterable[dict]) -> Iterator[tuple[int, int, int]]:
             if earliest is not None and shared == len(suffix):
                 earliest, later = min(earliest, place), max(earliest, place)
                 if later != earliest:
-                    yield later[0], later[1], later[1] + WINDOW
+                    yield *later, later[-1] + WINDOW
             else:
                 earliest = place
             continue
@@ -256,27 +260,27 @@ def merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, runs in groupby(rows, lambda r: r["part"]):
         spans = list(merged_repeats(runs))
         if spans:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*spans)], ["doc", "begin", "stop"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*spans)], ["doc", "body", "begin", "stop"])
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """(doc, begin, stop): stretches of bytes of (doc, text) rows that repeat earlier text; they may overlap."""
+    """(doc, body, begin, stop): stretches of bytes of (doc, body, text) rows that repeat earlier text; they may overlap."""
     spark = documents.sparkSession
     by_gram = Window.partitionBy("gram")
-    ordered = by_gram.orderBy("context", "doc", "first")
+    ordered = by_gram.orderBy("context", "doc", "body", "first")
     met = documents.mapInArrow(corpus_contexts, CONTEXTS).select(
         "*", (F.lag("context").over(ordered) == F.col("context")).alias("again"),
         (F.min("context").over(by_gram) != F.max("context").over(by_gram)).alias("open"), F.count("*").over(by_gram).alias("around"))
     repeat = F.col("settled") | F.coalesce("again", F.lit(False))
     path = shared_dir(spark, "repeats", new_run_id())
     met.filter(repeat | F.col("open")).select(
-        "doc", "first", "last", "anchor", repeat.alias("repeat"), (F.col("around") > CROWD).alias("crowded")).write.parquet(path)
+        "doc", "body", "first", "last", "anchor", repeat.alias("repeat"), (F.col("around") > CROWD).alias("crowded")).write.parquet(path)
     met = spark.read.parquet(path)
-    settled = met.filter("repeat").select("doc", F.col("first").alias("begin"), (F.col("last") + WINDOW).alias("stop"))
-    open_ = met.filter("not repeat").groupBy("doc").agg(
+    settled = met.filter("repeat").select("doc", "body", F.col("first").alias("begin"), (F.col("last") + WINDOW).alias("stop"))
+    open_ = met.filter("not repeat").groupBy("doc", "body").agg(
         F.collect_list(F.struct("first", "last", "anchor", "crowded")).alias("open"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = documents.join(open_, "doc", "left").select("doc", "text", "open").mapInArrow(suffix_runs(parts), RUNS)
+    runs = documents.join(open_, ["doc", "body"], "left").select("doc", "body", "text", "open").mapInArrow(suffix_runs(parts), RUNS)
     return settled.unionByName(runs.repartition("part").sortWithinPartitions("part").mapInArrow(merge_parts, SPANS))
 
 
@@ -296,14 +300,16 @@ def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """Add kept_text, n_bytes, n_removed, n_spans and kept_sha256 to every row of ``documents``.
 
-    Texts count as UTF-8 bytes, a null text as empty.  Earlier means a smaller ``doc_id``, or the same one and an
-    earlier start; a null id is the largest.  Rows that share an id are one document: each is cut where
-    any of them repeats earlier text.  ``kept_text`` drops the remains of characters that were cut apart.
+    Texts count as UTF-8 bytes, a null text as empty.  Earlier means a smaller ``doc_id``, or the same text and an
+    earlier start; a null id is the largest.  Different texts that share an id, or have none, are documents of their
+    own, in the order of a hash.  ``kept_text`` drops the remains of characters that were cut apart.
     """
     names = [c for c in documents.columns if c not in ("kept_text", "n_bytes", "n_removed", "n_spans", "kept_sha256")]
     largest = F.lit(2**63 - 1)
-    keyed = documents.select(F.coalesce("doc_id", largest).alias("doc"), F.struct(*names).alias("row"), "text")
-    spans = repeated_spans(documents.select(F.coalesce("doc_id", largest).alias("doc"), "text")).groupBy("doc").agg(
+    # The hash skips a null id, and so tells it from the largest number.
+    key = [F.coalesce("doc_id", largest).alias("doc"), F.xxhash64("text", "doc_id").alias("body")]
+    keyed = documents.select(*key, F.struct(*names).alias("row"), "text")
+    spans = repeated_spans(documents.select(*key, "text")).groupBy("doc", "body").agg(
         F.collect_list(F.struct("begin", "stop")).alias("spans"))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -319,5 +325,5 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                                              ["row", "kept_text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     schema = f"row {keyed.schema['row'].dataType.simpleString()}, kept_text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return keyed.join(spans, "doc", "left").select("row", "text", "spans").mapInArrow(apply, schema).select(
+    return keyed.join(spans, ["doc", "body"], "left").select("row", "text", "spans").mapInArrow(apply, schema).select(
         "row.*", "kept_text", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -43,6 +43,17 @@ def test_equals_direct_scan(spark, monkeypatch, crowd):
     assert [got[i] for i in range(len(texts))] == scan(texts)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_texts_under_one_id_are_cut_apart(spark, doc_id, partitions):
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    known, own = text(150), [text(400) for _ in range(3)]
+    rows = [(1, known), (doc_id, known + own[0]), (doc_id, own[1]), (doc_id, own[2][:200] + known + own[2][200:])]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
+    assert sorted(r.kept_text for r in repeats.remove_repeats(df).collect()) == sorted([known, *own])
+
+
 def test_merge_keeps_order_and_shared_prefixes():
     rng = random.Random(1)
     runs = [sorted("".join(rng.choice("ab") for _ in range(rng.randint(1, 12))).encode() for _ in range(rng.randint(0, 40)))
