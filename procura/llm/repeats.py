@@ -16,6 +16,7 @@ Copies within a task's batch are collapsed before anything is sent.  An anchor a
 very many contexts meet (a boilerplate line) is resolved window by window, so that its work spreads over all tasks.
 
 A document is known by its id and a hash of its text (``doc`` and ``body``), as ids may be missing or shared.
+Rows that agree in both are one document, delivered more than once; it does not repeat itself.
 """
 
 from __future__ import annotations
@@ -83,8 +84,11 @@ def contexts(text: bytes) -> tuple[np.ndarray, ...] | None:
 def corpus_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The contexts of (doc, body, text) rows; those that repeat an earlier one of the batch come as settled stretches."""
     for batch in batches:
-        found, docs = [], []
+        found, docs, known = [], [], set()
         for doc, body, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            if (doc, body) in known:
+                continue
+            known.add((doc, body))
             data = text.as_buffer().to_pybytes() if text.is_valid else b""
             for at in range(0, max(1, len(data) - WINDOW + 1), 1 << 24):  # texts beyond 16 MB by pieces
                 rows = contexts(data[at:at + (1 << 24) + WINDOW - 1])
@@ -219,7 +223,7 @@ def suffix_runs(parts: int):
 def _repeated(members: list[tuple[bytes, tuple]]) -> Iterator[tuple[int, int, int, int]]:
     """(doc, body, begin, stop) of the windows that an earlier one equals, among contexts around one anchor."""
     seen: set[bytes] = set()
-    for doc, body, place, text in sorted((*place, before + suffix[1:]) for suffix, (before, *place) in members):
+    for doc, body, place, text in sorted({(*place, before + suffix[1:]) for suffix, (before, *place) in members}):
         again = []
         for at in range(len(text) - WINDOW + 1):
             window = text[at:at + WINDOW]
@@ -268,12 +272,14 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     by_gram = Window.partitionBy("gram")
     ordered = by_gram.orderBy("context", "doc", "body", "first")
+    place = F.struct("context", "doc", "body", "first")
     met = documents.mapInArrow(corpus_contexts, CONTEXTS).select(
-        "*", (F.lag("context").over(ordered) == F.col("context")).alias("again"),
+        "*", F.coalesce(F.lag(place).over(ordered) == place, F.lit(False)).alias("same"),  # from another row of the document
+        (F.lag("context").over(ordered) == F.col("context")).alias("again"),
         (F.min("context").over(by_gram) != F.max("context").over(by_gram)).alias("open"), F.count("*").over(by_gram).alias("around"))
     repeat = F.col("settled") | F.coalesce("again", F.lit(False))
     path = shared_dir(spark, "repeats", new_run_id())
-    met.filter(repeat | F.col("open")).select(
+    met.filter(F.col("settled") | ~F.col("same") & (repeat | F.col("open"))).select(
         "doc", "body", "first", "last", "anchor", repeat.alias("repeat"), (F.col("around") > CROWD).alias("crowded")).write.parquet(path)
     met = spark.read.parquet(path)
     settled = met.filter("repeat").select("doc", "body", F.col("first").alias("begin"), (F.col("last") + WINDOW).alias("stop"))
@@ -302,7 +308,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     Texts count as UTF-8 bytes, a null text as empty.  Earlier means a smaller ``doc_id``, or the same text and an
     earlier start; a null id is the largest.  Different texts that share an id, or have none, are documents of their
-    own, in the order of a hash.  ``kept_text`` drops the remains of characters that were cut apart.
+    own, in the order of a hash; rows that agree in id and text are one document and are cut alike.  ``kept_text`` drops the remains of characters that were cut apart.
     """
     names = [c for c in documents.columns if c not in ("kept_text", "n_bytes", "n_removed", "n_spans", "kept_sha256")]
     largest = F.lit(2**63 - 1)

@@ -54,6 +54,18 @@ def test_texts_under_one_id_are_cut_apart(spark, doc_id, partitions):
     assert sorted(r.kept_text for r in repeats.remove_repeats(df).collect()) == sorted([known, *own])
 
 
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_rows_delivered_again_do_not_repeat_themselves(spark, monkeypatch, partitions, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    texts = corpus(6)
+    rows = [*enumerate(texts), *enumerate(texts), *enumerate(texts[:20])]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
+    got = sorted((r.doc_id, r.n_removed, r.n_spans, r.kept_sha256) for r in repeats.remove_repeats(df).collect())
+    want = scan(texts)
+    assert got == sorted((i, *want[i]) for i, _ in rows)
+
+
 def test_merge_keeps_order_and_shared_prefixes():
     rng = random.Random(1)
     runs = [sorted("".join(rng.choice("ab") for _ in range(rng.randint(1, 12))).encode() for _ in range(rng.randint(0, 40)))
