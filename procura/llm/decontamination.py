@@ -50,11 +50,12 @@ def bounded(df: DataFrame) -> DataFrame:
 
 
 def sketch_items(items: DataFrame, width: int, min_containment: float) -> DataFrame:
-    """Per item: its shingles, how many of them a document needs, and its size partition's sketch.
+    """Per distinct item text: a number of its own (``item``), its shingles, how many of them a document needs, and its size partition's sketch.
 
-    An item of fewer words than ``width`` is one shingle; an item without words is left out.
+    An item of fewer words than ``width`` is one shingle; an item without words is left out.  The numbers hold
+    only once the result is stored.
     """
-    sized = (items.select("item_id", words_of(F.col("text")).alias("words")).filter(F.size("words") > 0)
+    sized = (items.select("item_id", "text").distinct().select("item_id", words_of(F.col("text")).alias("words")).filter(F.size("words") > 0)
              .withColumn("width", F.least(F.lit(width), F.size("words")))
              .select("item_id", "width", "words", shingles(F.col("words"), F.col("width")).alias("shingles"))
              .withColumn("needed", F.ceil(F.size("shingles") * min_containment - 1e-9).cast("int")))
@@ -62,8 +63,8 @@ def sketch_items(items: DataFrame, width: int, min_containment: float) -> DataFr
     sketch = (2 * F.floor(largest * (1 - min_containment) + 1e-9) + 2).cast("int")
     hashes = F.transform("shingles", lambda s: F.xxhash64(*[F.get(F.split(s, " "), F.lit(j)) for j in range(width)]))
     sketched = F.slice(F.array_sort(hashes), F.lit(1), sketch)
-    return sized.select("item_id", "width", "shingles", "needed", sketched.alias("sketch")).withColumn(
-        "hits_needed", F.size("sketch") - (F.size("shingles") - F.col("needed")))
+    return sized.select("item_id", "width", "shingles", "needed", sketched.alias("sketch")).withColumns({
+        "item": F.monotonically_increasing_id(), "hits_needed": F.size("sketch") - (F.size("shingles") - F.col("needed"))})
 
 
 def contained_items(documents: DataFrame, items: DataFrame, width: int = 5, min_containment: float = 0.8) -> DataFrame:
@@ -78,7 +79,7 @@ def contained_items(documents: DataFrame, items: DataFrame, width: int = 5, min_
     widths = sorted(r.width for r in sketches.select("width").distinct().collect())
     if not widths:
         widths = [width]
-    wanted = bounded(sketches.select("item_id", "width", "needed", "hits_needed", F.explode("sketch").alias("hash")))
+    wanted = bounded(sketches.select("item", "width", "needed", "hits_needed", F.explode("sketch").alias("hash")))
     # The outer form of explode keeps the optimizer from evaluating the shingles a second time in a filter.
     split = documents.select("doc_id", words_of(F.col("text")).alias("words"))
     hashed = split.select("doc_id", F.explode_outer(F.array(*[
@@ -86,18 +87,18 @@ def contained_items(documents: DataFrame, items: DataFrame, width: int = 5, min_
     probes = hashed.select("doc_id", "own.width", F.size("own.hashes").alias("shingles"),
                            F.explode_outer("own.hashes").alias("hash"))
     hits = probes.join(wanted, ["width", "hash"]).filter(F.col("shingles") >= F.col("needed"))
-    pairs = (hits.groupBy("doc_id", "item_id").agg(F.count("*").alias("hits"), F.max("hits_needed").alias("hits_needed"))
-             .filter(F.col("hits") >= F.col("hits_needed")).select("doc_id", "item_id"))
+    pairs = (hits.groupBy("doc_id", "item").agg(F.count("*").alias("hits"), F.max("hits_needed").alias("hits_needed"))
+             .filter(F.col("hits") >= F.col("hits_needed")).select("doc_id", "item"))
     candidates = bounded(pairs).alias("c")
     texts = documents.select("doc_id", "text").alias("d")
-    found = texts.join(candidates, F.col("d.doc_id").eqNullSafe(F.col("c.doc_id"))).select("d.doc_id", "d.text", "c.item_id")
-    both = found.join(sketches, found.item_id.eqNullSafe(sketches.item_id)).select(
-        "doc_id", sketches.item_id, "width", "needed", F.col("shingles").alias("wanted"), words_of(F.col("text")).alias("words"))
+    found = texts.join(candidates, F.col("d.doc_id").eqNullSafe(F.col("c.doc_id"))).select("d.doc_id", "d.text", "c.item")
+    both = found.join(sketches, "item").select(
+        "doc_id", "item_id", "width", "needed", F.col("shingles").alias("wanted"), words_of(F.col("text")).alias("words"))
     shared = F.size(F.array_intersect("wanted", shingles(F.col("words"), F.col("width"))))
     verified = (both.select("doc_id", "item_id", "needed", shared.alias("shared"), F.size("wanted").alias("item_shingles"))
-                .groupBy("doc_id", "item_id", "needed")
-                .agg(F.max(F.struct(F.col("shared") / F.col("item_shingles"), "shared", "item_shingles")).alias("best")))
+                .groupBy("doc_id", "item_id")
+                .agg(F.max(F.struct(F.col("shared") / F.col("item_shingles"), "shared", "item_shingles", "needed")).alias("best")))
     # Filtering after the aggregation keeps the optimizer from splitting the text once per shingle.
-    return verified.filter(F.col("best.shared") >= F.col("needed")).select(
+    return verified.filter(F.col("best.shared") >= F.col("best.needed")).select(
         "doc_id", "item_id", "best.shared", "best.item_shingles",
         (F.col("best.shared") / F.col("best.item_shingles")).alias("containment"))

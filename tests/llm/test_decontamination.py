@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from procura.llm.decontamination import contained_items
 
 
@@ -41,6 +43,17 @@ def test_equals_direct_comparison(spark):
     assert len(got) == len({(r.doc_id, r.item_id) for r in got}) > 10
 
 
+@pytest.mark.parametrize("item_id", [None, 3])
+def test_texts_under_one_item_id_are_found_apart(spark, item_id):
+    words = [f"w{i}" for i in range(120)]
+    short, long = words[:10], words[10:114]  # 6 and 100 shingles
+    items = spark.createDataFrame([(item_id, " ".join(short)), (item_id, " ".join(long))], "item_id long, text string")
+    documents = [(i, " ".join([*short, "and", *long[i:i + 5], *["so", "on"] * 60])) for i in range(100)]
+    documents.append((100, " ".join([*short, *long])))
+    got = contained_items(spark.createDataFrame(documents, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in got) == [(i, item_id, 1.0) for i in range(101)]
+
+
 def test_odd_and_empty_tables(spark, odd_documents, no_documents):
     items = spark.createDataFrame([(1, "one two three four five six"), (1, "one two three four five six"), (None, None)],
                                   "item_id long, text string")
