@@ -23,6 +23,7 @@ symbols      the compressed sequence; numbers of ``width`` bytes
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from pathlib import Path
 from zlib import crc32
 
@@ -45,16 +46,17 @@ def _slot(pairs: np.ndarray) -> np.ndarray:
     return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).view(np.int64)
 
 
-def compress(ids: np.ndarray, base: int, rounds: int = 4, per_round: int = 1000, min_count: int = 8,
+def compress(ids: np.ndarray, base: int, rounds: int | None = None, per_round: int = 1000, min_count: int = 8,
              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rules (pairs), their expansion lengths and the remaining symbols; ``base`` exceeds every id.
 
     A round replaces the ``per_round`` most frequent pairs that occur ``min_count`` times or more at
-    once.  Where occurrences overlap, the leftmost goes first.
+    once.  Where occurrences overlap, the leftmost goes first.  Rounds go on until no pair occurs that often,
+    or for ``rounds`` rounds.
     """
     symbols = ids.astype(np.int64)
     rules, lengths = np.empty((0, 2), np.int64), np.ones(0, np.int64)
-    for _ in range(rounds):
+    for _ in count() if rounds is None else range(rounds):
         pairs = symbols[:-1] << 32 | symbols[1:]
         ordered = np.sort(pairs)
         first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)])

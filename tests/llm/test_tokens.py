@@ -61,6 +61,13 @@ def test_grammar_round_trip_and_random_access(ids, data):
     assert shard.read(start, stop).tolist() == ids[start:stop].tolist()
 
 
+def test_grammar_leaves_no_frequent_pair():
+    copies = np.tile(np.random.default_rng(1).integers(0, 1000, 64, dtype="<u4"), 1024)
+    rules, lengths, symbols = token_files.compress(copies, 1000)
+    assert len(symbols) < 16 and lengths.max() > 64
+    assert token_files.expand(symbols, rules, 1000).tolist() == copies.tolist()
+
+
 def test_token_file(spark, tmp_path):
     texts = mixed(300, 9)
     df = spark.createDataFrame([(i * 3, t) for i, t in enumerate(texts)] + [(None, None)], "doc_id long, text string").repartition(4)
