@@ -1,9 +1,8 @@
 """Document fingerprints that follow the edit distance: Order MinHash.
 
 A text is the set of its k-mers, each numbered by its occurrence ("abcd" for the first time, for the second
-time, ...).  Every k-mer has a random place on a ring.  Each of the fingerprint's parts starts at a point of
-its own, takes the next few k-mers around the ring, puts them back into the order in which the text has
-them, and hashes that tuple.  Two texts agree in a part if they have the same k-mers there in the same order;
+time, ...).  Each of the fingerprint's parts has a random order of all k-mers of its own, takes the first few
+of the text's k-mers in it, puts them back into the order in which the text has them, and hashes that tuple.  Two texts agree in a part if they have the same k-mers there in the same order;
 moving passages around therefore lowers the likeness, as it raises the edit distance.
 """
 
@@ -21,6 +20,8 @@ KMER = 8
 PARTS = 64
 TUPLE = 2
 ODD = np.uint64(0x9E3779B97F4A7C15)
+#: K-mers that are put into all orders at a time.
+BLOCK = 4096
 
 
 def _scramble(x: np.ndarray) -> np.ndarray:
@@ -36,6 +37,23 @@ def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return packed >> bits << bits, (packed & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64)
 
 
+#: Scrambled k-mers times an odd factor: the order of each part.
+ORDERS = (_scramble(np.arange(1, PARTS + 1, dtype=np.uint64) * ODD) | np.uint64(1))[:, None]
+
+
+def _first(kmers: np.ndarray) -> np.ndarray:
+    """For each part, the places of the TUPLE first k-mers in its order, or of all if there are fewer."""
+    found = []
+    for at in range(0, len(kmers), BLOCK):
+        keys = kmers[at:at + BLOCK] * ORDERS
+        for _ in range(min(TUPLE, keys.shape[1])):
+            place = keys.argmin(axis=1)[:, None]
+            np.put_along_axis(keys, place, np.uint64(2**64 - 1), axis=1)
+            found.append(place + at)
+    places = np.hstack(found)
+    return np.take_along_axis(places, np.argsort(kmers[places] * ORDERS, axis=1)[:, :TUPLE], axis=1)
+
+
 def fingerprint(text: str | None) -> str:
     """PARTS hashes of eight hexadecimal digits each, from the whole text's bytes; a null text is empty.
 
@@ -50,10 +68,7 @@ def fingerprint(text: str | None) -> str:
     number = np.empty(size, dtype=np.uint64)
     number[place] = index - np.maximum.accumulate(np.where(begins, index, 0))
     numbered = _scramble(kmers + number * ODD)
-    ring, place = _ranked(numbered)
-    points = np.arange(PARTS, dtype=np.uint64) << np.uint64(64 - PARTS.bit_length() + 1)
-    chosen = place[(np.searchsorted(ring, points)[:, None] + np.arange(min(TUPLE, size))) % size]
-    chosen.sort(axis=1)
+    chosen = np.sort(_first(numbered), axis=1)
     parts = np.zeros(PARTS, dtype=np.uint64)
     for column in numbered[chosen].T:
         parts = _scramble(parts * ODD + column)

@@ -25,6 +25,12 @@ def test_likeness_follows_edits_and_order():
     assert same(text, swapped) < 0.75 * same(text, few)
 
 
+def test_parts_of_short_texts_choose_independently():
+    text = "nineteen bytes long"
+    parts = fingerprint(text)
+    assert len({parts[i:i + 8] for i in range(0, len(parts), 8)}) > 2 * (len(text) - 7)  # of 66 pairs of its 12 k-mers
+
+
 def test_fingerprints_of_odd_rows(odd_documents, no_documents):
     rows = odd_documents.withColumn("f", order_minhash("text")).withColumn("like", likeness(F.col("f"), F.col("f"))).collect()
     assert all(r.f == fingerprint(r.text) and len(r.f) == 8 * PARTS and r.like == 1 for r in rows)
