@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.llm import context_tree, decontamination, pieces, quality, repeats, simhash, token_counts, token_files, toxicity
+from procura.llm import context_tree, decontamination, embeddings, pieces, quality, repeats, simhash, token_counts, token_files, toxicity
 from procura.session import new_run_id, shared_dir
 
 #: A document is toxic from this probability of any severity above 0.
@@ -101,3 +101,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Both learn from the documents of six in seven ids.
     """
     return context_tree.score_texts(table(spark, data_dir, "documents"), held_out(7))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links of every vector at a cosine of 0.95 or more, and its group of near-duplicates."""
+    return embeddings.near_vectors(table(spark, data_dir, "embeddings"), cosine=0.95)
