@@ -3,7 +3,7 @@
 The words of a batch that no earlier batch had are joined into one text, whose suffixes are
 sorted.  A binary search finds all occurrences of every vocabulary piece
 as one range of that order.  The occurrences are the edges of a graph over text positions;
-sorted by their end they are relaxed one after the other.  An edge extends the encoding that reaches its start
+sorted by their end they are relaxed in order, those of all words side by side.  An edge extends the encoding that reaches its start
 if the library's merges would leave the two pieces apart.  Exactly one edge does
 so at every position of a byte-pair model, so that the path found is the library's own encoding.
 
@@ -29,6 +29,9 @@ from procura.llm.pretokens import WordTable
 MARK = "▁"
 PART = re.compile(" +[^ ]*")
 
+#: Words whose edges are held in memory together.
+AT_ONCE = 10_000
+
 
 class Vocabulary:
     """The pieces of a byte-pair SentencePiece model."""
@@ -47,19 +50,60 @@ class Vocabulary:
             raise ValueError("the model must keep white space as it is and put a blank before the text")
         if any(" " in p.lstrip(" ") for p in self.ids):
             raise ValueError("the model must not have pieces across words")
-
-    def merge(self, text: str) -> list[str]:
-        """The text's pieces by repeated merging of the best neighbours, leftmost first."""
-        parts = list(text)
-        while len(parts) > 1:
+        if any(c not in self.ids for p in self.ids for c in p):
+            raise ValueError("every character of a piece must be a piece")
+
+    @lru_cache(maxsize=None)
+    def halves(self, piece: str) -> tuple[str, str] | None:
+        """The two parts whose merge gives the piece; None if merging its characters does not lead to it."""
+        parts = list(piece)
+        while len(parts) > 2:
             best = max(range(len(parts) - 1), key=lambda i: (self.scores.get(parts[i] + parts[i + 1], -np.inf), -i))
             if parts[best] + parts[best + 1] not in self.scores:
-                break
+                return None
             parts[best:best + 2] = [parts[best] + parts[best + 1]]
-        return parts
+        return (parts[0], parts[1]) if len(parts) == 2 else None
+
+    def age(self, piece: str) -> float:
+        """When merging makes the piece; characters are there from the start."""
+        return -self.scores[piece] if len(piece) > 1 else -np.inf
+
+    def apart(self, a: str, b: str) -> bool:
+        """Whether merging the text a + b leaves these two pieces; ``a`` may be empty.
+
+        Goes back in time through the parts that met where a and b meet.  Had two of them made a piece before
+        either grew further, the merges would have crossed.
+        """
+        if any(len(p) > 1 and self.halves(p) is None for p in (a, b)):
+            return False
+        grown = np.inf
+        while a:
+            joined = self.scores.get(a + b)
+            # Of equal merges the leftmost comes first.
+            if joined is not None and (-joined < grown or -joined == grown and not left_grew):
+                return False
+            if len(a) == len(b) == 1:
+                break
+            left_grew = self.age(a) > self.age(b)
+            grown = self.age(a if left_grew else b)
+            a, b = (self.halves(a)[1], b) if left_grew else (a, self.halves(b)[0])
+        return True
+
 
-    def fallback(self, character: str) -> list[int]:
-        return [self.bytes.get(b, self.unknown) for b in character.encode("utf-8", "surrogatepass")]
+class Neighbours(dict):
+    """Whether merging leaves two pieces apart, by the number of the first * (number of pieces + 1) + that of the second.
+
+    The number beyond the last piece stands for the start of a word, and for a character that merges with nothing.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, names: list[str]):
+        super().__init__()
+        self.vocabulary, self.names = vocabulary, [*names, ""]
+
+    def __missing__(self, pair: int) -> bool:
+        first, second = divmod(pair, len(self.names))
+        self[pair] = apart = not self.names[second] or self.vocabulary.apart(self.names[first], self.names[second])
+        return apart
 
 
 class PieceTable(WordTable):
@@ -72,13 +116,15 @@ class PieceTable(WordTable):
         self.vocabulary = Vocabulary(model)
         names = sorted(self.vocabulary.ids)
         self.names = names
-        self.alone = {n for n in names if len(n) == 1}
+        self.single = np.array([len(n) == 1 for n in names])
         coded = [n.encode() for n in names]
         self.sizes = np.array([len(c) for c in coded])
         self.width = int(self.sizes.max(initial=1))
         self.low = np.array(coded, dtype=f"S{self.width}")
         self.high = np.array([c.ljust(self.width, b"\xff") for c in coded], dtype=f"S{self.width}")
-        self.apart = lru_cache(1 << 18)(lambda a, b: self.vocabulary.merge(a + b) == ([a, b] if a else [b]))
+        self.numbers = np.array([*(self.vocabulary.ids[n] for n in names), 0], dtype="<u4")
+        self.byte_numbers = np.array([self.vocabulary.bytes.get(b, self.vocabulary.unknown) for b in range(256)], dtype="<u4")
+        self.neighbours = Neighbours(self.vocabulary, names)
 
     def keys(self, text: str) -> list[str]:
         """Words without the blank before them; those after several blanks keep them all."""
@@ -93,8 +139,11 @@ class PieceTable(WordTable):
     def groups(self, texts: Iterable[str | None], size: int = 3 << 20) -> Iterator[list[list[str]]]:
         return super().groups(texts, size)  # larger, since every batch is searched for the whole vocabulary
 
-    def occurrences(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and piece of every occurrence of a piece, by end and with the longest first, which fits most often."""
+    def occurrences(self, text: bytes, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and piece of every occurrence of a piece, and of every character that has none.
+
+        ``stops`` are the places behind the words.
+        """
         padded = np.frombuffer(text + bytes(self.width), np.uint8)
         starts = np.flatnonzero((padded[:len(text)] & 0xC0) != 0x80)  # whole characters only
         windows = np.lib.stride_tricks.sliding_window_view(padded, self.width)[starts]
@@ -106,47 +155,58 @@ class PieceTable(WordTable):
         at = np.arange(len(piece)) - np.repeat(np.cumsum(last - first) - (last - first), last - first) + first[piece]
         start = starts[order[at]]
         end = start + self.sizes[piece]
-        by_end = np.argsort(end * (self.width + 1) - self.sizes[piece])
-        return start[by_end], end[by_end], piece[by_end]
+        covered = np.zeros(len(text) + 1, dtype=bool)
+        covered[start[self.single[piece]]] = covered[stops] = True
+        unknown = np.flatnonzero(~covered[starts])
+        following = np.append(starts, len(text))[unknown + 1]
+        return (np.concatenate([start, starts[unknown]]), np.concatenate([end, following]),
+                np.concatenate([piece, np.full(len(unknown), len(self.names))]))
 
     def values(self, keys: set[str]) -> Iterator[tuple[str, bytes]]:
         ordered = list(keys)
-        words = [k if k[:2] == "  " else " " + k for k in ordered]
+        for at in range(0, len(ordered), AT_ONCE):
+            some = ordered[at:at + AT_ONCE]
+            yield from zip(some, self._relax([k if k[:2] == "  " else " " + k for k in some]))
+
+    def _relax(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word, following the edges of all words side by side from their starts."""
         coded = [w.encode("utf-8", "surrogatepass") for w in words]
         text = b"\0".join(coded)
-        ends = np.cumsum([len(c) + 1 for c in coded]) - 1
-        start, end, piece = self.occurrences(text)
-        split = np.searchsorted(end, ends, side="right").tolist()
-        start, end, piece = start.tolist(), end.tolist(), piece.tolist()
-        low = begin = 0
-        for key, word, stop, high in zip(ordered, words, ends.tolist(), split):
-            yield key, self._relax(word, begin, stop, zip(start[low:high], end[low:high], piece[low:high]))
-            low, begin = high, stop + 1
-
-    def _relax(self, word: str, begin: int, stop: int, edges: Iterable[tuple[int, int, int]]) -> bytes:
-        """Follow the edges (start, end, piece) of the word at ``begin`` to ``stop`` in the batch text."""
-        names, apart, ids = self.names, self.apart, self.vocabulary.ids
-        last, back = {begin: ""}, {}  # by position: the piece that ends there, and where it starts
-        if self.alone.issuperset(word):
-            for start, end, piece in edges:
-                if end not in last and start in last and apart(last[start], names[piece]):
-                    last[end], back[end] = names[piece], start
-        else:  # characters without a piece of their own are edges too
-            spans = [(end, start, names[piece]) for start, end, piece in edges]
-            at = begin
-            for character in word:
-                size = len(character.encode("utf-8", "surrogatepass"))
-                if character not in self.alone:
-                    spans.append((at + size, at, character))
-                at += size
-            for end, start, name in sorted(spans):
-                if end not in last and start in last and apart(last[start], name):
-                    last[end], back[end] = name, start
-        path: list[int] = []
-        while stop > begin:
-            name, stop = last[stop], back[stop]
-            path[:0] = [ids[name]] if name in ids else self.vocabulary.fallback(name)
-        return np.array(path, dtype="<u4").tobytes()
+        stops = np.cumsum([len(c) + 1 for c in coded]) - 1
+        begins = np.r_[0, stops[:-1] + 1]
+        start, end, piece = self.occurrences(text, stops)
+        far = end - begins[np.searchsorted(stops, end)]
+        order = np.argsort(far, kind="stable")
+        start, end, piece = start[order], end[order], piece[order]
+        cuts = np.r_[0, np.flatnonzero(np.diff(far[order])) + 1, len(far)]
+        other = len(self.names)
+        last, back = np.full(len(text) + 1, -1), np.zeros(len(text) + 1, dtype=np.int64)  # the piece that ends at a place, and its start
+        last[begins] = other
+        if len(self.neighbours) > 1 << 20:
+            self.neighbours.clear()
+        for low, high in zip(cuts, cuts[1:]):
+            s, e, p = start[low:high], end[low:high], piece[low:high]
+            reached = last[s] >= 0
+            s, e, p = s[reached], e[reached], p[reached]
+            apart = np.fromiter(map(self.neighbours.__getitem__, (last[s] * (other + 1) + p).tolist()), bool, len(s))
+            last[e[apart]], back[e[apart]] = p[apart], s[apart]
+        at, word, found = stops, np.arange(len(words)), []
+        while len(word):
+            found.append((word, last[at], back[at], at))
+            at = back[at]
+            going = at > begins[word]
+            at, word = at[going], word[going]
+        word, path, start, end = (np.concatenate(c) for c in zip(*found[::-1]))
+        order = np.argsort(word, kind="stable")
+        word, path, start, end = word[order], path[order], start[order], end[order]
+        # A character without a piece has an id for each of its bytes.
+        sizes = np.where(path == other, end - start, 1)
+        ids = np.repeat(self.numbers[path], sizes)
+        raw = np.repeat(path == other, sizes)
+        place = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(start, sizes)
+        ids[raw] = self.byte_numbers[np.frombuffer(text, np.uint8)[place[raw]]]
+        cut = 4 * np.r_[0, np.cumsum(np.bincount(word, weights=sizes, minlength=len(words)).astype(np.int64))]
+        yield from map(ids.tobytes().__getitem__, map(slice, cut[:-1].tolist(), cut[1:].tolist()))
 
 
 @lru_cache(maxsize=1)
