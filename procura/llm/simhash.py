@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
 from procura.functions.components import connected_components
+from procura.session import checkpoint_dir
 
 BITS = 64
 FANOUT = 8
@@ -183,20 +184,22 @@ def fingerprint_links(nodes: DataFrame, distance: int) -> DataFrame:
     return dealt.mapInArrow(link, "a long, b long").distinct()
 
 
-def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``documents``, from its whole text.
+def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4, also: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, fingerprint, component_id, nearest) for every row of ``documents``, from its whole text, with the columns ``also``.
 
     Texts are linked at ``distance`` or fewer differing bits; ``component_id`` is the smallest ``doc_id``
-    reachable over links.  A null text has no words.  A row without id gets the component of its
-    fingerprint, if another row has one.
+    reachable over links, null if no row reached has an id.  ``nearest`` is equal for all rows of a group.  A null text has no words.
     """
-    prints = documents.select("doc_id", simhash(F.col("text"), F.lit(shingle)).alias("fingerprint")).checkpoint()
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    links = fingerprint_links(nodes.filter(F.col("node").isNotNull()), distance)
-    parts = connected_components(links).withColumnRenamed("component", "component_id")
-    known = nodes.join(parts, "node", "left").select(
-        "fingerprint", F.coalesce("component_id", "node").alias("component_id"))
-    return prints.join(known, "fingerprint").select("doc_id", hexadecimal("fingerprint").alias("fingerprint"), "component_id")
+    checkpoint_dir(documents.sparkSession)
+    prints = documents.select("doc_id", *also, simhash(F.col("text"), F.lit(shingle)).alias("fingerprint")).checkpoint()
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
+    links = fingerprint_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), distance)
+    parts = connected_components(links).withColumnRenamed("node", "fingerprint")
+    grouped = nodes.join(parts, "fingerprint", "left").select(
+        "fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("nearest"))
+    least = grouped.groupBy("nearest").agg(F.min("smallest").alias("component_id"))
+    known = grouped.join(least, "nearest").select("fingerprint", "nearest", "component_id")
+    return prints.join(known, "fingerprint").select("doc_id", hexadecimal("fingerprint").alias("fingerprint"), "component_id", "nearest", *also)
 
 
 def hexadecimal(name: str) -> Column:
