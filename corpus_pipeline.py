@@ -4,12 +4,15 @@ Toxic documents go; of near-duplicates one stays; strings that the corpus repeat
 occurrence; documents that contain benchmark items go; the rest is encoded for training.
 Each stage reads what the one before it has written, so that a run can be followed, and its lineage stays short.
 
-Rows without ``doc_id`` are told apart by their text, and rows that share an id or that text are one document:
-they stay or go together.  Null texts are empty.
+A document is an id with a text: rows that agree in both are one document, of which the second stage leaves one row;
+different texts that share an id, or have none, are judged each on its own.  Null texts are empty.  Further columns may have any name.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,43 +21,58 @@ from procura.llm.jobs import TOXIC_FROM, table, with_pieces
 from procura.session import new_run_id, shared_dir
 
 
-def identity() -> Column:
-    return F.coalesce("doc_id", F.xxhash64("text"))
+KEY = ["doc_id", "x", "y"]
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with two hashes of the text, and all but id and text under names that no operator uses."""
+    others = [F.col(c).alias(f"column_{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.xxhash64(F.lit(1), "text").alias("x"), F.xxhash64(F.lit(2), "text").alias("y"), *others)
+
+
+def named(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows that ``keyed`` made of it."""
+    return rows.select(*[c if c in ("doc_id", "text") else F.col(f"column_{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose identity is not in the column ``gone`` of ``ids``."""
-    return docs.join(ids.select("gone").distinct(), identity() == F.col("gone"), "left_anti")
+def same_document(rows: DataFrame, others: DataFrame) -> Column:
+    return reduce(and_, [rows[c].eqNullSafe(others[c]) for c in KEY])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any grade of toxicity, by a model learnt from the labelled ones."""
     model = toxicity.learn_severity(docs, table(spark, data_dir, "labels"))
-    scored = toxicity.score_severity(docs, model)
-    return scored.filter(F.col("toxic_probability") < TOXIC_FROM).select(*docs.columns)
+    return named(toxicity.score_severity(keyed(docs), model).filter(F.col("toxic_probability") < TOXIC_FROM), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs.select(identity().alias("doc_id"), "text"), shingle=4, distance=4)
-    return without(docs, groups.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("gone")))
+    """One row of each group of near-duplicates: that of the smallest id."""
+    rows = keyed(docs)
+    groups = simhash.near_duplicates(rows, shingle=4, distance=4, also=("x", "y"))
+    first = groups.groupBy("nearest").agg(F.min(F.struct(F.col("doc_id").isNull(), *KEY)).alias("first")).select("first.*").select(KEY)
+    return named(rows.join(first, same_document(rows, first), "left_semi").dropDuplicates(KEY), docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without strings of 100 bytes or more that occur earlier in the corpus."""
-    kept = repeats.remove_repeats(docs)
-    return kept.withColumns({"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("long")}).select(*docs.columns)
+    kept = named(repeats.remove_repeats(keyed(docs)).withColumn("text", F.col("kept_text")), docs)
+    return kept.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = decontamination.contained_items(docs.select(identity().alias("doc_id"), "text"), table(spark, data_dir, "benchmark"))
-    return without(docs, leaks.select(F.col("doc_id").alias("gone")))
+    rows = keyed(docs)
+    leaks = decontamination.contained_items(rows.select(F.struct(KEY).alias("doc_id"), "text"), table(spark, data_dir, "benchmark"))
+    gone = leaks.select("doc_id.*").distinct()
+    return named(rows.join(gone, same_document(rows, gone), "left_anti"), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with their SentencePiece ids, checked by decoding them."""
-    return with_pieces(docs)
+    """The documents with their SentencePiece ids, checked by decoding them; columns of the new names are replaced."""
+    coded = with_pieces(keyed(docs).drop("x", "y"))
+    new = ["ids", "n_pieces", "lossless"]
+    old = [F.col(c if c in ("doc_id", "text") else f"column_{i}").alias(c) for i, c in enumerate(docs.columns) if c not in new]
+    return coded.select(*old, *new)
 
 
 STAGES = [
