@@ -141,8 +141,8 @@ class Encoder(WordTable):
     def values(self, keys: set[str]) -> Iterator[tuple[str, Any]]:
         plain = [k for k in keys if k[:1] not in ("", " ", "\n") and k.split() == [k]]
         # Plain words are encoded as one text; the ids that open with a blank tell where each begins.
-        for at in range(0, len(plain), 1000):
-            words = plain[at:at + 1000]
+        for at in range(0, len(plain), 20_000):
+            words = plain[at:at + 20_000]
             ids, = self._ids([" " + " ".join(words)])
             data, starts = ids.tobytes(), (4 * np.flatnonzero(self.blank[ids])).tolist()
             yield from zip(words, map(self.value, map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)]))))

@@ -46,7 +46,7 @@ def _slot(pairs: np.ndarray) -> np.ndarray:
     return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).view(np.int64)
 
 
-def compress(ids: np.ndarray, base: int, rounds: int | None = None, per_round: int = 1000, min_count: int = 8,
+def compress(ids: np.ndarray, base: int, rounds: int | None = None, per_round: int = 4000, min_count: int = 8,
              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rules (pairs), their expansion lengths and the remaining symbols; ``base`` exceeds every id.
 
