@@ -455,6 +455,13 @@ def flat_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.flat_etl_run(spark, data_dir, _run_root(spark, data_dir, "flat"))
 
 
+def csv_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the extracts delivered as ``<extract>.csv`` with a header; return the values that could not be read."""
+    from procura.plans import delivery
+
+    return delivery.csv_delivery_run(spark, data_dir, _run_root(spark, data_dir, "delivery"))
+
+
 def _published_flat_root(spark: SparkSession, data_dir: str) -> str:
     """The flat path's published layers over ``data_dir``, running it first if none is committed."""
     from procura.plans import flat
