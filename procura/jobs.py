@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from procura.operators import anomalies, cleanse, fact, kpis, reports, views
 from procura.session import stored
 from procura.sources.extracts import extract_path, stage_extract
-from procura.sources.tables import read_table, table_path
+from procura.sources.tables import read_table
 
 REPORT_DATE = dt.date(2026, 1, 1)
 
@@ -170,15 +170,17 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.iqr_outliers(stored(purchase_fact(spark, data_dir)))
 
 
-def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All seven detectors in one twenty-column report, highest risk first."""
-    return anomalies.anomaly_report(stored(purchase_fact(spark, data_dir)))
+def anomaly_report(spark: SparkSession, data_dir: str, thresholds: dict | None = None) -> DataFrame:
+    """All seven detectors in one twenty-column report, highest risk first.
 
+    ``thresholds`` are the keyword arguments of ``anomalies.anomaly_report``, such as ``{"price_tolerance": 0.1}``.
+    """
+    return anomalies.anomaly_report(stored(purchase_fact(spark, data_dir)), **(thresholds or {}))
 
-def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def anomaly_summary(spark: SparkSession, data_dir: str, thresholds: dict | None = None) -> DataFrame:
     """Anomaly counts in total, per risk level and per type."""
-    return anomalies.anomaly_summary(anomalies.anomaly_report(stored(purchase_fact(spark, data_dir)),
-                                                              ordered=False))
+    return anomalies.anomaly_summary(anomalies.anomaly_report(stored(purchase_fact(spark, data_dir)), ordered=False, **(thresholds or {})))
 
 
 def split_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,15 +428,14 @@ def payment_term_compliance(spark: SparkSession, data_dir: str, as_of=REPORT_DAT
     """Payment of each posted invoice against its terms."""
     from procura.operators import controls
 
-    payment, terms = (spark.read.parquet(table_path(data_dir, n)) for n in ("payment", "payment_term"))
-    return controls.payment_term_compliance(read_table(spark, data_dir, "rbkp"), payment, terms, as_of)
+    return controls.payment_term_compliance(*tables(spark, data_dir, "rbkp", "payment", "payment_term"), as_of)
 
 
 def receipt_document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contradictions between goods-movement headers and lines."""
     from procura.operators import controls
 
-    return controls.receipt_document_audit(spark.read.parquet(table_path(data_dir, "mkpf")), read_table(spark, data_dir, "mseg"))
+    return controls.receipt_document_audit(*tables(spark, data_dir, "mkpf", "mseg"))
 
 
 # ---------------------------------------------------------------- end-to-end runs
@@ -473,11 +474,11 @@ def _published_flat_root(spark: SparkSession, data_dir: str) -> str:
     return root
 
 
-def anomaly_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_detection_run(spark: SparkSession, data_dir: str, thresholds: dict | None = None) -> DataFrame:
     """The detectors over the purchase fact that the flat run stored (run ``flat_etl_run`` to refresh)."""
     from procura.plans import flat
 
-    return flat.anomaly_detection_run(spark, _published_flat_root(spark, data_dir))
+    return flat.anomaly_detection_run(spark, _published_flat_root(spark, data_dir), **(thresholds or {}))
 
 
 def kpi_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -501,6 +502,46 @@ def relational_reporting_run(spark: SparkSession, data_dir: str, as_of=REPORT_DA
     return relational.relational_reporting_run(spark, data_dir, _run_root(spark, data_dir, "relational"), as_of)
 
 
+def process_mining_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the event history of every order; return the paths that orders take."""
+    from procura.plans import relational
+
+    return relational.process_mining_run(spark, data_dir, _run_root(spark, data_dir, "process"))
+
+
+def month_end_close_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish open orders, uninvoiced receipts and unpaid invoices at every month end."""
+    from procura.operators import history
+    from procura.plans import relational
+
+    balances = history.month_end_balances(*tables(spark, data_dir, "ekko", "ekpo", "mseg", "rseg", "rbkp", "payment"))
+    return relational.publish_result(spark, _run_root(spark, data_dir, "close"), "month_end_balances", balances)
+
+
+def sourcing_proposal_run(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Publish a proposed vendor for every open requisition."""
+    from procura.operators import planning
+    from procura.plans import relational
+
+    proposals = planning.sourcing_proposals(*tables(spark, data_dir, "eban", "ekko", "ekpo", "lfa1", "mseg"), as_of)
+    return relational.publish_result(spark, _run_root(spark, data_dir, "sourcing"), "sourcing_proposals", proposals)
+
+
+def payment_control_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what is wrong with supplier payments."""
+    from procura.plans import relational
+
+    return relational.payment_control_run(spark, data_dir, _run_root(spark, data_dir, "payments"))
+
+
+def threshold_review_run(spark: SparkSession, data_dir: str, thresholds: dict | None = None) -> DataFrame:
+    """Publish how much each anomaly detector flags at other thresholds."""
+    from procura.plans import relational
+
+    review = anomalies.threshold_review(stored(purchase_fact(spark, data_dir)), thresholds)
+    return relational.publish_result(spark, _run_root(spark, data_dir, "thresholds"), "threshold_review", review)
+
+
 # ---------------------------------------------------------------- streams
 
 def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -1,18 +1,19 @@
-"""Purchase planning: lead times, price trends and stocking classes from past orders.
+"""Purchase planning: lead times, price trends, proposed vendors and stocking classes from past orders.
 
-All three reduce the order items to small tables first (a row per lead time in days, per month, or per
+All reduce the order items to small tables first (a row per lead time in days, per month, or per
 material), and order only those.  Limits are compared as whole numbers, so that they hold exactly.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from procura.functions import days, is_live
+from procura.functions import days, is_flag, is_live
 
 
 def _whole(amount: Column, places: int) -> Column:
@@ -48,12 +49,12 @@ def supplier_lead_time_profile(ekko: DataFrame, ekpo: DataFrame, mseg: DataFrame
                            / F.col("items")).alias("sd_days"))
 
 
-def _average_price(value: str, quantity: str) -> Column:
-    """value / quantity to 4 places, half up, from whole hundred-thousandths and thousandths."""
-    doubled = F.col(value) * F.lit(Decimal(200)) + F.col(quantity)
+def _average_price(value: str, quantity: str, places: int = 4) -> Column:
+    """value / quantity, rounded half up to two or more places, from whole hundred-thousandths and thousandths."""
+    doubled = F.col(value) * F.lit(Decimal(2 * 10**(places - 2))) + F.col(quantity)
     divisor = F.col(quantity) * F.lit(Decimal(2))
     units = (doubled - doubled % divisor) / divisor  # leaves no remainder, so that nothing is rounded here
-    return (units.cast("decimal(19,0)") * F.lit(Decimal("0.0001"))).cast("decimal(15,4)")
+    return (units.cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal({11 + places},{places})")
 
 
 def vendor_price_trend(ekko: DataFrame, ekpo: DataFrame) -> DataFrame:
@@ -76,6 +77,33 @@ def vendor_price_trend(ekko: DataFrame, ekpo: DataFrame) -> DataFrame:
                          change(F.first("avg_price").over(history)).alias("creep_pct"))
 
 
+def vendor_offers(ekko: DataFrame, ekpo: DataFrame, lfa1: DataFrame, as_of: dt.date, window_days: int = 365) -> DataFrame:
+    """(matnr, lifnr, price): what each usable vendor took for a material on average, over the orders of the last ``window_days``."""
+    vendors = lfa1.filter(~is_flag("sperr") & ~is_flag("loevm")).select("lifnr")
+    recent = ekko.filter(F.col("bedat").between(F.lit(as_of - dt.timedelta(window_days)), F.lit(as_of)))
+    items = _ordered_items(recent.join(vendors, "lifnr", "left_semi"), ekpo).filter(F.col("netpr").isNotNull() & (F.col("menge") > 0))
+    sums = items.groupBy("matnr", "lifnr").agg(_whole(F.sum(F.col("netpr") * F.col("menge")).cast("decimal(32,5)"), 5).alias("value"),
+                                               _whole(F.sum("menge").cast("decimal(23,3)"), 3).alias("qty"))
+    return sums.select("matnr", "lifnr", _average_price("value", "qty", 2).cast("decimal(11,2)").alias("price"))
+
+
+def sourcing_proposals(eban: DataFrame, ekko: DataFrame, ekpo: DataFrame, lfa1: DataFrame, mseg: DataFrame, as_of: dt.date) -> DataFrame:
+    """The cheapest recent vendor for every open requisition, and whether the goods can arrive when wanted.
+
+    A vendor's lead time is what nine in ten of its earlier receipts of the material kept to.  Of equal prices the smallest vendor
+    number wins.  Without offers there is no proposal.
+    """
+    unconverted = F.col("ebeln").isNull() | (F.col("ebeln") == "")
+    wanted = eban.filter(is_live("loekz") & unconverted).distinct().select("banfn", "bnfpo", "matnr", "menge", "lfdat")
+    best = vendor_offers(ekko, ekpo, lfa1, as_of).groupBy("matnr").agg(
+        F.count(F.lit(1)).alias("offers"), F.min(F.struct("price", "lifnr")).alias("best"))
+    lead = supplier_lead_time_profile(ekko, ekpo, mseg).select("lifnr", "matnr", F.col("p90_days").alias("lead_days"))
+    book = best.select("matnr", "offers", F.col("best.lifnr").alias("lifnr"), F.col("best.price").alias("unit_price")).join(lead, ["lifnr", "matnr"], "left")
+    return wanted.join(book, "matnr", "left").select(
+        "banfn", "bnfpo", "matnr", "menge", "lfdat", F.coalesce("offers", F.lit(0)).alias("offers"), F.col("lifnr").alias("proposed_vendor"),
+        "unit_price", "lead_days", (F.date_add(F.lit(as_of), F.col("lead_days")) <= F.col("lfdat")).alias("in_time"))
+
+
 def material_abc_xyz(ekko: DataFrame, ekpo: DataFrame, a_share: float = 0.8, b_share: float = 0.95,
                      x_variation: float = 0.5, y_variation: float = 1.0) -> DataFrame:
     """Each material's class by its part in all spend (A, B, C) and by the steadiness of its monthly demand (X, Y, Z).

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procura.operators import quality, reports, views
-from procura.plans.publish import commit, publish, read_published, write_tables
+from procura.operators import controls, history, quality, reports, views
+from procura.plans.publish import commit, publish, read_layer, read_published, write_tables
 from procura.session import new_run_id
-from procura.sources.schemas import TABLES, table_schema
-from procura.sources.tables import conform_table, table_path
+from procura.sources.schemas import table_schema
+from procura.sources.tables import conform_table, read_tables, table_path
 
 RELATIONAL = ("lfa1", "mara", "eban", "ekko", "ekpo", "mseg", "rbkp", "rseg")
 
@@ -41,7 +41,7 @@ def relational_load_audit(spark: SparkSession, tables_dir: str, out_root: str) -
     """Conform, publish and register the eight tables; return the key and reference audit."""
     conformed = load_conformed(spark, tables_dir)
     publish(spark, out_root, "conformed", conformed)
-    stored = {n: read_published(spark, out_root, "conformed", n, table_schema(n)) for n in TABLES}
+    stored = {n: read_published(spark, out_root, "conformed", n, table_schema(n)) for n in RELATIONAL}
     register_views(spark, stored)
     return quality.load_audit(stored)
 
@@ -70,3 +70,30 @@ def relational_reporting_run(spark: SparkSession, tables_dir: str, out_root: str
     write_tables(out_root, run, outputs)
     commit(spark, out_root, run, {"fact_view": ["purchase_fact_view"], "reports": list(outputs)})
     return stored
+
+
+def process_mining_run(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+    """Publish the event log of all orders and the paths that they take; return the paths."""
+    log = history.event_log(*read_tables(spark, tables_dir, "ekko", "eban", "mseg", "rbkp", "rseg", "payment").values())
+    run = new_run_id()
+    write_tables(out_root, run, {"event_log": log})
+    paths = history.order_paths(read_layer(spark, out_root, run, "event_log", log.schema))
+    write_tables(out_root, run, {"order_paths": paths})
+    commit(spark, out_root, run, {"process": ["event_log", "order_paths"]})
+    return read_layer(spark, out_root, run, "order_paths", paths.schema)
+
+
+def publish_result(spark: SparkSession, out_root: str, name: str, result: DataFrame) -> DataFrame:
+    """Publish one table, which replaces that of the run before, and return it as stored."""
+    return read_layer(spark, out_root, publish(spark, out_root, name, {name: result}), name, result.schema)
+
+
+def payment_control_run(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+    """Publish what is wrong with supplier payments, and payments and amounts per finding; return the findings."""
+    findings = controls.payment_findings(*read_tables(spark, tables_dir, "payment", "rbkp", "lfa1").values())
+    run = new_run_id()
+    write_tables(out_root, run, {"payment_findings": findings})
+    stored = read_layer(spark, out_root, run, "payment_findings", findings.schema)
+    write_tables(out_root, run, {"findings_summary": controls.findings_summary(stored)})
+    commit(spark, out_root, run, {"payment_control": ["payment_findings", "findings_summary"]})
+    return stored

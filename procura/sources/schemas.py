@@ -72,6 +72,20 @@ TABLES: dict[str, list[tuple[str, str, object]]] = {
         ("menge", QTY, None), ("meins", "string", None), ("dmbtr", AMOUNT, None),
         ("mwskz", "string", None),
     ],
+    "mkpf": [
+        ("mblnr", "string", None), ("mjahr", "smallint", None), ("bldat", "date", None),
+        ("budat", "date", None), ("usnam", "string", None),
+    ],
+    "payment": [
+        ("augbl", "string", None), ("auggj", "smallint", None), ("posnr", "string", None),
+        ("augdt", "date", None), ("lifnr", "string", None), ("belnr", "string", None),
+        ("gjahr", "smallint", None), ("dmbtr", AMOUNT, None), ("sknto", AMOUNT, None),
+        ("waers", "string", None), ("zlsch", "string", None), ("xvoid", "string", ""),
+    ],
+    "payment_term": [
+        ("zterm", "string", None), ("text1", "string", None), ("ztag1", "int", None),
+        ("zprz1", "decimal(5,3)", None), ("ztag3", "int", None),
+    ],
 }
 
 # Primary keys of the typed tables.
