@@ -342,6 +342,13 @@ def duplicate_invoice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.duplicate_invoice_headers(read_table(spark, data_dir, "rbkp"))
 
 
+def near_duplicate_invoice_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices that were probably entered twice, under numbers that differ by a typing error."""
+    from procura.operators import matching
+
+    return matching.near_duplicate_invoice_numbers(read_table(spark, data_dir, "rbkp"))
+
+
 def open_requisitions(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Live requisitions not yet converted into an order, aged."""
     from procura.operators import matching

@@ -116,6 +116,35 @@ def duplicate_invoice_headers(rbkp: DataFrame, window_days: int = 30) -> DataFra
                     "days_since_last"))
 
 
+def near_duplicate_invoice_numbers(rbkp: DataFrame) -> DataFrame:
+    """Pairs of invoices of one vendor and amount whose numbers differ by one typing error, the earlier invoice first.
+
+    A typing error is a character replaced, left out or added, or two neighbours swapped.  Two such numbers agree once a character is left out of
+    either, so each number is looked up under all its shortened forms instead of being compared with every other.  Few different numbers share a
+    form, however many invoices a vendor has.  Invoices without vendor, amount or number take no part.
+    """
+    whose = ["lifnr", "dmbtr"]
+    headers = rbkp.select(*whose, "belnr", "gjahr", "bldat").dropna(subset=[*whose, "belnr"]).distinct()
+    shorter = F.transform(F.sequence(F.lit(1), F.length("belnr")), lambda i: F.concat(
+        F.substring("belnr", F.lit(1), i - 1), F.substring("belnr", i + 1, F.length("belnr"))))
+    forms = (headers.select(*whose, "belnr").distinct().filter(F.length("belnr") > 0)
+             .select(*whose, "belnr", F.explode(F.array_union(F.array("belnr"), shorter)).alias("form")))
+    a, b = F.col("belnr"), F.col("other")
+    swapped = F.exists(F.sequence(F.lit(1), F.length(a)), lambda i: F.concat(
+        F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)), F.substring(a, i + 2, F.length(a))) == b)
+    alike = F.length(a) == F.length(b)
+    error = (F.when((F.levenshtein(a, b) == 1) & alike, "Replaced").when(F.levenshtein(a, b) == 1, "Left Out or Added")
+             .when(alike & swapped, "Swapped"))
+    pairs = (forms.join(forms.withColumnRenamed("belnr", "other"), [*whose, "form"]).filter(a < b).select(*whose, "belnr", "other").distinct()
+             .withColumn("error", error).filter("error is not null"))
+    named = lambda side, number: headers.select(*whose, F.col("belnr").alias(number), F.struct("bldat", "belnr", "gjahr").alias(side))
+    both = (pairs.join(named("one", "belnr"), [*whose, "belnr"]).join(named("two", "other"), [*whose, "other"])
+            .withColumns({"first": F.least("one", "two"), "second": F.greatest("one", "two")}))
+    return both.select("lifnr", "dmbtr", F.col("first.belnr").alias("belnr"), F.col("first.gjahr").alias("gjahr"), F.col("first.bldat").alias("bldat"),
+                       F.col("second.belnr").alias("repeated_belnr"), F.col("second.gjahr").alias("repeated_gjahr"),
+                       days("second.bldat", "first.bldat").alias("days_later"), "error")
+
+
 def open_requisitions(eban: DataFrame, as_of=None) -> DataFrame:
     """Live requisitions not yet converted into an order, aged in days."""
     unconverted = F.col("ebeln").isNull() | (F.col("ebeln") == "")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procura.functions import days, is_flag, is_live
+from procura.session import stored
 
 
 def _whole(amount: Column, places: int) -> Column:
@@ -104,11 +105,25 @@ def sourcing_proposals(eban: DataFrame, ekko: DataFrame, ekpo: DataFrame, lfa1:
         "unit_price", "lead_days", (F.date_add(F.lit(as_of), F.col("lead_days")) <= F.col("lfdat")).alias("in_time"))
 
 
+def with_total_before(rows: DataFrame, amount: str, *order: Column) -> DataFrame:
+    """Add ``before``, the sum of ``amount`` over all rows earlier in ``order``, and ``total``, that over all rows.
+
+    The rows are cut into ranges; each range is summed up on its own and starts from the total of those before it, so that no task needs all
+    rows.  ``order`` must tell all rows apart.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = stored(rows.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # over a row per range
+    starts = placed.groupBy("_range").agg(F.sum(amount).alias("_sum")).select(
+        "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"), F.sum("_sum").over(Window.partitionBy()).alias("total"))
+    inside = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    return (placed.withColumn("_inside", F.coalesce(inside, F.lit(0))).join(starts, "_range")
+            .withColumn("before", F.col("_start") + F.col("_inside")).drop("_range", "_start", "_inside"))
+
+
 def material_abc_xyz(ekko: DataFrame, ekpo: DataFrame, a_share: float = 0.8, b_share: float = 0.95,
                      x_variation: float = 0.5, y_variation: float = 1.0) -> DataFrame:
     """Each material's class by its part in all spend (A, B, C) and by the steadiness of its monthly demand (X, Y, Z).
-
-    The running total of spend goes over one row per material, a table as small as the material master.
     """
     month = F.year("bedat") * 12 + F.month("bedat")
     items = _ordered_items(ekko, ekpo)
@@ -120,11 +135,9 @@ def material_abc_xyz(ekko: DataFrame, ekpo: DataFrame, a_share: float = 0.8, b_s
     materials = monthly.groupBy("matnr").agg(F.sum("spend").cast("decimal(23,2)").alias("spend"),
                                              F.sum("qty").cast("decimal(38,0)").alias("s"),
                                              F.sum(square).cast("decimal(38,0)").alias("ss")).crossJoin(span)
-    every = Window.partitionBy()
-    before = F.sum("spend").over(Window.orderBy(F.desc("spend"), "matnr").rowsBetween(Window.unboundedPreceding, -1))
-    ranked = materials.withColumns({"before": F.coalesce(before, F.lit(0)).cast("decimal(25,2)"),
-                                    "total": F.sum("spend").over(every).cast("decimal(25,2)"),
-                                    "spread": (F.col("months") * F.col("ss") - F.col("s") * F.col("s")).cast("decimal(38,0)")})
+    summed = with_total_before(materials, "spend", F.desc("spend"), F.asc("matnr"))
+    ranked = summed.withColumns({"before": F.col("before").cast("decimal(25,2)"), "total": F.col("total").cast("decimal(25,2)"),
+                                 "spread": (F.col("months") * F.col("ss") - F.col("s") * F.col("s")).cast("decimal(38,0)")})
 
     def share_below(limit: float) -> Column:
         part = Fraction(str(limit))
