@@ -13,7 +13,7 @@ Characters without a piece fall back to the pieces of their bytes.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -32,6 +32,9 @@ PART = re.compile(" +[^ ]*")
 #: Words whose edges are held in memory together.
 AT_ONCE = 10_000
 
+#: Pairs of pieces whose verdict a worker keeps.
+PAIRS = 1 << 18
+
 
 class Vocabulary:
     """The pieces of a byte-pair SentencePiece model."""
@@ -111,7 +114,7 @@ class PieceTable(WordTable):
 
     boundary = re.compile("(?<=[^ ▁])[ ▁]")
 
-    def __init__(self, model: bytes, limit: int = 400_000):
+    def __init__(self, model: bytes, limit: int = 150_000):
         super().__init__(limit=limit)
         self.vocabulary = Vocabulary(model)
         names = sorted(self.vocabulary.ids)
@@ -136,9 +139,6 @@ class PieceTable(WordTable):
     def slices(self, text: str | None, size: int = 1 << 20) -> Iterator[str]:
         return super().slices(" " + text if text else text, size)
 
-    def groups(self, texts: Iterable[str | None], size: int = 3 << 20) -> Iterator[list[list[str]]]:
-        return super().groups(texts, size)  # larger, since every batch is searched for the whole vocabulary
-
     def occurrences(self, text: bytes, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and piece of every occurrence of a piece, and of every character that has none.
 
@@ -182,7 +182,7 @@ class PieceTable(WordTable):
         other = len(self.names)
         last, back = np.full(len(text) + 1, -1), np.zeros(len(text) + 1, dtype=np.int64)  # the piece that ends at a place, and its start
         last[begins] = other
-        if len(self.neighbours) > 1 << 20:
+        if len(self.neighbours) > PAIRS:
             self.neighbours.clear()
         for low, high in zip(cuts, cuts[1:]):
             s, e, p = start[low:high], end[low:high], piece[low:high]
@@ -215,6 +215,25 @@ def worker_table(model: bytes) -> PieceTable:
     return PieceTable(model)
 
 
+@lru_cache(maxsize=1)
+def worker_spellings(model: bytes) -> list[bytes]:
+    """The bytes that each piece stands for, with a blank before each word."""
+    vocabulary = Vocabulary(model)
+    spelled = [b""] * len(vocabulary.pieces)
+    for piece, i in vocabulary.ids.items():
+        spelled[i] = piece.encode()
+    for value, i in vocabulary.bytes.items():
+        spelled[i] = bytes([value])
+    return spelled
+
+
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The rows in smaller batches, so that less of them is in memory twice."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, name])
 
@@ -230,7 +249,7 @@ def encode_pieces(documents: DataFrame, model_path: str, column: str = "ids") ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = worker_table(model)
-        for batch in batches:
+        for batch in _parts(batches):
             coded = list(table.encode(batch.column(at).to_pylist(), b"".join))
             ends = np.cumsum([0, *(len(c) // 4 for c in coded)], dtype=np.int32)
             ids = np.frombuffer(b"".join(coded), "<i4")
@@ -250,13 +269,8 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "ids", column:
     at = encoded.columns.index(ids)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(model)
-        spelled = [b""] * len(vocabulary.pieces)
-        for piece, i in vocabulary.ids.items():
-            spelled[i] = piece.encode()
-        for value, i in vocabulary.bytes.items():
-            spelled[i] = bytes([value])
-        for batch in batches:
+        spelled = worker_spellings(model)
+        for batch in _parts(batches):
             texts = []
             for row in batch.column(at):
                 numbers = row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else []
