@@ -18,3 +18,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = _file_system(spark, path)
     return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a pattern with ``*`` stands for."""
+    system, location = _file_system(spark, pattern)
+    return [found.getPath().toString() for found in system.globStatus(location) or []]

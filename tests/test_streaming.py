@@ -49,7 +49,7 @@ def test_cleanse_po_stream_handles_late_smaller_record_numbers(spark, landing):
     source, out = os.path.join(landing, "src"), os.path.join(landing, "out")
     for i, rows in enumerate(arrivals):
         _land(spark, source, "po_extract", rows, i)
-        result = ledger.stream_cleanse_po(spark, source, out, max_files_per_trigger=1, compact_every=2)
+        result = ledger.stream_cleanse_po(spark, source, out, max_files_per_trigger=1, buckets=4)
     everything = stage(_raw(spark, "po_extract", [r for a in arrivals for r in a]), "po_extract")
     assert _sorted(result) == _sorted(cleanse.cleanse_po(everything))
     assert {r["ebeln"]: r["rec_no"] for r in result.collect()} == {"A": 2, "B": 7}
@@ -71,7 +71,7 @@ def test_purchase_fact_stream_applies_receipts_that_arrive_before_their_order(sp
     for i, step in enumerate(steps):
         for name, rows in step.items():
             _land(spark, source, name, rows, i)
-        result = ledger.stream_purchase_fact(spark, source, out, compact_every=2)
+        result = ledger.stream_purchase_fact(spark, source, out, buckets=4)
         statuses.append([r["p2p_status"] for r in result.collect()])
     assert statuses == [[], ["GR Done — Awaiting Invoice"], ["P2P Complete"]]
     staged = {n: stage(_raw(spark, n, [r for s in steps for r in s[n]]), n) for n in EXTRACTS}
