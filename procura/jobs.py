@@ -438,6 +438,13 @@ def payment_term_compliance(spark: SparkSession, data_dir: str, as_of=REPORT_DAT
     return controls.payment_term_compliance(*tables(spark, data_dir, "rbkp", "payment", "payment_term"), as_of)
 
 
+def vendor_payment_behaviour(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """How late each vendor is usually paid, and the discounts lost."""
+    from procura.operators import payables
+
+    return payables.vendor_payment_behaviour(*tables(spark, data_dir, "rbkp", "payment", "payment_term"), as_of)
+
+
 def receipt_document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contradictions between goods-movement headers and lines."""
     from procura.operators import controls
@@ -541,6 +548,13 @@ def payment_control_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.payment_control_run(spark, data_dir, _run_root(spark, data_dir, "payments"))
 
 
+def payment_proposal_run(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, next_run=None) -> DataFrame:
+    """Publish which open invoices to pay now, and which to hold back."""
+    from procura.plans import relational
+
+    return relational.payment_proposal_run(spark, data_dir, _run_root(spark, data_dir, "payment_proposal"), as_of, next_run)
+
+
 def threshold_review_run(spark: SparkSession, data_dir: str, thresholds: dict | None = None) -> DataFrame:
     """Publish how much each anomaly detector flags at other thresholds."""
     from procura.plans import relational

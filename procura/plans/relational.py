@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procura.operators import controls, history, quality, reports, views
+from procura.operators import controls, history, payables, quality, reports, views
 from procura.plans.publish import commit, publish, read_layer, read_published, write_tables
 from procura.session import new_run_id
 from procura.sources.schemas import table_schema
@@ -88,6 +88,18 @@ def publish_result(spark: SparkSession, out_root: str, name: str, result: DataFr
     return read_layer(spark, out_root, publish(spark, out_root, name, {name: result}), name, result.schema)
 
 
+def payment_proposal_run(spark: SparkSession, tables_dir: str, out_root: str, as_of=None, next_run=None) -> DataFrame:
+    """Publish the next payment run and the amount to pay per vendor; return the proposal."""
+    proposal = payables.payment_proposal(
+        *read_tables(spark, tables_dir, "rbkp", "payment", "payment_term", "lfa1").values(), as_of, next_run)
+    run = new_run_id()
+    write_tables(out_root, run, {"payment_proposal": proposal})
+    stored = read_layer(spark, out_root, run, "payment_proposal", proposal.schema)
+    write_tables(out_root, run, {"amounts_to_pay": payables.amounts_to_pay(stored)})
+    commit(spark, out_root, run, {"payment_proposal": ["payment_proposal", "amounts_to_pay"]})
+    return stored
+
+
 def payment_control_run(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
     """Publish what is wrong with supplier payments, and payments and amounts per finding; return the findings."""
     findings = controls.payment_findings(*read_tables(spark, tables_dir, "payment", "rbkp", "lfa1").values())
