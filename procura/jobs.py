@@ -555,6 +555,19 @@ def payment_proposal_run(spark: SparkSession, data_dir: str, as_of=REPORT_DATE,
     return relational.payment_proposal_run(spark, data_dir, _run_root(spark, data_dir, "payment_proposal"), as_of, next_run)
 
 
+def source_reconciliation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the documents on which extracts and typed tables disagree, and how many were compared."""
+    from procura.operators import reconciliation
+    from procura.plans.publish import publish, read_layer
+
+    names = [table for _, table, *_ in reconciliation.COMPARED.values()]
+    totals = stored(reconciliation.document_totals(_staged_all(spark, data_dir), dict(zip(names, tables(spark, data_dir, *names)))))
+    differences = reconciliation.differing_documents(totals)
+    root = _run_root(spark, data_dir, "reconciliation")
+    run = publish(spark, root, "reconciliation", {"differences": differences, "compared": reconciliation.compared_documents(totals)})
+    return read_layer(spark, root, run, "differences", differences.schema)
+
+
 def threshold_review_run(spark: SparkSession, data_dir: str, thresholds: dict | None = None) -> DataFrame:
     """Publish how much each anomaly detector flags at other thresholds."""
     from procura.plans import relational
