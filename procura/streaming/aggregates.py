@@ -71,6 +71,8 @@ def stream_receipt_delivery_stats(spark: SparkSession, source_dir: str, out_root
     """
     ekpo = ekpo if ekpo is not None else read_table(spark, source_dir, "ekpo")
     due = ekpo.groupBy("ebeln", "ebelp").agg(F.min("eindt").alias("due")).filter(F.col("due").isNotNull())
+    # Items grow with the stream, so they are never broadcast whole.
+    due = due.hint("merge")
     receipts = (table_stream(spark, source_dir, "mseg")
                 .filter((F.col("bwart") == "101") & F.col("lifnr").isNotNull() & F.col("budat").isNotNull()))
     late = F.col("budat") > F.col("due")
@@ -111,7 +113,9 @@ def stream_monthly_spend(spark: SparkSession, source_dir: str, out_root: str,
     followed by a count.  Their latest published results are joined by month.
     """
     ekko = ekko if ekko is not None else read_table(spark, source_dir, "ekko")
-    headers = ekko.filter(is_live("loekz")).select("ebeln", "lifnr", year_month("bedat").alias("year_month"))
+    # Orders grow with the stream, so they are never broadcast whole.
+    headers = (ekko.filter(is_live("loekz")).select("ebeln", "lifnr", year_month("bedat").alias("year_month"))
+               .hint("merge"))
 
     def items() -> DataFrame:
         return table_stream(spark, source_dir, "ekpo").select("ebeln", "netwr").join(headers, "ebeln")
