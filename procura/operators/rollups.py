@@ -8,22 +8,37 @@ from pyspark.sql import functions as F
 from procura.functions import is_live, year_month
 
 
+#: Items that one task of the spend rollup joins, sorts and sums up; more items make more tasks, not larger ones.
+ITEMS_A_TASK = 200_000
+
+
 def spend_rollup(ekko: DataFrame, ekpo: DataFrame) -> DataFrame:
     """Live spend per (month, group, vendor), with subtotals per (month, group), per
     month, and a grand total; ``grouping_level`` 0 to 3 tells the levels apart,
-    so a null in the data stays distinct from a subtotal."""
+    so a null in the data stays distinct from a subtotal.
+
+    Orders are counted without a list of the distinct ones per level.  Sorted within
+    its order, an item is marked with the number of levels at which it opens a group that
+    the order had not been in, and each level adds up these marks.
+    """
+    keys = ["year_month", "matkl", "lifnr"]
     headers = ekko.filter(is_live("loekz")).select("ebeln", "lifnr", year_month("bedat").alias("year_month"))
     items = ekpo.filter(is_live("loekz")).select("ebeln", "matkl", "netwr")
-    rows = items.join(headers, "ebeln")
+    in_order = Window.partitionBy("ebeln").orderBy(*keys)
+    opens = F.when(F.row_number().over(in_order) == 1, 4)
+    for levels, key in zip((3, 2, 1), keys):
+        opens = opens.when(~F.col(key).eqNullSafe(F.lag(key).over(in_order)), levels)
+    tasks = ekpo.count() // ITEMS_A_TASK + 1
+    rows = items.repartition(tasks, "ebeln").join(headers.repartition(tasks, "ebeln"), "ebeln").select(*keys, "netwr", opens.otherwise(0).alias("_opens"))
     gid = F.col("_gid")
     level = F.when(gid == 0, 0).when(gid == 1, 1).when(gid == 3, 2).otherwise(3)
-    return (rows.rollup("year_month", "matkl", "lifnr")
+    return (rows.rollup(*keys)
             .agg(F.grouping_id().alias("_gid"), F.sum("netwr").cast("decimal(23,2)").alias("spend"),
-                 F.count(F.lit(1)).alias("item_count"), F.count_distinct("ebeln").alias("po_count"))
-            .select(level.cast("int").alias("grouping_level"), "year_month", "matkl", "lifnr", "spend",
-                    "item_count", "po_count")
-            .orderBy("grouping_level", F.col("year_month").asc_nulls_first(), F.col("matkl").asc_nulls_first(),
-                     F.col("lifnr").asc_nulls_first()))
+                 F.count(F.lit(1)).alias("item_count"),
+                 F.array(*[F.count_if(F.col("_opens") > n) for n in range(4)]).alias("_orders"))
+            .select(level.cast("int").alias("grouping_level"), *keys, "spend", "item_count",
+                    F.col("_orders")[level].alias("po_count"))
+            .orderBy("grouping_level", *[F.col(key).asc_nulls_first() for key in keys]))
 
 
 def vendor_risk_profile(scorecard: DataFrame, report: DataFrame) -> DataFrame:
