@@ -11,16 +11,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.session import stored
-from procura.sources.extracts import stage, typed_field
+from procura.sources.extracts import staged_columns
 from procura.sources.schemas import EXTRACTS, extract_text_schema
 from procura.sources.storage import path_exists
 
@@ -118,29 +118,37 @@ def read_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
     return records.select(F.col("position").alias("REC_NO"), F.from_csv(F.rtrim("text", F.lit("\r")), layout, CSV).alias("r")).select("REC_NO", "r.*")
 
 
-def unreadable_values(raw: DataFrame, name: str) -> DataFrame:
-    """(position, field, value) of every delivered value that is neither missing nor empty and has no valid type."""
+def stage_delivery(raw: DataFrame, name: str) -> DataFrame:
+    """``raw`` typed by field name, and in ``unreadable`` the (field, value) of every delivered value that is neither missing nor empty and has no valid type."""
     by_upper = {c.upper(): c for c in raw.columns}
-    typed = [F.struct(F.lit(c).alias("field"), F.col(by_upper[c]).alias("value"), typed_field(F.col(by_upper[c]), kind).isNull().alias("bad"))
-             for c, kind in EXTRACTS[name] if kind != "string"]
-    return raw.select(F.col("REC_NO").alias("position"), F.explode(F.filter(F.array(*typed), lambda v: v.bad & (v.value != ""))).alias("v")).select(
-        "position", "v.field", "v.value")
+    fields = [c for c, kind in EXTRACTS[name] if kind != "string"]
+    typed = raw.select(*staged_columns(raw, name), F.struct(*[F.col(by_upper[c]).alias(c) for c in fields]).alias("_text"))
+    text = F.col("_text")
+    bad = {c: F.col(c.lower()).isNull() & (text[c] != "") for c in fields}
+    listed = F.array_compact(F.array(*[F.when(is_bad, F.struct(F.lit(c).alias("field"), text[c].alias("value"))) for c, is_bad in bad.items()]))
+    return typed.withColumn("unreadable", F.when(reduce(Column.__or__, bad.values()), listed)).drop("_text")
 
 
-def take_in(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The four staged extracts from ``<extract>.csv`` under ``folder``, and their unreadable values.
+def unreadable_values(staged: dict[str, DataFrame]) -> DataFrame:
+    """(extract, position, field, value) of every unreadable value in the staged extracts."""
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(name.removesuffix("_extract")).alias("extract"), F.col("rec_no").alias("position"), F.explode("unreadable").alias("v"))
+        .select("extract", "position", "v.field", "v.value") for name, df in staged.items()])
+
+
+def take_in(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four extracts from ``<extract>.csv`` under ``folder``, staged with their unreadable values.
 
     A missing order extract is an error, any other missing one is empty.
     """
-    staged, bad = {}, []
-    for name in EXTRACTS:
+    def read(name: str) -> DataFrame:
         path = os.path.join(folder, f"{name}.csv")
         if path_exists(spark, path):
-            raw = stored(read_delivery(spark, path, name))
-        elif name == "po_extract":
+            return stage_delivery(read_delivery(spark, path, name), name)
+        if name == "po_extract":
             raise FileNotFoundError(f"required extract {name} not found at {path}")
-        else:
-            raw = spark.createDataFrame([], extract_text_schema(name))
-        staged[name] = stage(raw, name)
-        bad.append(unreadable_values(raw, name).select(F.lit(name.removesuffix("_extract")).alias("extract"), "position", "field", "value"))
-    return staged, reduce(DataFrame.unionByName, bad)
+        return stage_delivery(spark.createDataFrame([], extract_text_schema(name)), name)
+
+    # Side by side, so that the last tasks of one extract leave no executor idle.
+    with ThreadPoolExecutor(len(EXTRACTS)) as pool:
+        return dict(zip(EXTRACTS, pool.map(read, EXTRACTS)))

@@ -6,7 +6,7 @@ import pytest
 
 from procura.plans import delivery
 from procura.plans.publish import latest_run, read_published
-from procura.sources.deliveries import numbered_records, read_delivery
+from procura.sources.deliveries import numbered_records, read_delivery, take_in
 from procura.sources.extracts import extract_path, stage_extract
 from procura.sources.schemas import EXTRACTS, staged_schema
 
@@ -64,6 +64,15 @@ def test_every_unreadable_value_is_listed_once_and_reruns_replace(spark, tmp_pat
     assert latest_run(spark, out, "quarantine")[0] == latest_run(spark, out, "staged")[0]
 
 
+def test_unreadable_values_come_with_their_staged_record(spark, tmp_path):
+    write(tmp_path / "po_extract.csv", orders(7))
+    staged = take_in(spark, str(tmp_path))
+    found = {r.rec_no: r.unreadable and [tuple(v) for v in r.unreadable] for r in staged["po_extract"].collect()}
+    assert found == {1: None, 2: [("EINDT", "2024-02-30")], 3: [("MENGE", "x"), ("EINDT", "00000000")], 4: None, 5: [("EINDT", "2024-02-30")],
+                     6: [("EINDT", "00000000")], 7: [("MENGE", "x")]}
+    assert [df.count() for df in staged.values()] == [7, 0, 0, 0]
+
+
 def test_orders_are_required(spark, tmp_path):
     write(tmp_path / "gr_extract.csv", [], [c for c, _ in EXTRACTS["gr_extract"]])
     with pytest.raises(FileNotFoundError):
