@@ -2,17 +2,19 @@
 
 A text is its words (A-Z lower-cased, split at ASCII white space), each followed by a blank, and an end mark.
 Every byte is eight yes/no decisions.  For each decision and each number of preceding bytes the
-training corpus gives a Krichevsky-Trofimov estimate.  Context-tree weighting mixes the estimates of all depths: at
-every node of the tree the estimate of the node itself counts against the mixture of the
-nodes below it in proportion to how well either would have coded the training texts.
+training corpus gives a Krichevsky-Trofimov estimate.  Context-tree weighting mixes the estimates of all depths, from
+none to DEPTH preceding bytes: at every node of the tree the estimate of the node itself counts against the mixture of the
+nodes below it in proportion to how well either would have coded the training texts.  Where the corpus never had the
+longer context, the estimate of the longest one that it had stands for the nodes below.
 A text's score is the base-10 logarithm of its probability, so its negative times log2(10) is the code length in bits.
 
 The counts of a large corpus fit no single machine, so none gets them all.  Documents are dealt into blocks.
 A block lists its distinct words and byte strings with their counts; the lists are summed over all blocks, the
 trees are built one group of contexts at a time, and each block gets back just the values that it asked for.
 
-Trees start at the last two bytes.  In a corpus of any size the evidence against ignoring those is overwhelming, and
-the estimates nearer the root have no weight left.
+A group holds the contexts that share their last GROUPED bytes.  The nodes above the groups need the evidence of all of
+them, so it is summed first.  These nodes are at most one for each byte and decision, whatever the size of the corpus, and every
+group gets them.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -30,14 +31,15 @@ from pyspark.sql import functions as F
 from procura.session import new_run_id, shared_dir
 
 DEPTH = 5
-ROOT = 2
+#: Last context bytes that the grams of one group share; the levels above are in ``top_of_trees``.
+GROUPED = 2
 BLOCK_BYTES = 24 << 20
 #: Texts of a block that are scored together.
 SLICE_BYTES = 2 << 20
 END = b"\n"
 #: Leads the keys of byte strings; those of words have a null byte there.
 GRAM = b"\1"
-UNIFORM = -8 * np.log10(2)
+NODES = ["last", "path", "ones", "zeros", "evidence"]
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -78,44 +80,96 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
-def tree_scores(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """log10 P(last byte | bytes before) of each gram, for distinct grams that share the last ROOT context bytes.
+def weighed(ones: np.ndarray, zeros: np.ndarray, below: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each node the estimate of a one, its weight against the nodes below, and how well node and subtree code the corpus.
 
-    ``counts`` are those of the training corpus, 0 for grams that only other texts have.
+    ``below`` is the evidence of the nodes below, None for leaves.
+    """
+    estimate = (ones + 0.5) / (ones + zeros + 1)
+    own = log_gamma(ones + 0.5) + log_gamma(zeros + 0.5) - log_gamma(ones + zeros + 1) - np.log(np.pi)
+    if below is None:
+        return estimate, np.ones(len(own)), own
+    both = np.logaddexp(own, below)
+    return estimate, np.exp(own - both), both - np.log(2)
+
+
+def decisions(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each bit of the last byte the decisions made before it, after a leading one, and whether it is set."""
+    byte = grams & np.uint64(255)
+    for bit in range(8):
+        yield np.uint64(1 << bit) | byte >> np.uint64(8 - bit), (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+
+
+def nodes_at(grams: np.ndarray, path: np.ndarray, depth: int) -> np.ndarray:
+    """The node of each gram: its last ``depth`` context bytes and the decisions made."""
+    return (grams >> np.uint64(8) & np.uint64(256**depth - 1)) << np.uint64(8) | path
+
+
+def subtrees(grams: np.ndarray, counts: np.ndarray, path: np.ndarray, one: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Nodes with their ones, zeros, estimates, weights and evidence, one depth after the other from DEPTH up to GROUPED."""
+    below = evidence = None
+    for depth in range(DEPTH, GROUPED - 1, -1):
+        nodes, place = np.unique(nodes_at(grams, path, depth), return_inverse=True)
+        ones, zeros = np.bincount(place, counts * one, len(nodes)), np.bincount(place, counts * ~one, len(nodes))
+        if below is not None:
+            evidence = np.bincount(np.searchsorted(nodes, below & np.uint64(256**(depth + 1) - 1)), evidence, len(nodes))
+        estimate, weight, evidence = weighed(ones, zeros, evidence)
+        yield nodes, ones, zeros, estimate, weight, evidence
+        below = nodes
+
+
+def group_nodes(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What the levels above need: rows of last context byte, decisions made, ones, zeros and evidence of the nodes at GROUPED.
+
+    All ``counts`` are above 0.
+    """
+    found = []
+    for path, one in decisions(grams):
+        *_, (nodes, ones, zeros, _, _, evidence) = subtrees(grams, counts, path, one)
+        found.append(np.column_stack([nodes >> np.uint64(8) & np.uint64(255), nodes & np.uint64(255), ones, zeros, evidence]))
+    return np.concatenate(found)
+
+
+def top_of_trees(nodes: np.ndarray) -> np.ndarray:
+    """The levels of no and one context byte, from rows that ``group_nodes`` made of the whole corpus.
+
+    By last context byte and decisions made: the chance of a one if no longer context is known, the part of it that is
+    settled whatever follows, and the weight left for longer contexts.
+    """
+    at = (256 * nodes[:, 0] + nodes[:, 1]).astype(np.int64)
+    ones, zeros, below = (np.bincount(at, nodes[:, i], 1 << 16) for i in (2, 3, 4))
+    estimate, weight, evidence = (x.reshape(256, 256) for x in weighed(ones, zeros, below))
+    known = (ones + zeros > 0).reshape(256, 256)
+    root, root_weight, _ = weighed(*(x.reshape(256, 256).sum(axis=0) for x in (ones, zeros, evidence)))
+    settled, left = root_weight * root, 1 - root_weight
+    return np.stack([np.where(known, settled + left * estimate, root),
+                     np.where(known, settled + left * weight * estimate, settled),
+                     np.where(known, left * (1 - weight), left)])
+
+
+def tree_scores(grams: np.ndarray, counts: np.ndarray, top: np.ndarray | None = None) -> np.ndarray:
+    """log10 P(last byte | bytes before) of each of some distinct grams.
+
+    ``counts`` are those of the training corpus, 0 for grams that only other texts have.  ``top`` has the uppermost levels of
+    the trees; without it the grams are all that the corpus has.  Grams that share the last GROUPED context bytes go together.
     """
-    if not counts.any():
-        return np.full(len(grams), UNIFORM)
-    byte, context = grams & np.uint64(255), grams >> np.uint64(8)
     seen = counts > 0
+    learnt, times = grams[seen], counts[seen]
+    if top is None:
+        top = top_of_trees(group_nodes(learnt, times))
+    last = (grams >> np.uint64(8) & np.uint64(255)).astype(np.int64)
     total = np.zeros(len(grams))
-    for bit in range(8):
-        path = np.uint64(1 << bit) | byte >> np.uint64(8 - bit)  # the decisions made so far, after a leading one
-        one = (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
-        nodes, evidence, estimate = {}, {}, {}
-        for depth in range(DEPTH, ROOT - 1, -1):  # upwards: how well node and subtree code the corpus
-            key = (context & np.uint64(256**depth - 1)) << np.uint64(8) | path
-            nodes[depth], place = np.unique(key[seen], return_inverse=True)
-            ones = np.bincount(place, counts[seen] * one[seen])
-            zeros = np.bincount(place, counts[seen] * ~one[seen])
-            estimate[depth] = (ones + 0.5) / (ones + zeros + 1)
-            own = log_gamma(ones + 0.5) + log_gamma(zeros + 0.5) - log_gamma(ones + zeros + 1) - np.log(np.pi)
-            if depth == DEPTH:
-                evidence[depth], weight = own, {depth: np.ones(len(own))}
-            else:
-                below = nodes[depth + 1]
-                parent = np.searchsorted(nodes[depth], below & np.uint64(256**(depth + 1) - 1))
-                subtree = np.bincount(parent, evidence[depth + 1], len(own))
-                evidence[depth] = np.logaddexp(own, subtree) - np.log(2)
-                weight[depth] = np.exp(own - np.logaddexp(own, subtree))
-        chance, left = np.full(len(grams), 0.5), np.ones(len(grams))
-        mixed, live = np.zeros(len(grams)), np.ones(len(grams), dtype=bool)
-        for depth in range(ROOT, DEPTH + 1):  # downwards, as far as the context was seen
-            key = (context & np.uint64(256**depth - 1)) << np.uint64(8) | path
-            at = np.minimum(np.searchsorted(nodes[depth], key), len(nodes[depth]) - 1)
-            live &= nodes[depth][at] == key
-            chance = np.where(live, mixed + left * estimate[depth][at], chance)
-            mixed = np.where(live, mixed + left * weight[depth][at] * estimate[depth][at], mixed)
-            left = np.where(live, left * (1 - weight[depth][at]), left)
+    for path, one in decisions(grams):
+        chance, mixed, left = top[:, last, path.astype(np.int64)]
+        live = np.ones(len(grams), dtype=bool)
+        levels = list(subtrees(learnt, times, path[seen], one[seen])) if len(learnt) else []
+        for depth, (nodes, _, _, estimate, weight, _) in zip(range(GROUPED, DEPTH + 1), reversed(levels)):  # as far as the context was seen
+            key = nodes_at(grams, path, depth)
+            at = np.minimum(np.searchsorted(nodes, key), len(nodes) - 1)
+            live &= nodes[at] == key
+            chance = np.where(live, mixed + left * estimate[at], chance)
+            mixed = np.where(live, mixed + left * weight[at] * estimate[at], mixed)
+            left = np.where(live, left * (1 - weight[at]), left)
         total += np.log10(np.where(one, chance, 1 - chance))
     return total
 
@@ -177,11 +231,6 @@ def block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield lists()
 
 
-def _gram_scores(group: pd.DataFrame) -> pd.DataFrame:
-    coded = np.frombuffer(b"".join(k[1:].rjust(8, b"\0") for k in group["key"]), ">u8").astype(np.uint64)
-    return pd.DataFrame({"key": group["key"], "value": tree_scores(coded, group["n"].to_numpy(float))})
-
-
 def answers_by_kind(found: pa.Table) -> tuple[np.ndarray, np.ndarray, dict[bytes, float]]:
     """Sorted grams, their scores, and the training counts of words, from (key, value) rows."""
     is_gram = pc.starts_with(found["key"], GRAM)
@@ -226,8 +275,20 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     is_word = F.substring("key", 1, 1) == F.lit(b"\0")
     counts = totals.filter(is_word).agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1))).first()
     train, distinct = counts[0] or 0, counts[1]
-    trees = totals.filter(~is_word).groupBy(F.substring("key", DEPTH - ROOT + 2, ROOT)).applyInPandas(
-        _gram_scores, "key binary, value double")
+    grams, context = totals.filter(~is_word), F.substring("key", DEPTH - GROUPED + 2, GROUPED)
+
+    def nodes(group: pa.Table) -> pa.Table:
+        return pa.table(list(group_nodes(grams_in(group["key"]), group["n"].to_numpy().astype(float)).T), NODES)
+
+    # One row for each byte and decision at most.
+    above = grams.filter("n > 0").groupBy(context).applyInArrow(nodes, ", ".join(f"{c} double" for c in NODES)).groupBy(*NODES[:2]).agg(
+        *[F.sum(c).alias(c) for c in NODES[2:]]).toArrow()
+    top = top_of_trees(np.column_stack([c.to_numpy() for c in above.columns]))
+
+    def scores(group: pa.Table) -> pa.Table:
+        return pa.table([group["key"], tree_scores(grams_in(group["key"]), group["n"].to_numpy().astype(float), top)], ["key", "value"])
+
+    trees = grams.groupBy(context).applyInArrow(scores, "key binary, value double")
     values = totals.filter(is_word).select("key", F.col("n").cast("double").alias("value")).unionByName(trees)
     answers = requests.select("block", "key").join(values, "key").select("block", "key", "value")
 

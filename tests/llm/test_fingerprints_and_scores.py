@@ -80,10 +80,22 @@ def test_tree_equals_textbook_recursion():
     grams = {bytes([*(rng.choice(b"ab") for _ in range(3)), *b"xy", rng.choice(b"abcz")]): rng.randint(0, 9) for _ in range(25)}
     numbers = np.array([int.from_bytes(g) for g in grams], dtype=np.uint64)
     got = context_tree.tree_scores(numbers, np.array(list(grams.values()), dtype=float))
-    want = [sequential_mixture(grams, g, context_tree.DEPTH, context_tree.ROOT) for g in grams]
+    want = [sequential_mixture(grams, g, context_tree.DEPTH, 0) for g in grams]
     assert np.allclose(got, want, atol=1e-6)
 
 
+def test_texts_are_scored_from_contexts_of_every_length(spark, monkeypatch):
+    monkeypatch.setattr(context_tree, "BLOCK_BYTES", 20)
+    texts = ["abab ba", "bb aab", "ca b", "abba", "bac zq"]  # the last is not learnt: new bytes after known ones, and the reverse
+    padded = [b"\n" * context_tree.DEPTH + b" ".join([*t.encode().split(), b"\n"]) for t in texts]
+    grams = [[p[i:i + context_tree.DEPTH + 1] for i in range(len(p) - context_tree.DEPTH)] for p in padded]
+    counts = Counter(g for text in grams[:-1] for g in text)
+    want = [sum(sequential_mixture(counts, g, context_tree.DEPTH, 0) for g in text) for text in grams]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in context_tree.score_texts(df, F.col("doc_id") == 4).collect()}
+    assert np.allclose([got[i] for i in range(len(texts))], want, atol=1e-6)
+
+
 def test_scores(spark, monkeypatch):
     monkeypatch.setattr(context_tree, "BLOCK_BYTES", 5000)
     rng = random.Random(6)
