@@ -81,39 +81,53 @@ def contexts(text: bytes) -> tuple[np.ndarray, ...] | None:
     return grams[anchor], whole, first, last, anchor
 
 
-def corpus_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The contexts of (doc, body, text) rows; those that repeat an earlier one of the batch come as settled stretches."""
-    for batch in batches:
-        found, docs, known = [], [], set()
-        for doc, body, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            if (doc, body) in known:
-                continue
-            known.add((doc, body))
-            data = text.as_buffer().to_pybytes() if text.is_valid else b""
-            for at in range(0, max(1, len(data) - WINDOW + 1), 1 << 24):  # texts beyond 16 MB by pieces
-                rows = contexts(data[at:at + (1 << 24) + WINDOW - 1])
-                if rows:
-                    found.append((*rows[:2], *(r + at for r in rows[2:])))
-                    docs.append(np.full((len(rows[0]), 2), (doc, body)))
-        if not found:
+def batch_contexts(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+    """The contexts of a batch of (doc, body, text) rows; those that repeat an earlier one come as settled stretches.
+
+    None if there are none.  They are many more than the rows, so each working array goes as soon as it has served.
+    """
+    found, docs, sizes, known = [bytearray() for _ in range(5)], [], [], set()
+    for doc, body, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+        if (doc, body) in known:
             continue
-        gram, context, first, last, anchor = map(np.concatenate, zip(*found))
-        doc, body = np.concatenate(docs).T
-        order = np.lexsort((first, body, doc, context, gram))
-        g, c = gram[order], context[order]
-        settled = np.zeros(len(g), dtype=bool)
-        settled[order[1:]] = (g[1:] == g[:-1]) & (c[1:] == c[:-1])
-        # Neighbouring settled contexts of a document become one stretch.
-        goes_on = np.r_[False, settled[1:] & settled[:-1] & (doc[1:] == doc[:-1]) & (body[1:] == body[:-1])
-                        & (first[1:] == last[:-1] + 1)]
-        start = np.flatnonzero(~goes_on)
-        last = last[np.append(start[1:], len(last)) - 1]
-        gram, context, doc, body, first, anchor, settled = (
-            x[start] for x in (gram, context, doc, body, first, anchor, settled))
-        gram = np.where(settled, _scramble(context + first.astype(np.uint64)), gram)  # settled ones need not meet
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (gram.view(np.int64), context.view(np.int64), doc, body, first, last, anchor, settled)],
-            ["gram", "context", "doc", "body", "first", "last", "anchor", "settled"])
+        known.add((doc, body))
+        data = text.as_buffer().to_pybytes() if text.is_valid else b""
+        for at in range(0, max(1, len(data) - WINDOW + 1), 1 << 24):  # texts beyond 16 MB by pieces
+            rows = contexts(data[at:at + (1 << 24) + WINDOW - 1])
+            if rows:
+                for column, values in zip(found, (*rows[:2], *(r + at for r in rows[2:]))):
+                    column += values.tobytes()
+                docs.append((doc, body))
+                sizes.append(len(rows[0]))
+    if not docs:
+        return None
+    gram, context, first, last, anchor = map(np.frombuffer, found, [np.uint64] * 2 + [np.int64] * 3)
+    del found, column, values, rows, data
+    doc, body = (np.repeat(np.array(ids, dtype=np.int64), sizes) for ids in zip(*docs))
+    order = np.lexsort((first, body, doc, context, gram))
+    again = np.ones(len(order) - 1, dtype=bool)
+    for x in (gram, context):
+        x = x[order]
+        again &= x[1:] == x[:-1]
+    settled = np.zeros(len(order), dtype=bool)
+    settled[order[1:]] = again
+    del order, x
+    # Neighbouring settled contexts of a document become one stretch.
+    goes_on = np.r_[False, settled[1:] & settled[:-1] & (doc[1:] == doc[:-1]) & (body[1:] == body[:-1])
+                    & (first[1:] == last[:-1] + 1)]
+    start = np.flatnonzero(~goes_on)
+    last = last[np.append(start[1:], len(last)) - 1]
+    gram, context, doc, body = gram[start], context[start], doc[start], body[start]
+    first, anchor, settled = first[start], anchor[start], settled[start]
+    gram = np.where(settled, _scramble(context + first.astype(np.uint64)), gram)  # settled ones need not meet
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x) for x in (gram.view(np.int64), context.view(np.int64), doc, body, first, last, anchor, settled)],
+        ["gram", "context", "doc", "body", "first", "last", "anchor", "settled"])
+
+
+def corpus_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The contexts of (doc, body, text) rows, batch by batch."""
+    return (found for found in map(batch_contexts, batches) if found is not None)
 
 
 def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -194,7 +208,8 @@ def suffix_runs(parts: int):
         count = 0
 
         def runs() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([_pack(p, sorted(r)) for p, r in held.items()], schema)
+            """The runs held; each goes as soon as it is packed."""
+            return pa.RecordBatch.from_pylist([_pack(p, sorted(held.pop(p))) for p in list(held)], schema)
 
         for batch in batches:
             for doc, body, text, open_ in zip(*batch.columns):
@@ -213,7 +228,7 @@ def suffix_runs(parts: int):
                     count += len(items)
                 if count >= RUN:
                     yield runs()
-                    held, count = {}, 0
+                    count = 0
         if held:
             yield runs()
 
@@ -314,14 +329,14 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     largest = F.lit(2**63 - 1)
     # The hash skips a null id, and so tells it from the largest number.
     key = [F.coalesce("doc_id", largest).alias("doc"), F.xxhash64("text", "doc_id").alias("body")]
-    keyed = documents.select(*key, F.struct(*names).alias("row"), "text")
+    keyed = documents.select(*key, F.struct(*names).alias("row"))  # with the text, which is sent once
     spans = repeated_spans(documents.select(*key, "text")).groupBy("doc", "body").agg(
         F.collect_list(F.struct("begin", "stop")).alias("spans"))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, found in zip(batch.column("text"), batch.column("spans")):
+            for text, found in zip(batch.column("row").field("text"), batch.column("spans")):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
                 kept, stretches = cut(data, [(s["begin"], s["stop"]) for s in found.as_py() or []])
                 rows.append((kept.decode("utf-8", "ignore"), len(data), len(data) - len(kept), stretches, sha256(kept).hexdigest()))
@@ -331,5 +346,5 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                                              ["row", "kept_text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     schema = f"row {keyed.schema['row'].dataType.simpleString()}, kept_text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return keyed.join(spans, ["doc", "body"], "left").select("row", "text", "spans").mapInArrow(apply, schema).select(
+    return keyed.join(spans, ["doc", "body"], "left").select("row", "spans").mapInArrow(apply, schema).select(
         "row.*", "kept_text", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -2,7 +2,9 @@
 
 import hashlib
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from procura.llm import repeats
@@ -80,3 +82,17 @@ def test_odd_and_empty_tables(odd_documents, no_documents):
     rows = repeats.remove_repeats(odd_documents).collect()
     assert len(rows) == odd_documents.count() and all(r.n_removed == 0 and r.score in ("x", None) for r in rows)
     assert repeats.remove_repeats(no_documents).count() == 0
+
+
+def test_contexts_take_little_memory():
+    """A context has 57 bytes; with its working arrays it may take three times that, and no array outlives its batch."""
+    rng = random.Random(5)
+    ids = pa.array(range(1000), pa.int64())
+    texts = pa.array([rng.randbytes(1000).hex() for _ in ids])  # made-up texts without repeats
+    batch = pa.RecordBatch.from_arrays([ids, ids, texts], ["doc", "body", "text"])
+    tracemalloc.start()
+    try:
+        largest = max(found.num_rows for found in repeats.corpus_contexts(iter([batch] * 3)))
+        assert tracemalloc.get_traced_memory()[1] < 180 * largest
+    finally:
+        tracemalloc.stop()
