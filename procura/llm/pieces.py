@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from sentencepiece import SentencePieceProcessor
 
 from procura.llm.pretokens import WordTable
+from procura.llm.workers import in_parts, kept_by_worker
 
 #: Stands for a blank in the model's pieces, and means one in texts.
 MARK = "▁"
@@ -49,6 +49,7 @@ class Vocabulary:
         self.ids = {self.pieces[i].replace(MARK, " "): i for i in normal}
         self.scores = {self.pieces[i].replace(MARK, " "): library.get_score(i) for i in normal}
         self.unknown = library.unk_id()
+        self.halved: dict[str, tuple[str, str] | None] = {}
         if library.normalize(" a  b ") != f"{MARK * 2}a{MARK * 2}b{MARK}":
             raise ValueError("the model must keep white space as it is and put a blank before the text")
         if any(" " in p.lstrip(" ") for p in self.ids):
@@ -56,9 +57,13 @@ class Vocabulary:
         if any(c not in self.ids for p in self.ids for c in p):
             raise ValueError("every character of a piece must be a piece")
 
-    @lru_cache(maxsize=None)
     def halves(self, piece: str) -> tuple[str, str] | None:
         """The two parts whose merge gives the piece; None if merging its characters does not lead to it."""
+        if piece not in self.halved:
+            self.halved[piece] = self._halves(piece)
+        return self.halved[piece]
+
+    def _halves(self, piece: str) -> tuple[str, str] | None:
         parts = list(piece)
         while len(parts) > 2:
             best = max(range(len(parts) - 1), key=lambda i: (self.scores.get(parts[i] + parts[i + 1], -np.inf), -i))
@@ -209,13 +214,13 @@ class PieceTable(WordTable):
         yield from map(ids.tobytes().__getitem__, map(slice, cut[:-1].tolist(), cut[1:].tolist()))
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def worker_table(model: bytes) -> PieceTable:
     """The table that all tasks of a Python worker share, so that each word is encoded once there."""
     return PieceTable(model)
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def worker_spellings(model: bytes) -> list[bytes]:
     """The bytes that each piece stands for, with a blank before each word."""
     vocabulary = Vocabulary(model)
@@ -227,13 +232,6 @@ def worker_spellings(model: bytes) -> list[bytes]:
     return spelled
 
 
-def _parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The rows in smaller batches, so that less of them is in memory twice."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
-
-
 def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, name])
 
@@ -249,7 +247,7 @@ def encode_pieces(documents: DataFrame, model_path: str, column: str = "ids") ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = worker_table(model)
-        for batch in _parts(batches):
+        for batch in in_parts(batches):
             coded = list(table.encode(batch.column(at).to_pylist(), b"".join))
             ends = np.cumsum([0, *(len(c) // 4 for c in coded)], dtype=np.int32)
             ids = np.frombuffer(b"".join(coded), "<i4")
@@ -270,7 +268,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "ids", column:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = worker_spellings(model)
-        for batch in _parts(batches):
+        for batch in in_parts(batches):
             texts = []
             for row in batch.column(at):
                 numbers = row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else []

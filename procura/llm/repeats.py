@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from procura.llm.workers import free_tables, in_parts
 from procura.session import new_run_id, shared_dir
 
 WINDOW = 100
@@ -126,8 +127,9 @@ def batch_contexts(batch: pa.RecordBatch) -> pa.RecordBatch | None:
 
 
 def corpus_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The contexts of (doc, body, text) rows, batch by batch."""
-    return (found for found in map(batch_contexts, batches) if found is not None)
+    """The contexts of (doc, body, text) rows, some rows at a time."""
+    free_tables()
+    return (found for found in map(batch_contexts, in_parts(batches, 2500)) if found is not None)
 
 
 def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -334,7 +336,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         F.collect_list(F.struct("begin", "stop")).alias("spans"))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        free_tables()
+        for batch in in_parts(batches):
             rows = []
             for text, found in zip(batch.column("row").field("text"), batch.column("spans")):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procura.llm.labelled import labelled_sample
+from procura.llm.workers import free_tables
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that serve as features.
@@ -153,6 +154,7 @@ def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
 
     @F.pandas_udf(SCORES)
     def grade(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        free_tables()
         weights = model.weights
         lengths = sorted({len(f) - 1 for f in weights if f.endswith("*")})
         for texts in batches:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import weakref
 from zlib import crc32
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from procura.llm import pieces, pretokens, token_counts, token_files
+from procura.llm import pieces, pretokens, repeats, token_counts, token_files
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -32,6 +33,13 @@ def test_words_encode_like_whole_texts():
     assert got == [e.ids for e in Tokenizer.from_file(BYTES).encode_batch(texts, add_special_tokens=False)]
 
 
+def test_other_work_frees_the_tables_of_a_worker():
+    table = weakref.ref(pieces.worker_table(open(PIECES, "rb").read()))
+    table().vocabulary.halves("the")
+    vocabulary = weakref.ref(table().vocabulary)
+    assert not list(repeats.corpus_contexts(iter([]))) and table() is None and vocabulary() is None
+
+
 def test_slices_of_long_texts_encode_like_the_whole():
     text = " ".join(mixed(400))
     encoder = pretokens.Encoder(open(BYTES, encoding="utf-8").read(), token_counts.n_ids)
