@@ -14,13 +14,16 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
+from string import punctuation
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from procura.llm.workers import kept_by_worker
+
 #: White space as the tokenizer's pattern sees it.
 SPACE = "\t-\r \x85\xa0  -     　"
 PART = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -74,8 +77,7 @@ class WordTable:
         new = set(keys)
         if len(self.known) > self.limit + len(self.frequent):
             self.known = dict(self.frequent)
-        new.difference_update(self.known)
-        self.known.update(self.values(new))
+        self.known.update(self.values(new.difference(self.known)))  # looks up the new ones only
         return self.known
 
     def slices(self, text: str | None, size: int = 1 << 20) -> Iterator[str]:
@@ -150,7 +152,81 @@ class Encoder(WordTable):
         yield from zip(rest, (self.value(ids.tobytes()) for ids in self._ids([part_of(k) for k in rest])))
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> Encoder:
+#: ASCII characters by kind, and the last two bytes of white space beyond ASCII.
+BLANK = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+NAME = np.array([chr(c).isalnum() and c < 128 for c in range(256)])
+WIDE = np.isin(np.arange(1 << 16), [int.from_bytes(c.encode()[-2:]) for c in map(chr, range(128, 1 << 16)) if c.isspace()])
+#: How byte-level vocabularies write the bytes that are no visible Latin-1 characters.
+SPELLED = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+
+
+class ColumnEncoder(Encoder):
+    """Encodes a column of texts at a time, by parts that are held under their exact text.
+
+    A part also ends between a letter or digit and a punctuation mark, so that a word is encoded once whatever follows it.
+    """
+
+    def __init__(self, definition: str, limit: int = 700_000):
+        super().__init__(definition, limit=limit)
+        added = [t["content"] for t in json.loads(definition)["added_tokens"]]
+        # No mark that goes on with an added token after a letter or digit may start a part.
+        inside = {b for t in added for a, b in zip(t, t[1:]) if a.isalnum()}
+        self.mark = np.isin(np.arange(256), [ord(c) for c in set(punctuation) - {"_"} - inside])
+        self.word = None if any(map(str.isalpha, added)) else re.compile(" [A-Za-zÀ-ÖØ-öø-ɏ]+")
+        self.merge = self.tokenizer.model.tokenize
+
+    def starts(self, data: np.ndarray, texts: np.ndarray, step: int = 1 << 22) -> np.ndarray:
+        """Where the parts of the UTF-8 ``data`` start; ``texts`` are the starts of its texts, and its end."""
+        found = []
+        for at in range(texts[0], texts[-1], step):
+            some = data[max(0, at - 2):min(at + step, texts[-1])]
+            blank = BLANK[some]
+            start = np.zeros(len(some), dtype=bool)
+            start[1:] = blank[1:] & ~blank[:-1] | self.mark[some[1:]] & NAME[some[:-1]]
+            after = np.flatnonzero(start[2:] & (some[1:-1] > 127)) + 2
+            start[after[WIDE[some[after - 2].astype(np.int64) << 8 | some[after - 1]]]] = False
+            low, high = np.searchsorted(texts, [at, at + step])
+            start[texts[low:high][texts[low:high] < texts[-1]] - (at - min(at, 2))] = True
+            found.append(np.flatnonzero(start[min(at, 2):]) + at)
+        return np.concatenate(found) if found else np.zeros(0, dtype=np.int64)
+
+    def values(self, keys: set[str]) -> Iterator[tuple[str, bytes]]:
+        words = list(filter(self.word.fullmatch, keys)) if self.word else []
+        # The tokenizer would not split these, so that they go to its model as they are.
+        for at in range(0, len(words), 20_000):
+            some = words[at:at + 20_000]
+            coded = [self.merge("Ġ" + w[1:] if w.isascii() else w.encode().decode("latin-1").translate(SPELLED)) for w in some]
+            ids = np.array([t.id for tokens in coded for t in tokens], dtype="<u4").tobytes()
+            stops = (4 * np.cumsum(list(map(len, coded)))).tolist()
+            yield from zip(some, map(ids.__getitem__, map(slice, [0, *stops], stops)))
+        others = {k[1:] if k[:1] == " " and k[1:2] not in ("", " ", "\n") else " " + k: k for k in keys.difference(words)}
+        yield from ((others[k], ids) for k, ids in super().values(set(others)))
+
+    def encode_column(self, column: pa.Array, at_once: int = 1 << 19) -> Iterator[bytes]:
+        """The ids of every text; a null text is empty.  ``at_once`` parts are looked up together."""
+        column = column.cast(pa.large_string()).fill_null("")
+        _, offsets, buffer = column.buffers()
+        texts = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
+        starts = self.starts(np.frombuffer(buffer or b"", np.uint8), texts)
+        ends = np.append(starts, texts[-1])
+        blocks, sizes = [], [np.zeros(1, dtype=np.int64)]
+        for at in range(0, len(starts), at_once):
+            some = ends[at:at + at_once + 1]
+            parts = pa.LargeStringArray.from_buffers(len(some) - 1, pa.py_buffer(some), buffer).dictionary_encode()
+            keys = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+            values = list(map(self.learn(keys).__getitem__, keys))
+            length = np.fromiter(map(len, values), np.int64, len(values)) // 4
+            which = parts.indices.to_numpy()
+            size = length[which]
+            place = np.repeat((np.cumsum(length) - length)[which] - (np.cumsum(size) - size), size)
+            blocks.append(np.frombuffer(b"".join(values), "<u4")[place + np.arange(len(place))])
+            sizes.append(size)
+        ids = np.concatenate([np.zeros(0, dtype="<u4"), *blocks])
+        cuts = np.cumsum(np.concatenate(sizes))[np.searchsorted(starts, texts)].tolist()
+        return (ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:]))
+
+
+@kept_by_worker
+def worker_encoder(definition: str) -> ColumnEncoder:
     """The encoder to ids that all tasks of a Python worker share, so that each word is encoded once there."""
-    return Encoder(definition)
+    return ColumnEncoder(definition)

@@ -147,7 +147,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
             return pa.RecordBatch.from_pylist([row], SHARD)
 
         for batch in batches:
-            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist(), b"".join)):
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode_column(batch.column(1))):
                 docs.append(doc)
                 held.append(ids + end)
                 size += len(ids) // 4 + 1

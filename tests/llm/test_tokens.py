@@ -6,6 +6,7 @@ import weakref
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,6 +34,22 @@ def test_words_encode_like_whole_texts():
     assert got == [e.ids for e in Tokenizer.from_file(BYTES).encode_batch(texts, add_special_tokens=False)]
 
 
+def test_columns_encode_like_whole_texts():
+    texts = [*mixed(8000), None, "", "it's", "œuvre, été.", "a.b_c|", "x<|endoftext|>.", "a\xa0 b", "été\u3000 b"]
+    encoder = pretokens.ColumnEncoder(open(BYTES, encoding="utf-8").read(), limit=500)
+    column = pa.array(["not part of it", *texts])[1:]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_column(column, at_once=1000)]
+    assert got == [e.ids for e in Tokenizer.from_file(BYTES).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    data, places = np.frombuffer("".join(t or "" for t in texts).encode(), np.uint8), np.cumsum([0, *(len((t or "").encode()) for t in texts)])
+    assert encoder.starts(data, places, step=7).tolist() == encoder.starts(data, places).tolist()
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    encoder = pretokens.ColumnEncoder(open(BYTES, encoding="utf-8").read())
+    list(encoder.encode_column(pa.array(["so a word, a word. a word; a word"])))
+    assert set(encoder.known) == {"so", " a", " word", ",", ".", ";"}
+
+
 def test_other_work_frees_the_tables_of_a_worker():
     table = weakref.ref(pieces.worker_table(open(PIECES, "rb").read()))
     table().vocabulary.halves("the")
