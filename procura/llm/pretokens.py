@@ -14,7 +14,8 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, count, repeat
+from operator import attrgetter
 from string import punctuation
 from typing import Any
 
@@ -152,76 +153,123 @@ class Encoder(WordTable):
         yield from zip(rest, (self.value(ids.tobytes()) for ids in self._ids([part_of(k) for k in rest])))
 
 
-#: ASCII characters by kind, and the last two bytes of white space beyond ASCII.
-BLANK = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
-NAME = np.array([chr(c).isalnum() and c < 128 for c in range(256)])
-WIDE = np.isin(np.arange(1 << 16), [int.from_bytes(c.encode()[-2:]) for c in map(chr, range(128, 1 << 16)) if c.isspace()])
-#: How byte-level vocabularies write the bytes that are no visible Latin-1 characters.
-SPELLED = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+#: Kinds of UTF-8 bytes: other ASCII, white space, line feed, punctuation that may start a part, letter or digit, beyond ASCII.
+OTHER, BLANK, LINE, MARK, NAME, WIDE = range(6)
+#: By a byte's kind and that of the byte before: whether a part starts there always (1) or depending on what else is before (2).
+STARTS = np.zeros((6, 6), dtype=np.uint8)
+STARTS[[[BLANK], [LINE]], [OTHER, MARK, NAME]] = STARTS[MARK, NAME] = 1
+STARTS[[BLANK, LINE, MARK], WIDE] = STARTS[NAME, LINE] = 2
+#: The last two bytes of white space beyond ASCII, and of Latin letters.
+WIDE_BLANK, WIDE_NAME = (np.isin(np.arange(1 << 16), [int.from_bytes(c.encode()[-2:]) for c in map(chr, some) if test(c)])
+                         for some, test in ((range(128, 1 << 16), str.isspace), (range(0xC0, 0x250), str.isalpha)))
+#: How byte-level vocabularies write bytes: those that are no visible Latin-1 characters come after Latin-1.
+SPELLED = np.arange(256, dtype="<u4")
+SPELLED[[*range(33), *range(127, 161), 173]] = 256 + np.arange(68)
 
 
-class ColumnEncoder(Encoder):
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``starts`` and are ``sizes`` long, one after the other."""
+    places = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    places += np.arange(len(places))
+    return values[places]
+
+
+class ColumnEncoder:
     """Encodes a column of texts at a time, by parts that are held under their exact text.
 
-    A part also ends between a letter or digit and a punctuation mark, so that a word is encoded once whatever follows it.
+    A part also ends between a letter or digit and a punctuation mark, and after a single line feed, so that a word is
+    encoded once whatever is beside it.  ``known`` numbers the parts; ``ids`` has the ids of part n from ``begins[n]`` on.
     """
 
     def __init__(self, definition: str, limit: int = 700_000):
-        super().__init__(definition, limit=limit)
+        self.encoder, self.limit = Encoder(definition), limit
+        self.blank, self.merge = self.encoder.blank, self.encoder.tokenizer.model.tokenize
+        self.known: dict[str, int] = {}
+        self.ids, self.begins, self.sizes = np.zeros(0, dtype="<u4"), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         added = [t["content"] for t in json.loads(definition)["added_tokens"]]
         # No mark that goes on with an added token after a letter or digit may start a part.
         inside = {b for t in added for a, b in zip(t, t[1:]) if a.isalnum()}
-        self.mark = np.isin(np.arange(256), [ord(c) for c in set(punctuation) - {"_"} - inside])
+        marks = set(punctuation) - {"_"} - inside
+        self.kinds = bytes(LINE if c == "\n" else BLANK if c.isspace() else NAME if c.isalnum() else MARK if c in marks else OTHER
+                           for c in map(chr, range(128))).ljust(256, bytes([WIDE]))
         self.word = None if any(map(str.isalpha, added)) else re.compile(" [A-Za-zÀ-ÖØ-öø-ɏ]+")
-        self.merge = self.tokenizer.model.tokenize
 
     def starts(self, data: np.ndarray, texts: np.ndarray, step: int = 1 << 22) -> np.ndarray:
         """Where the parts of the UTF-8 ``data`` start; ``texts`` are the starts of its texts, and its end."""
         found = []
         for at in range(texts[0], texts[-1], step):
-            some = data[max(0, at - 2):min(at + step, texts[-1])]
-            blank = BLANK[some]
-            start = np.zeros(len(some), dtype=bool)
-            start[1:] = blank[1:] & ~blank[:-1] | self.mark[some[1:]] & NAME[some[:-1]]
-            after = np.flatnonzero(start[2:] & (some[1:-1] > 127)) + 2
-            start[after[WIDE[some[after - 2].astype(np.int64) << 8 | some[after - 1]]]] = False
+            begin = max(0, at - 2)
+            some = data[begin:min(at + step, texts[-1])]
+            kinds = np.frombuffer(some.tobytes().translate(self.kinds), np.uint8)
+            start = np.zeros(len(some), dtype=np.uint8)
+            start[1:] = np.frombuffer((kinds[1:] * np.uint8(6) + kinds[:-1]).tobytes().translate(STARTS.tobytes().ljust(256)), np.uint8)
+            start[:at - begin] = 0
+            unsure = np.flatnonzero(start == 2)
+            kind, before = kinds[unsure], some[unsure - 2].astype(np.int64) << 8 | some[unsure - 1]
+            start[unsure] = np.where(kind == NAME, np.isin(kinds[unsure - 2], [OTHER, MARK, NAME]) & (unsure > 1),
+                                     np.where(kind == MARK, WIDE_NAME[before], ~WIDE_BLANK[before]))
             low, high = np.searchsorted(texts, [at, at + step])
-            start[texts[low:high][texts[low:high] < texts[-1]] - (at - min(at, 2))] = True
-            found.append(np.flatnonzero(start[min(at, 2):]) + at)
+            start[texts[low:high][texts[low:high] < texts[-1]] - begin] = 1
+            found.append(np.flatnonzero(start) + begin)
         return np.concatenate(found) if found else np.zeros(0, dtype=np.int64)
 
-    def values(self, keys: set[str]) -> Iterator[tuple[str, bytes]]:
-        words = list(filter(self.word.fullmatch, keys)) if self.word else []
-        # The tokenizer would not split these, so that they go to its model as they are.
+    def coded(self, parts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The parts in another order, their ids, and how many each has."""
+        words = list(filter(self.word.fullmatch, parts)) if self.word else []
+        others = {k[1:] if k[:1] == " " and k[1:2] not in ("", " ", "\n") else " " + k: k for k in set(parts).difference(words)}
+        ids, sizes = [], []
+        # The tokenizer would not split a blank and letters, so that these words go to its model as they are.
         for at in range(0, len(words), 20_000):
-            some = words[at:at + 20_000]
-            coded = [self.merge("Ġ" + w[1:] if w.isascii() else w.encode().decode("latin-1").translate(SPELLED)) for w in some]
-            ids = np.array([t.id for tokens in coded for t in tokens], dtype="<u4").tobytes()
-            stops = (4 * np.cumsum(list(map(len, coded)))).tolist()
-            yield from zip(some, map(ids.__getitem__, map(slice, [0, *stops], stops)))
-        others = {k[1:] if k[:1] == " " and k[1:2] not in ("", " ", "\n") else " " + k: k for k in keys.difference(words)}
-        yield from ((others[k], ids) for k, ids in super().values(set(others)))
-
-    def encode_column(self, column: pa.Array, at_once: int = 1 << 19) -> Iterator[bytes]:
+            spelled = SPELLED[np.frombuffer("".join(words[at:at + 20_000]).encode(), np.uint8)].tobytes().decode("utf-32-le")
+            tokens = chain.from_iterable(map(self.merge, map("Ġ".__add__, spelled[1:].split("Ġ"))))
+            ids.append(np.fromiter(map(attrgetter("id"), tokens), "<u4"))
+            sizes.append(np.diff(np.flatnonzero(self.blank[ids[-1]]), append=len(ids[-1])))
+        for key, data in self.encoder.values(set(others)):
+            words.append(others[key])
+            ids.append(np.frombuffer(data, "<u4"))
+            sizes.append([len(ids[-1])])
+        return words, np.concatenate(ids), np.concatenate(sizes)
+
+    def numbers(self, parts: list[str]) -> np.ndarray:
+        """The numbers of different parts in the table, which takes in those not met before.
+
+        Beyond ``limit`` parts, only those among ``parts`` stay.
+        """
+        found = np.fromiter(map(self.known.get, parts, repeat(-1)), np.int64, len(parts))
+        missing = np.flatnonzero(found < 0)
+        if not len(missing):
+            return found
+        if len(self.known) + len(missing) > self.limit:
+            kept = np.flatnonzero(found >= 0)
+            begins, self.sizes = self.begins[found[kept]], self.sizes[found[kept]]
+            self.ids, self.begins = gather(self.ids, begins, self.sizes), np.cumsum(self.sizes) - self.sizes
+            self.known = {parts[i]: n for n, i in enumerate(kept.tolist())}
+            found[kept] = np.arange(len(kept))
+        new = [parts[i] for i in missing.tolist()]
+        words, ids, sizes = self.coded(new)
+        self.known.update(zip(words, count(len(self.known))))
+        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        found[missing] = np.fromiter(map(self.known.__getitem__, new), np.int64, len(new))
+        return found
+
+    def encode_column(self, column: pa.Array, at_once: int = 1 << 22) -> Iterator[bytes]:
         """The ids of every text; a null text is empty.  ``at_once`` parts are looked up together."""
         column = column.cast(pa.large_string()).fill_null("")
         _, offsets, buffer = column.buffers()
         texts = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
         starts = self.starts(np.frombuffer(buffer or b"", np.uint8), texts)
         ends = np.append(starts, texts[-1])
-        blocks, sizes = [], [np.zeros(1, dtype=np.int64)]
+        blocks, sizes = [np.zeros(0, dtype="<u4")], [np.zeros(1, dtype=np.int64)]
         for at in range(0, len(starts), at_once):
             some = ends[at:at + at_once + 1]
             parts = pa.LargeStringArray.from_buffers(len(some) - 1, pa.py_buffer(some), buffer).dictionary_encode()
-            keys = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-            values = list(map(self.learn(keys).__getitem__, keys))
-            length = np.fromiter(map(len, values), np.int64, len(values)) // 4
-            which = parts.indices.to_numpy()
-            size = length[which]
-            place = np.repeat((np.cumsum(length) - length)[which] - (np.cumsum(size) - size), size)
-            blocks.append(np.frombuffer(b"".join(values), "<u4")[place + np.arange(len(place))])
-            sizes.append(size)
-        ids = np.concatenate([np.zeros(0, dtype="<u4"), *blocks])
+            numbers = self.numbers(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+            for low in range(0, len(parts), 1 << 18):
+                which = numbers[parts.indices[low:low + (1 << 18)].to_numpy()]
+                sizes.append(self.sizes[which])
+                blocks.append(gather(self.ids, self.begins[which], sizes[-1]))
+        ids = np.concatenate(blocks)
         cuts = np.cumsum(np.concatenate(sizes))[np.searchsorted(starts, texts)].tolist()
         return (ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:]))
 

@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from procura.llm.pretokens import splits_at_spaces, worker_encoder
+from procura.llm.pretokens import gather, splits_at_spaces, worker_encoder
 
 SHARD = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64()),
                    ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("base", pa.int64()),
@@ -56,24 +56,37 @@ def compress(ids: np.ndarray, base: int, rounds: int | None = None, per_round: i
     """
     symbols = ids.astype(np.int64)
     rules, lengths = np.empty((0, 2), np.int64), np.ones(0, np.int64)
+    # Where the pair may still be frequent: a rare pair stays rare, so that only those with new symbols are counted again.
+    maybe = np.ones(len(symbols), dtype=bool)
     for _ in count() if rounds is None else range(rounds):
-        pairs = symbols[:-1] << 32 | symbols[1:]
+        places = np.flatnonzero(maybe[:-1])
+        pairs = symbols[places] << 32 | symbols[places + 1]
         ordered = np.sort(pairs)
         first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)])
         counts = np.diff(np.append(first, len(ordered)))
         often = np.flatnonzero(counts >= min_count)
         if not len(often):
             break
-        best = np.sort(ordered[first[often[np.argsort(-counts[often], kind="stable")[:per_round]]]])
+        frequent = ordered[first[often]]
+        best = np.sort(frequent[np.argsort(-counts[often], kind="stable")[:per_round]])
+        slot, open_slots = _slot(pairs), np.zeros(1 << 16, dtype=bool)
+        open_slots[_slot(frequent)] = True
+        maybe[places] = open_slots[slot]
         slots = np.zeros(1 << 16, dtype=np.int64)  # of pairs that share a slot, all but one wait for the next round
         slots[_slot(best)] = np.arange(len(best))
-        rule = slots[_slot(pairs)]
-        at = np.flatnonzero(best[rule] == pairs)
-        fresh = np.r_[True, np.diff(at) != 1]
-        run = np.arange(len(at)) - np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
-        at = at[run % 2 == 0]
-        symbols[at] = base + len(rules) + rule[at]
-        symbols = np.delete(symbols, at + 1)
+        rule = slots[slot]
+        found = np.flatnonzero(best[rule] == pairs)
+        at = places[found]
+        begin = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+        run = np.arange(len(at)) - np.repeat(begin, np.diff(begin, append=len(at)))
+        leftmost = np.flatnonzero(run & 1 == 0)
+        at, found = at[leftmost], found[leftmost]
+        symbols[at] = base + len(rules) + rule[found]
+        maybe[at] = maybe[at - 1] = True
+        kept = np.ones(len(symbols), dtype=bool)
+        kept[at + 1] = False
+        left = np.flatnonzero(kept)
+        symbols, maybe = symbols[left], maybe[left]
         new = np.column_stack([best >> 32, best & 0xFFFFFFFF])
         rules = np.concatenate([rules, new])
         known = np.append(lengths, 1)
@@ -82,15 +95,26 @@ def compress(ids: np.ndarray, base: int, rounds: int | None = None, per_round: i
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
-    """The ids behind a sequence of symbols."""
-    while (inner := symbols >= base).any():
+    """The ids behind a sequence of symbols; each different rule is spelled out once."""
+    plain = symbols < base
+    rule = np.where(plain, len(rules), symbols - base)
+    number = np.zeros(len(rules) + 1, dtype=np.int64)
+    number[rule] = 1
+    used = np.flatnonzero(number)
+    number[used] = owner = np.arange(len(used))
+    ids = np.where(used < len(rules), used + base, 0)
+    while (inner := ids >= base).any():
         places = np.cumsum(1 + inner) - 1 - inner
-        out = np.empty(len(symbols) + inner.sum(), dtype=np.int64)
-        out[places] = symbols
-        pairs = rules[symbols[inner] - base]
+        out = np.empty(len(ids) + inner.sum(), dtype=np.int64)
+        out[places] = ids
+        pairs = rules[ids[inner] - base]
         out[places[inner]], out[places[inner] + 1] = pairs[:, 0], pairs[:, 1]
-        symbols = out
-    return symbols
+        ids, owner = out, np.repeat(owner, 1 + inner)
+    sizes, which = np.bincount(owner), number[rule]
+    size = sizes[which]
+    out = gather(ids, (np.cumsum(sizes) - sizes)[which], size)
+    out[(np.cumsum(size) - size)[plain]] = symbols[plain]
+    return out
 
 
 class Shard:

@@ -3,6 +3,7 @@
 import os
 import random
 import weakref
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -50,6 +51,22 @@ def test_a_word_is_encoded_once_whatever_follows_it():
     assert set(encoder.known) == {"so", " a", " word", ",", ".", ";"}
 
 
+def test_a_word_is_encoded_once_beside_line_feeds_and_accents():
+    encoder = pretokens.ColumnEncoder(open(BYTES, encoding="utf-8").read())
+    list(encoder.encode_column(pa.array(["word\nword", "un été, un été. un été"])))
+    assert set(encoder.known) == {"word", "\n", "un", " un", " été", ",", "."}
+
+
+def test_a_full_table_keeps_the_words_in_use():
+    encoder = pretokens.ColumnEncoder(open(BYTES, encoding="utf-8").read(), limit=3)
+    asked, merge = [], encoder.merge
+    encoder.merge = lambda word: asked.append(word) or merge(word)
+    for text in (" one two three four", " two three four five"):
+        list(encoder.encode_column(pa.array([text])))
+    assert sorted(asked) == ["Ġfive", "Ġfour", "Ġone", "Ġthree", "Ġtwo"]
+    assert set(encoder.known) == {" two", " three", " four", " five"}
+
+
 def test_other_work_frees_the_tables_of_a_worker():
     table = weakref.ref(pieces.worker_table(open(PIECES, "rb").read()))
     table().vocabulary.halves("the")
@@ -93,6 +110,15 @@ def test_grammar_leaves_no_frequent_pair():
     assert token_files.expand(symbols, rules, 1000).tolist() == copies.tolist()
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(0, 3), max_size=200), st.integers(1, 9))
+def test_grammar_leaves_no_frequent_pair_however_few_rules_a_round_makes(ids, per_round):
+    rules, _, symbols = token_files.compress(np.array(ids, dtype="<u4"), 4, per_round=per_round, min_count=3)
+    left = symbols.tolist()
+    assert max(Counter(zip(left, left[1:])).values(), default=0) < 3
+    assert token_files.expand(symbols, rules, 4).tolist() == ids
+
+
 def test_token_file(spark, tmp_path):
     texts = mixed(300, 9)
     df = spark.createDataFrame([(i * 3, t) for i, t in enumerate(texts)] + [(None, None)], "doc_id long, text string").repartition(4)
